@@ -1,0 +1,31 @@
+"""Join helpers with a checked broadcast.
+
+A dimension is broadcast only after a bounded count proves it small: the count
+reads at most ``max_rows + 1`` rows, so the check stays cheap however large the
+table is. Above the bound the join is left to Spark's sort-merge join, where
+AQE can still switch to a broadcast at run time and split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows of the projected columns) shipped to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds no more than ``max_rows`` rows (bounded scan)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when a bounded count proves it small."""
+    return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a (projected) dimension onto a fact, broadcasting it when small."""
+    return fact.join(maybe_broadcast(dim, max_rows), on, how)

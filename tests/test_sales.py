@@ -1,0 +1,27 @@
+import pytest
+
+from compare import assert_same, duckdb_over
+from ledgerlake.plans import sales
+
+CASES = [
+    (sales.daily_sales, sales.DAILY_SALES_SQL),
+    (sales.day_over_day, sales.DAY_OVER_DAY_SQL),
+    (sales.year_to_date, sales.YEAR_TO_DATE_SQL),
+    (sales.top_revenue_days, sales.TOP_REVENUE_DAYS_SQL),
+    (sales.monthly_activity, sales.MONTHLY_ACTIVITY_SQL),
+    (sales.yearly_activity, sales.YEARLY_ACTIVITY_SQL),
+    (sales.sales_by_weekday, sales.SALES_BY_WEEKDAY_SQL),
+    (sales.seasonality_matrix, sales.SEASONALITY_MATRIX_SQL),
+    (sales.time_slot_shares, sales.TIME_SLOT_SHARES_SQL),
+    (sales.sales_kpis, sales.SALES_KPIS_SQL),
+    (sales.recent_sales, sales.RECENT_SALES_SQL),
+    (sales.amount_quartiles_by_hour, sales.AMOUNT_QUARTILES_BY_HOUR_SQL),
+    (sales.late_arrivals_by_day, sales.LATE_ARRIVALS_BY_DAY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+@pytest.mark.parametrize("fn,query", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, request, folder, fn, query):
+    path = request.getfixturevalue(folder)
+    assert_same(fn(spark, path), duckdb_over(path), query)
