@@ -37,6 +37,6 @@ lines AS (
   SELECT c.id AS transaction_id, c.declined, c.user_id, c.amount, c."timestamp",
          t.pos AS position, TRY_CAST(t.tok AS BIGINT) AS product_id
   FROM cur c,
-       LATERAL (SELECT unnest(regexp_split_to_array(trim(c.product_ids), '\\s*,\\s*')) AS tok,
-                       generate_subscripts(regexp_split_to_array(trim(c.product_ids), '\\s*,\\s*'), 1) AS pos) t
+       LATERAL (SELECT unnest(regexp_split_to_array(c.product_ids, '\\s*,\\s*')) AS tok,
+                       generate_subscripts(regexp_split_to_array(c.product_ids, '\\s*,\\s*'), 1) AS pos) t
   WHERE c.product_ids IS NOT NULL)"""
