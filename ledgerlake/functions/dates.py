@@ -69,4 +69,4 @@ def parse_short_us_date(text: Column, pivot: int = 70) -> Column:
 
 def parse_month_name_date(text: Column) -> Column:
     """``Mon d, yyyy`` text (English three-letter month) as a date, else NULL."""
-    return F.try_to_date(text, F.lit("MMM d, yyyy"))
+    return F.try_to_date(text, "MMM d, yyyy")

@@ -21,7 +21,7 @@ from ..tables import read_table
 from . import sql
 
 
-def _seller_countries(spark: SparkSession, source: str) -> DataFrame:
+def seller_countries(spark: SparkSession, source: str) -> DataFrame:
     return maybe_broadcast(read_table(spark, source, "merchants", ["company_id", "country"])
                            .select(F.col("company_id").alias("business_id"),
                                    F.col("country").alias("seller_country")))
@@ -36,7 +36,7 @@ def _buyer_countries(spark: SparkSession, source: str) -> DataFrame:
 def located_sales(spark: SparkSession, source: str) -> DataFrame:
     """Accepted sales with seller country, buyer country and a local flag."""
     sales = current_sales(spark, source, ["business_id", "user_id", "amount"])
-    located = (sales.join(_seller_countries(spark, source), "business_id", "left")
+    located = (sales.join(seller_countries(spark, source), "business_id", "left")
                .join(_buyer_countries(spark, source), "user_id", "left"))
     is_local = F.coalesce(F.col("seller_country") == F.col("buyer_country"), F.lit(False))
     return located.select("id", "amount", "seller_country", "buyer_country", is_local.alias("is_local"))
@@ -149,9 +149,13 @@ SELECT *, (SELECT max(amount) - min(amount) FROM c) AS gap FROM (SELECT * FROM m
 
 def pareto_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Accepted amount per seller country with share and cumulative share."""
-    sales = current_sales(spark, source, ["business_id", "amount"])
+    return pareto_of(current_sales(spark, source, ["business_id", "amount"]), seller_countries(spark, source))
+
+
+def pareto_of(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Pareto table of ``sales`` (business_id, amount) by seller country."""
     per_merchant = sales.groupBy("business_id").agg(F.sum("amount").alias("amount"))
-    per_country = (per_merchant.join(_seller_countries(spark, source), "business_id")
+    per_country = (per_merchant.join(sellers, "business_id")
                    .where(F.col("seller_country").isNotNull())
                    .groupBy(F.col("seller_country").alias("country"))
                    .agg(F.sum("amount").cast("decimal(20,2)").alias("amount")))

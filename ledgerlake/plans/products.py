@@ -152,8 +152,12 @@ def top_products_by_turnover(spark: SparkSession, source: str, k: int = 15) -> D
     A product's price is constant, so its turnover is ``price * lines``: lines
     are counted per product first and the catalogue joins the counts.
     """
-    products = catalogue(spark, source, "product_name", "category", "price")
-    per = lines_per_product(spark, source).join(products, "product_id")
+    return top_turnover_of(lines_per_product(spark, source), catalogue(spark, source, "product_name", "category", "price"), k)
+
+
+def top_turnover_of(lines: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
+    """Top-k products by ``price * lines`` from per-product line counts."""
+    per = lines.join(products, "product_id")
     turnover = (F.coalesce(parse_price(F.col("price")), F.lit(0)) * F.col("lines")).cast("decimal(20,2)")
     ranked = per.select("product_id", "product_name", "category", turnover.alias("turnover"), "lines")
     order = [F.desc("turnover"), F.asc("product_id")]

@@ -1,0 +1,75 @@
+"""Append-only, versioned tables with commit markers.
+
+Plain Parquet folders have no transactions, so jobs that must survive a stop
+(refreshes, streaming micro-batches) write every load ``n`` to a fresh
+attempt folder ``<root>/<table>/load=<n>/attempt=<uuid>`` and then record a
+commit marker ``<root>/commits/load=<n>/attempt=<uuid>``. Readers keep only
+committed attempts (joined on load and attempt), so a half-written attempt is
+ignored and a rerun of the same load simply writes a new attempt with the
+same content. Nothing is ever overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from ..operators.joins import maybe_broadcast
+
+COMMITS = "commits"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """Committed loads: ``load, attempt, loaded_through`` (or None before the first)."""
+    return _read(spark, f"{root}/{COMMITS}")
+
+
+def last_commit(spark: SparkSession, root: str):
+    """The latest committed load as a Row ``(load, loaded_through)``, or None."""
+    done = commits(spark, root)
+    if done is None:
+        return None
+    return done.orderBy(F.desc("load")).select("load", "loaded_through").first()
+
+
+def is_committed(spark: SparkSession, root: str, load: int) -> bool:
+    done = commits(spark, root)
+    return done is not None and not done.where(F.col("load") == load).isEmpty()
+
+
+def write_attempt(df: DataFrame, root: str, table: str, load: int, attempt: str) -> None:
+    df.write.mode("errorifexists").parquet(f"{root}/{table}/load={load}/attempt={attempt}")
+
+
+def commit(spark: SparkSession, root: str, load: int, attempt: str, loaded_through=None) -> None:
+    marker = spark.createDataFrame([(attempt, loaded_through)], "attempt string, loaded_through timestamp")
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{COMMITS}/load={load}/x={uuid.uuid4().hex}")
+
+
+def committed(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame | None:
+    """Rows of ``table`` from committed attempts (loads <= ``upto`` when given)."""
+    data = _read(spark, f"{root}/{table}")
+    done = commits(spark, root)
+    if data is None or done is None:
+        return None
+    keys = done.select("load", "attempt").distinct()
+    if upto is not None:
+        keys = keys.where(F.col("load") <= upto)
+    # Several committed attempts of one load hold the same rows; keep one.
+    keys = keys.groupBy("load").agg(F.min("attempt").alias("attempt"))
+    return data.join(maybe_broadcast(keys), ["load", "attempt"], "left_semi")
+
+
+def new_attempt() -> str:
+    # A letter first keeps partition discovery from reading the id as a number.
+    return "a" + uuid.uuid4().hex
