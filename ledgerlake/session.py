@@ -38,7 +38,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "8g")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Listing a table with thousands of partition folders runs one
+               # listing task per folder by default; a few tasks per core suffice locally.
+               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * shuffle_partitions)))
     conf = {**DEFAULT_CONF, **(extra or {})}
     if CHECKPOINT_CONF not in conf:
         # Local runs only: a cluster session names its shared folder itself.
