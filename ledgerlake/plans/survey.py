@@ -578,10 +578,10 @@ def apply_raise_policy(people: DataFrame, cities: DataFrame, policy: DataFrame)
     total = F.when((capped > 0) & (F.col("salary") <= floor), F.lit(0.0)).otherwise(capped)
     complete = (F.col("grade_pct").isNotNull() & age_band(F.col("age")).isNotNull()
                 & cost_band(F.col("cost_index")).isNotNull() & F.col("salary").isNotNull())
-    return (df.withColumns({p: F.coalesce(F.col(p), F.lit(0.0)) for p in parts})
+    return (df.withColumn("is_complete", complete)
             .withColumn("total_pct", total)
-            .withColumn("new_salary", F.col("salary") * (F.lit(100.0) + F.col("total_pct")) / 100.0)
-            .withColumn("is_complete", complete))
+            .withColumns({p: F.coalesce(F.col(p), F.lit(0.0)) for p in parts})
+            .withColumn("new_salary", F.col("salary") * (F.lit(100.0) + F.col("total_pct")) / 100.0))
 
 
 def employee_raise_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -669,3 +669,119 @@ def survey_cleaning(spark: SparkSession, source: str, output: str | None = None)
     target = output or new_output_dir(spark, "survey_cleaning")
     cleaned.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- SQL twins
+
+_CONTENT = [c for c in DATA_COLUMNS if c != "source_file"]
+
+# Deduplicated survey rows: repeats once, empty rows dropped, latest per national_id.
+DEDUP_CTE = ("WITH once AS (SELECT min(row_no) AS row_no, " + ", ".join(DATA_COLUMNS)
+             + " FROM survey_responses GROUP BY " + ", ".join(DATA_COLUMNS) + "),\n"
+             "kept AS (SELECT * FROM once WHERE NOT (" + " AND ".join(f"{c} IS NULL" for c in _CONTENT) + ")),\n"
+             "dedup AS (SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY national_id ORDER BY row_no DESC) = 1)")
+
+GENDER_SQL = ("CASE WHEN lower(trim(gender)) IN ('f', 'female', 'woman') THEN 'Female' "
+              "WHEN lower(trim(gender)) IN ('m', 'male', 'man') THEN 'Male' "
+              "WHEN lower(trim(gender)) IN ('non-binary', 'nb') THEN 'Non-binary' ELSE gender END")
+SALARY_SQL = ("CASE WHEN lower(trim(monthly_salary)) = 'no data' THEN NULL "
+              "WHEN lower(trim(monthly_salary)) = 'one thousand five hundred' THEN 1500 "
+              "WHEN lower(trim(monthly_salary)) = 'two thousand' THEN 2000 "
+              "WHEN lower(trim(monthly_salary)) = 'three thousand' THEN 3000 "
+              "ELSE TRY_CAST(nullif(regexp_replace(monthly_salary, '[^0-9]', '', 'g'), '') AS BIGINT) END")
+
+SURVEY_DEDUP_SQL = DEDUP_CTE + """
+SELECT row_no, national_id, name, surname, city, gender, monthly_salary, grade, job_title FROM dedup"""
+
+SURVEY_BACKFILL_LATEST_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY national_id ORDER BY row_no DESC) AS rn FROM survey_responses),
+a AS (SELECT * FROM r WHERE rn = 1), b AS (SELECT * FROM r WHERE rn = 2)
+SELECT a.row_no, a.national_id, coalesce(a.monthly_salary, b.monthly_salary) AS monthly_salary,
+  coalesce(a.gender, b.gender) AS gender, coalesce(a.children, b.children) AS children,
+  coalesce(a.has_car, b.has_car) AS has_car, coalesce(a.city, b.city) AS city
+FROM a LEFT JOIN b ON a.national_id IS NOT DISTINCT FROM b.national_id"""
+
+SURVEY_GENDER_CANONICAL_SQL = f"""
+SELECT row_no, {GENDER_SQL} AS gender,
+  coalesce(lower(trim(gender)) IN ('f', 'female', 'woman', 'm', 'male', 'man', 'non-binary', 'nb'), false) AS is_mapped
+FROM survey_responses"""
+
+SURVEY_SALARY_IMPUTE_SQL = DEDUP_CTE + f""",
+s AS (SELECT row_no, grade, lower(trim(job_title)) AS title, {SALARY_SQL} AS salary FROM dedup),
+m AS (SELECT title, grade, median(salary) AS med FROM s WHERE title IS NOT NULL AND grade IS NOT NULL GROUP BY 1, 2)
+SELECT s.row_no, s.salary, coalesce(CAST(s.salary AS DOUBLE), m.med) AS salary_filled,
+  s.salary IS NULL AND m.med IS NOT NULL AS imputed
+FROM s LEFT JOIN m ON m.title = s.title AND m.grade = s.grade"""
+
+_EMPLOYEES = DEDUP_CTE + f""",
+e AS (SELECT *, {SALARY_SQL} AS salary, {GENDER_SQL} AS g FROM dedup)"""
+
+SALARY_STATS_BY_GRADE_SQL = _EMPLOYEES + """
+SELECT grade, count(national_id) AS employees, count(salary) AS salaries,
+  round(CAST(sum(salary) AS DECIMAL(38, 10)) / count(salary), 2)::DOUBLE AS mean_salary,
+  round(CAST(median(salary) AS DECIMAL(38, 10)), 2)::DOUBLE AS median_salary,
+  min(salary) AS min_salary, max(salary) AS max_salary
+FROM e WHERE grade IS NOT NULL GROUP BY grade"""
+
+_CELLS = _EMPLOYEES + """,
+k AS (SELECT g, origin_country, salary FROM e WHERE g IS NOT NULL AND origin_country IS NOT NULL AND salary IS NOT NULL),
+c AS (SELECT coalesce(g, 'All') AS gender, coalesce(origin_country, 'All') AS country, count(*) AS rows,
+             sum(salary) AS s FROM k GROUP BY CUBE (g, origin_country))"""
+
+SALARY_PIVOT_GENDER_COUNTRY_SQL = _CELLS + """
+SELECT gender, country, rows, round(CAST(s AS DECIMAL(38, 10)) / rows, 2)::DOUBLE AS mean_salary FROM c"""
+
+SALARY_INDEX_TO_MEAN_SQL = _CELLS + """,
+t AS (SELECT rows AS n, s AS total FROM c WHERE gender = 'All' AND country = 'All')
+SELECT gender, country,
+  round(CAST(s AS DECIMAL(38, 10)) * (SELECT n FROM t) * 100 / (rows * (SELECT total FROM t)), 2)::DOUBLE AS index_pct
+FROM c"""
+
+GENDER_SHARE_BY_COUNTRY_SQL = _EMPLOYEES + """,
+k AS (SELECT origin_country AS country, g AS gender FROM e WHERE g IS NOT NULL AND origin_country IS NOT NULL),
+grid AS (SELECT c.country, g.gender FROM (SELECT DISTINCT country FROM k) c, (SELECT DISTINCT gender FROM k) g),
+n AS (SELECT grid.country, grid.gender, count(k.gender) AS rows FROM grid LEFT JOIN k USING (country, gender) GROUP BY 1, 2)
+SELECT country, gender, rows, rows * 100.0 / sum(rows) OVER (PARTITION BY country) AS share_pct FROM n"""
+
+RAISE_POLICY_TABLE_SQL = """
+WITH j AS (SELECT line::JSON AS doc FROM text_feeds WHERE feed = 'raise_policy'),
+s AS (SELECT unnest(json_keys(doc)) AS section, doc FROM j),
+k AS (SELECT section, unnest(json_keys(doc, '$.' || section)) AS key, doc FROM s)
+SELECT section, key, TRY_CAST(json_extract_string(doc, '$."' || section || '"."' || key || '"') AS DOUBLE) AS value FROM k"""
+
+_RAISES = _EMPLOYEES + """,
+p AS (""" + RAISE_POLICY_TABLE_SQL.strip().replace("WITH j AS", "WITH j0 AS").replace("FROM j)", "FROM j0)") + """),
+x AS (SELECT e.*, 2025 - e.birth_year AS age, cc.cost_index FROM e
+      LEFT JOIN (SELECT DISTINCT trim(city) AS city, trim(country) AS country, cost_index FROM city_costs) cc
+      ON cc.city = trim(e.city) AND cc.country = trim(e.origin_country)),
+y AS (SELECT x.*,
+  CASE WHEN age BETWEEN 18 AND 29 THEN '18-29' WHEN age BETWEEN 30 AND 44 THEN '30-44'
+       WHEN age BETWEEN 45 AND 59 THEN '45-59' WHEN age >= 60 THEN '60+' END AS age_band,
+  CASE WHEN cost_index >= 60 AND cost_index < 70 THEN '60-70' WHEN cost_index >= 70 AND cost_index < 80 THEN '70-80'
+       WHEN cost_index >= 80 THEN '80+' END AS cost_band FROM x),
+z AS (SELECT y.*,
+  (SELECT value FROM p WHERE section = 'grade' AND key = y.grade) AS gp,
+  (SELECT value FROM p WHERE section = 'children' AND key = CASE WHEN y.children > 0 THEN 'with_children' ELSE 'without_children' END) AS cp,
+  (SELECT value FROM p WHERE section = 'age_band' AND key = y.age_band) AS ap,
+  (SELECT value FROM p WHERE section = 'cost_of_living' AND key = y.cost_band) AS lp FROM y),
+w AS (SELECT z.*, coalesce(gp, 0) + coalesce(cp, 0) + coalesce(ap, 0) + coalesce(lp, 0) AS raw_pct FROM z),
+v AS (SELECT w.*, CASE WHEN raw_pct > (SELECT value FROM p WHERE section = 'rules' AND key = 'cap')
+                       THEN (SELECT value FROM p WHERE section = 'rules' AND key = 'cap') ELSE raw_pct END AS capped FROM w),
+r AS (SELECT v.*, CASE WHEN capped > 0 AND salary <= (SELECT value FROM p WHERE section = 'rules' AND key = 'floor')
+                       THEN 0.0 ELSE capped END AS total_pct FROM v)"""
+
+EMPLOYEE_RAISES_SQL = _RAISES + """
+SELECT row_no, salary, coalesce(gp, 0.0) AS grade_pct, coalesce(cp, 0.0) AS children_pct, coalesce(ap, 0.0) AS age_pct,
+  coalesce(lp, 0.0) AS cost_pct, total_pct, salary * (100.0 + total_pct) / 100.0 AS new_salary,
+  gp IS NOT NULL AND age_band IS NOT NULL AND cost_band IS NOT NULL AND salary IS NOT NULL AS is_complete
+FROM r"""
+
+EMPLOYEE_FEATURES_SQL = _RAISES + """
+SELECT row_no,
+  round(CAST(salary AS DECIMAL(38, 10)) / CAST(children + 1 AS DECIMAL(20, 4)), 2)::DOUBLE AS salary_per_member,
+  round(CAST(salary AS DECIMAL(38, 10)) / CAST(cost_index AS DECIMAL(20, 4)), 2)::DOUBLE AS salary_per_cost,
+  round(CAST(children * age AS DECIMAL(30, 4)), 2)::DOUBLE AS children_x_age,
+  salary * (100.0 + total_pct) / 100.0 - salary AS raise_abs, total_pct AS raise_pct,
+  CASE WHEN children = 0 THEN 'no children' WHEN children > 0 AND age < 45 THEN 'parent under 45'
+       WHEN children > 0 AND age >= 45 THEN 'parent 45 or over' ELSE 'undefined' END AS life_stage
+FROM r"""
