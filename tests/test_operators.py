@@ -88,7 +88,7 @@ def test_profiling(spark):
     hist = profile.histogram(df, "v", bins=4).collect()
     assert [r.rows for r in hist] == [1, 0, 0, 2] and hist[-1].upper == 2.0
     desc = {r.column_name: r for r in profile.describe_numeric(df, ["v"]).collect()}
-    assert desc["v"].count == 3 and desc["v"].median == 2.0
+    assert desc["v"]["count"] == 3 and desc["v"].median == 2.0
 
 
 def test_scalar_rules(spark):
