@@ -137,6 +137,22 @@ FROM sales s JOIN merchants m ON s.business_id = m.company_id
 GROUP BY m.company_id, m.company_name HAVING count(s.amount) > 0
 ORDER BY avg_sale DESC, m.company_id LIMIT 1"""
 
+def sales_with_company(spark: SparkSession, source: str, country: str | None = None,
+                       day: str | None = None) -> DataFrame:
+    """Accepted sales joined to their merchant, optionally for one country and day.
+
+    The merchant table is filtered first and broadcast after a size check, so
+    the join never shuffles the fact on its skewed merchant key.
+    """
+    sales = current_sales(spark, source, ["business_id", "user_id", "timestamp", "amount"])
+    if day is not None:
+        sales = sales.where(calendar_day("timestamp") == F.lit(day).cast("date"))
+    companies = _merchants(spark, source, "company_name", "country")
+    if country is not None:
+        companies = companies.where(F.col("country") == country)
+    return join_dimension(sales, companies.withColumnRenamed("company_id", "business_id"), "business_id", "inner")
+
+
 DEFAULT_SALE_DATES = ("2015-04-29", "2018-07-20", "2024-03-13")
 
 

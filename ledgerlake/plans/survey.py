@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.dates import date_from_parts
-from ..functions.text import capitalize, digits_only, squeeze_spaces, strip
+from ..functions.text import capitalize, digits_only, repair_mojibake, squeeze_spaces, strip
 from ..operators.current import latest_per_key
 from ..operators.stats import exact_quantiles, literal_table
 from ..session import new_output_dir
@@ -105,19 +105,6 @@ def survey_backfill_latest(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- column repairs
 
-def repair_mojibake(text: Column) -> Column:
-    """UTF-8 text that was read as Latin-1, decoded back; correct text unchanged.
-
-    Repaired only when every character is Latin-1 and the Latin-1 bytes form
-    valid UTF-8 different from the input, so correct accents survive and the
-    repair is idempotent.
-    """
-    latin1 = text.rlike(r"^[\x00-\xff]*$")
-    decoded = F.when(latin1, F.encode(text, "ISO-8859-1").cast("string"))
-    fixed = F.is_valid_utf8(decoded) & (decoded != text)
-    return F.when(F.coalesce(fixed, F.lit(False)), decoded).otherwise(text)
-
-
 def survey_repair_text(spark: SparkSession, source: str) -> DataFrame:
     """Survey text columns with mis-decoded UTF-8 repaired."""
     df = survey(spark, source)

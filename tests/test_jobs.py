@@ -17,6 +17,7 @@ from ledgerlake.operators.ranking import global_row_number
 from ledgerlake.operators.stats import exact_quantiles
 from ledgerlake.plans import customers, layers, league, merchants, products, quality, responses, routes, scoring
 from ledgerlake.plans import survey
+from ledgerlake.functions.text import repair_mojibake
 from ledgerlake.streaming import daily_totals, jobs
 
 
@@ -165,10 +166,10 @@ def test_exact_quantiles_match_linear_interpolation(spark):
 def test_repair_mojibake_keeps_correct_text(spark):
     rows = [("JosÃ©",), ("José",), ("Peña",), ("plain",), (None,), ("Łódź",), ("GustitasÃ±ez",)]
     df = spark.createDataFrame(rows, "t string")
-    once = [r.r for r in df.select(survey.repair_mojibake(F.col("t")).alias("r")).collect()]
+    once = [r.r for r in df.select(repair_mojibake(F.col("t")).alias("r")).collect()]
     assert once == ["José", "José", "Peña", "plain", None, "Łódź", "Gustitasñez"]
     twice = [r.r for r in spark.createDataFrame([(x,) for x in once], "t string")
-             .select(survey.repair_mojibake(F.col("t")).alias("r")).collect()]
+             .select(repair_mojibake(F.col("t")).alias("r")).collect()]
     assert twice == once
 
 

@@ -137,3 +137,25 @@ def test_file_round_trips(spark):
     seq = spark.createDataFrame([(i, f"v{i}") for i in range(7)], "pos int, value string")
     rec = files.sequence_to_records(seq, "pos", "value", ["a", "b", "c"]).orderBy("record").collect()
     assert [tuple(r) for r in rec] == [(0, "v0", "v1", "v2"), (1, "v3", "v4", "v5"), (2, "v6", None, None)]
+
+
+def test_cleaning_operators(spark):
+    from ledgerlake.operators import cleaning
+    df = spark.createDataFrame([("A", " Female ", 10.0, 1), ("A", "m", None, 1), ("A", None, 30.0, 1),
+                                ("B", "x", None, 0), (None, "f", None, 1)],
+                               "grp string, gender string, km double, owner int")
+    named = cleaning.normalize_column_names(df.withColumnRenamed("grp", "my group"), {"km": "annual_km"})
+    assert named.columns == ["My_group", "Gender", "annual_km", "Owner"]
+    canon = cleaning.canonicalize(df, "gender", {"female": "Female", "m": "Male", "f": "Female"}, fill="unknown")
+    assert [r.gender for r in canon.collect()] == ["Female", "Male", "unknown", "x", "Female"]
+    filled = cleaning.impute_group_median(df, "km", ["grp"]).collect()
+    assert [r.km for r in filled] == [10.0, 20.0, 30.0, None, None]
+    fb = cleaning.impute_with_fallback(df, "km", ["grp"], F.col("owner") == 1, F.col("owner") == 1).collect()
+    assert [r.km for r in fb] == [10.0, 20.0, 30.0, None, 20.0]
+    assert cleaning.drop_missing(df, ["km"]).count() == 2
+    bounded = cleaning.null_out_of_range(df, {"km": (0, 15)}).collect()
+    assert [r.km for r in bounded] == [10.0, None, None, None, None]
+    # Made-up names: one mis-decoded, one correct.
+    text = spark.createDataFrame([("JosÃ©",), ("José",)], "t string")
+    assert [r.t for r in cleaning.repair_text(text, ["t"]).collect()] == ["José", "José"]
+    assert [r.t for r in cleaning.repair_text(text, ["t"], lossy=True).collect()] == ["José", "Jos"]
