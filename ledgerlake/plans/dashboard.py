@@ -19,11 +19,16 @@ from .products import catalogue, explode_basket, top_turnover_of
 from .sales import kpis_of
 
 
-def dashboard_tables(spark: SparkSession, source: str, year_min: int = 2015,
-                     year_max: int = 2024) -> dict[str, DataFrame]:
+def dashboard_sales(spark: SparkSession, source: str, year_min: int, year_max: int) -> DataFrame:
+    """Current sales in the year range, the table the dashboard datasets share."""
+    return (current_sales(spark, source, ["business_id", "user_id", "timestamp", "amount", "product_ids"])
+            .where(F.year("timestamp").between(year_min, year_max)))
+
+
+def dashboard_tables(spark: SparkSession, source: str, year_min: int = 2015, year_max: int = 2024,
+                     sales: DataFrame | None = None) -> dict[str, DataFrame]:
     """The dashboard's datasets: kpis, monthly, pareto, top_products, recency."""
-    sales = (current_sales(spark, source, ["business_id", "user_id", "timestamp", "amount", "product_ids"])
-             .where(F.year("timestamp").between(year_min, year_max)).persist())
+    sales = sales if sales is not None else dashboard_sales(spark, source, year_min, year_max)
     lines = (explode_basket(sales.where(F.col("product_ids").isNotNull()))
              .where(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")))
@@ -42,11 +47,13 @@ def sales_dashboard(spark: SparkSession, source: str, year_min: int = 2015, year
     """Write the dashboard datasets for a year range; one row per dataset."""
     root = output or new_output_dir(spark, "sales_dashboard")
     parts = []
-    for name, df in dashboard_tables(spark, source, year_min, year_max).items():
+    sales = dashboard_sales(spark, source, year_min, year_max).persist()
+    for name, df in dashboard_tables(spark, source, year_min, year_max, sales).items():
         df.write.mode("overwrite").parquet(f"{root}/{name}")
         stored = spark.read.parquet(f"{root}/{name}")
         parts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("dataset"), F.lit(f"{root}/{name}").alias("path"), "rows"))
+    sales.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
