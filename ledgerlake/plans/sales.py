@@ -256,20 +256,26 @@ FROM cur WHERE declined IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2"""
 def late_arrivals_by_day(spark: SparkSession, source: str, late_after_hours: float = 1.0) -> DataFrame:
     """Per business day: records, late records, largest delay and re-deliveries.
 
-    Re-delivery needs the first ingestion time of each id. It is found with a
-    partial aggregate and joined back on id; a hot id is handled by AQE's
-    skew-join split, since the aggregated side holds one row per id.
+    Only aggregates, no join of raw rows: copies are first collapsed per
+    (id, ingested_at) map-side, then each id's first arrival (its earliest
+    ingestion, with the number of identical copies there and their day) is
+    found per id. A row is a re-delivery unless it is one of those first
+    copies, so re-deliveries per day are records minus first arrivals.
     """
-    rows = read_table(spark, source, "payments", ["id", "timestamp", "ingested_at"])
-    first = rows.groupBy("id").agg(F.min("ingested_at").alias("_first"))
+    rows = read_table(spark, source, "payments", ["id", "timestamp", "ingested_at"]).withColumn(
+        "day", calendar_day("timestamp"))
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("timestamp")
     late_us = int(late_after_hours * 3_600_000_000)
-    joined = rows.join(first, "id", "left")
-    return (joined.groupBy(calendar_day("timestamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(delay_us > late_us).alias("late"),
-                 (F.max(delay_us) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
-                 F.count_if(F.col("ingested_at") > F.col("_first")).alias("redelivered")))
+    per_day = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(delay_us > late_us).alias("late"),
+        (F.max(delay_us) / F.lit(3_600_000_000.0)).alias("max_delay_hours"))
+    arrivals = (rows.groupBy("id", "ingested_at").agg(F.count(F.lit(1)).alias("copies"), F.min("day").alias("day"))
+                .groupBy("id").agg(F.min(F.struct("ingested_at", "day", "copies")).alias("_first"))
+                .groupBy(F.col("_first.day").alias("day"))
+                .agg(F.sum("_first.copies").cast("bigint").alias("first_arrivals")))
+    return (per_day.join(arrivals, "day", "left")
+            .select("day", "records", "late", "max_delay_hours",
+                    (F.col("records") - F.coalesce("first_arrivals", F.lit(0))).alias("redelivered")))
 
 
 LATE_ARRIVALS_BY_DAY_SQL = """
