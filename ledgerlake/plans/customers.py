@@ -115,10 +115,10 @@ LEFT JOIN cardholders c ON c.id = t.user_id"""
 def customer_recency(spark: SparkSession, source: str, accepted_only: bool = True) -> DataFrame:
     """Whole days from each user's last purchase to the latest payment time."""
     cur = current_payments(spark, source, ["user_id", "timestamp", "declined"])
-    reference = cur.agg(F.max("timestamp")).scalar()
+    latest = cur.agg(F.max("timestamp")).scalar()
     buys = cur.where(is_sale()) if accepted_only else cur
     last = buys.groupBy("user_id").agg(F.max("timestamp").alias("last_purchase"))
-    return last.withColumn("days_since", whole_days_between(F.col("last_purchase"), reference))
+    return last.withColumn("days_since", whole_days_between(F.col("last_purchase"), latest))
 
 
 CUSTOMER_RECENCY_SQL = sql.SALES + """

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL kept beside the queries.
+"""Shared fragments of the SQL twins kept beside the queries.
 
 Each query module carries a SQL twin of some of its queries, written for an
 embedded analytical database over the same tables registered as views under
