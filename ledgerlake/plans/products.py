@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.money import exact_mean, parse_price, price_with_tax
-from ..operators.current import current_payments, current_sales, is_sale
+from ..operators.current import current_payments, current_sales
 from ..operators.joins import maybe_broadcast
 from ..session import new_output_dir
 from ..tables import read_table

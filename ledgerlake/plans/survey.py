@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from ..functions.dates import date_from_parts
 from ..functions.text import capitalize, digits_only, repair_mojibake, squeeze_spaces, strip
 from ..operators.current import latest_per_key
-from ..operators.stats import exact_quantiles, literal_table
+from ..operators.stats import exact_quantiles
 from ..session import new_output_dir
 from ..sources.feeds import feed_lines
 from ..tables import read_table
