@@ -3,6 +3,9 @@
 A *source* is a folder holding one Parquet table per name
 (``<source>/payments.parquet``, ``<source>/merchants.parquet`` ...). Jobs read
 only the columns they use so that Parquet column pruning applies.
+
+Timestamps are instants; every job reports calendar days, hours and years in
+UTC, so reading a table pins the session time zone to UTC.
 """
 
 from __future__ import annotations
@@ -17,5 +20,6 @@ def table_path(source: str, name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str,
                columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Read one stored table, optionally projected to ``columns``."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(source, name))
     return df.select(*columns) if columns else df
