@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import shared_dir
+
 _OFFSET_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -28,7 +30,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     to be reproducible.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)  # checkpoint() below needs the shared folder registered
+    # As many ranges as the input has partitions: small inputs stay small.
+    n = partitions or max(1, df.rdd.getNumPartitions())
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())

@@ -3,9 +3,9 @@
 The labelled distance matrix (CSV: a header of column cities, then one line
 per row city) becomes an edge table ``(src, dst, km)``. Trips are routed all
 at once: every round moves each unfinished trip one hop to its nearest
-unvisited city (ties by name) with one join against the edge table and one
-aggregate per trip. The edge table is broadcast after a size check, so a city
-where many trips stand at once is not a hot shuffle key. The loop runs at most
+unvisited city (ties by name) with a map-only lookup in the broadcast table of
+each city's sorted neighbours, so a city where many trips stand at once is not
+a hot shuffle key and rounds do not shuffle. The loop runs at most
 ``cities - 1`` rounds over the distinct endpoint pairs (a route depends only
 on its endpoints); the pair state is checkpointed each round to keep the plan
 short, and only an "any pair still walking?" check reaches the driver.
@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import maybe_broadcast
+from ..session import shared_dir
+
+# Endpoint pairs kept per partition of the routing state.
+PAIRS_PER_PARTITION = 100_000
 from ..sources.feeds import feed_lines, split_records
 
 def matrix_to_edges(lines: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -46,33 +50,41 @@ def distance_edges(spark: SparkSession, source: str, exclude: Sequence[str] = ()
 def route_pairs(pairs: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Greedy walks for distinct ``(origin, destination)`` pairs of known cities.
 
-    One state table holds every pair; each round extends only the pairs still
-    walking (``status`` NULL) and passes the others through. Returns
-    ``origin, destination, path, km, status`` with status 'ok' or 'no_route'
-    (no unvisited neighbour was left before the destination).
+    Each city's neighbours are sorted once by (km, name) -- one list per
+    matrix row, so bounded by the matrix width -- and broadcast after a size
+    check. A round is then map-only: every pair still walking looks up the
+    neighbours of its current city and takes the first one not yet visited.
+    One state table holds every pair; finished pairs pass through unchanged.
+    Returns ``origin, destination, path, km, status`` with status 'ok' or
+    'no_route' (no unvisited neighbour was left before the destination).
     """
-    state = pairs.select(
+    spark = pairs.sparkSession
+    shared_dir(spark)
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-pairs.count() // PAIRS_PER_PARTITION)))
+    state = pairs.repartition(parts, "origin", "destination").select(
         "origin", "destination", F.array("origin").alias("path"), F.lit(0.0).alias("km"),
         F.col("origin").alias("current"),
         F.when(F.col("origin") == F.col("destination"), F.lit("ok")).alias("status")).checkpoint()
-    hop_edges = maybe_broadcast(edges.where(F.col("km").isNotNull())
-                                .select(F.col("src").alias("current"), "dst", F.col("km").alias("_d")))
+    neighbours = maybe_broadcast(
+        edges.where(F.col("km").isNotNull())
+        .groupBy(F.col("src").alias("current"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("km"), F.col("dst")))).alias("_nbrs")))
     rounds = max_rounds if max_rounds is not None else edges.select("src").distinct().count()
     for _ in range(max(rounds, 0)):
-        walking = state.where(F.col("status").isNull())
-        if walking.isEmpty():
+        if state.where(F.col("status").isNull()).isEmpty():
             break
-        options = walking.join(hop_edges, "current").where(~F.array_contains("path", F.col("dst")))
-        best = options.groupBy("origin", "destination").agg(F.min(F.struct("_d", "dst")).alias("_b"))
-        stepped = (state.join(best, ["origin", "destination"], "left")
+        walking = F.col("status").isNull()
+        unvisited = F.filter("_nbrs", lambda n: ~F.array_contains(F.col("path"), n["dst"]))
+        nxt = F.when(walking, F.try_element_at(unvisited, F.lit(1)))
+        stepped = (state.join(neighbours, "current", "left").withColumn("_next", nxt)
                    .select("origin", "destination",
-                           F.when(F.col("_b").isNotNull(), F.concat("path", F.array(F.col("_b.dst"))))
+                           F.when(F.col("_next").isNotNull(), F.concat("path", F.array(F.col("_next.dst"))))
                            .otherwise(F.col("path")).alias("path"),
-                           F.coalesce(F.col("km") + F.col("_b._d"), F.col("km")).alias("km"),
-                           F.coalesce(F.col("_b.dst"), F.col("current")).alias("current"),
+                           F.coalesce(F.col("km") + F.col("_next.km"), F.col("km")).alias("km"),
+                           F.coalesce(F.col("_next.dst"), F.col("current")).alias("current"),
                            F.coalesce(F.col("status"),
-                                      F.when(F.col("_b").isNull(), F.lit("no_route"))
-                                      .when(F.col("_b.dst") == F.col("destination"), F.lit("ok"))).alias("status")))
+                                      F.when(F.col("_next").isNull(), F.lit("no_route"))
+                                      .when(F.col("_next.dst") == F.col("destination"), F.lit("ok"))).alias("status")))
         # Cached first so the checkpoint writes what the count computed.
         previous, state = state, stepped.persist().checkpoint()
         previous.unpersist()

@@ -25,7 +25,7 @@ from ..functions.dates import date_from_parts
 from ..functions.text import capitalize, digits_only, repair_mojibake, squeeze_spaces, strip
 from ..operators.current import latest_per_key
 from ..operators.stats import exact_quantiles
-from ..session import new_output_dir
+from ..session import new_output_dir, shared_dir
 from ..sources.feeds import feed_lines
 from ..tables import read_table
 
@@ -623,6 +623,8 @@ def clean_survey(df: DataFrame, blocklist: Sequence[str] = (), checkpoint: bool
     """The survey cleaning job, in order: dedup, repair text, normalise gender,
     salary and titles, reconcile children, impute salary, car use, mileage,
     temperature and children, then build birth dates."""
+    shared_dir(df.sparkSession)
+
     def cut(frame: DataFrame) -> DataFrame:
         return frame.checkpoint() if checkpoint else frame
 
