@@ -86,6 +86,12 @@ def silver_transactions(spark: SparkSession, source: str, output: str | None = N
     return spark.read.parquet(f"{target}/transactions")
 
 
+def transaction_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Landed transaction lines that fail the strict casts, with file, line and reason."""
+    parsed = parse_transaction_lines(feed_lines(spark, source, "transactions_csv"))
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
 def transaction_batch(spark: SparkSession, source: str) -> DataFrame:
     """The landed batch reduced to one line per transaction id: the one with
     the greatest (file_name, line_no)."""
