@@ -285,6 +285,21 @@ def cards_without_secrets(spark: SparkSession, source: str, output: str | None =
     return spark.read.parquet(_write(cards, target))
 
 
+def register_table(spark: SparkSession, database: str, name: str, path: str, root: str) -> str:
+    """Name a stored table ``database.name`` in the session catalogue (external
+    table over ``path``); the database lives under ``root``. An existing entry
+    is pointed at the new location, so reruns never touch earlier data."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
+    table, qualified = name, f"{database}.{name}"
+    if spark.catalog.tableExists(qualified):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(table, database)):
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    return qualified
+
+
 def layered_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The scheduled bronze-silver-gold run: silver tables, merged fact,
     day-partitioned gold fact and gold marketing view, in one job.
@@ -306,7 +321,12 @@ def layered_load(spark: SparkSession, source: str, output: str | None = None) ->
     written["gold/payments_by_day"] = spark.read.parquet(write_by_day(gold_fact, f"{root}/gold/payments_by_day"))
     gold_view = marketing_kpis(spark, source)
     written["gold/marketing_kpis"] = spark.read.parquet(_write(gold_view, f"{root}/gold/marketing_kpis"))
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"),
+    parquet_tables = {"silver/transactions": f"{root}/silver/transactions/transactions",
+                      "silver/products": f"{root}/silver/products/products"}
+    for name in written:
+        layer, table = name.split("/")
+        register_table(spark, layer, table, parquet_tables.get(name, f"{root}/{name}"), f"{root}/catalog")
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name.replace("/", ".")).alias("table"),
                                                               F.lit(f"{root}/{name}").alias("path"), "rows")
              for name, df in written.items()]
     out = parts[0]
