@@ -25,9 +25,12 @@ from ..operators.current import current_payments
 from ..operators.joins import maybe_broadcast
 from ..session import new_output_dir
 from ..sources.feeds import as_long, feed_lines
-from ..tables import read_table
+from ..tables import read_table, table_path
 from .merchants import marketing_kpis
 
+# Landed tables the layered load reads, named in the bronze layer.
+BRONZE_TABLES = ("text_feeds", "payments", "merchants", "cardholders", "cards", "products")
+
 TRANSACTION_FIELDS = ("transaction_id", "card_id", "business_id", "timestamp", "amount", "declined",
                       "product_ids", "user_id", "lat", "longitude")
 # Split on ';' outside double quotes.
@@ -326,6 +329,8 @@ def layered_load(spark: SparkSession, source: str, output: str | None = None) ->
     for name in written:
         layer, table = name.split("/")
         register_table(spark, layer, table, parquet_tables.get(name, f"{root}/{name}"), f"{root}/catalog")
+    for table in BRONZE_TABLES:  # the landed inputs, named but never written
+        register_table(spark, "bronze", table, table_path(source, table), f"{root}/catalog")
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name.replace("/", ".")).alias("table"),
                                                               F.lit(f"{root}/{name}").alias("path"), "rows")
              for name, df in written.items()]
