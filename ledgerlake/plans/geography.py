@@ -106,14 +106,16 @@ def revenue_flow_matrix(spark: SparkSession, source: str) -> DataFrame:
 
     The grid pairs every observed buyer country with every observed seller
     country. Both sides are sets of countries (bounded by the country list,
-    not by data volume); the seller side is broadcast after a size check.
+    not by data volume).
     """
     loc = located_sales(spark, source).where(
         F.col("buyer_country").isNotNull() & F.col("seller_country").isNotNull())
     cells = loc.groupBy("buyer_country", "seller_country").agg(F.sum("amount").alias("amount"))
-    buyers = cells.select("buyer_country").distinct()
-    sellers = maybe_broadcast(cells.select("seller_country").distinct(), 10_000)
-    grid = buyers.crossJoin(sellers)
+    # The seller set is a set of countries (bounded by the country list): it is
+    # attached to each buyer country as one array and exploded.
+    sellers = cells.agg(F.array_sort(F.collect_set("seller_country"))).scalar()
+    grid = (cells.select("buyer_country").distinct()
+            .select("buyer_country", F.explode(sellers).alias("seller_country")))
     return (grid.join(cells, ["buyer_country", "seller_country"], "left")
             .select("buyer_country", "seller_country",
                     F.coalesce("amount", F.lit(0)).cast("decimal(20,2)").alias("amount")))

@@ -177,10 +177,8 @@ def time_slot_shares(spark: SparkSession, source: str) -> DataFrame:
     cur = current_payments(spark, source, ["timestamp"])
     counts = (cur.groupBy(F.year("timestamp").alias("year"), hour_slot(F.hour("timestamp")).alias("slot"))
               .agg(F.count(F.lit(1)).alias("transactions")))
-    years = counts.select("year").distinct()
-    slots = literal_table(spark, [(s,) for s in ("Midnight", "Morning", "Afternoon", "Evening")],
-                          "slot string")
-    grid = years.crossJoin(slots)
+    slots = F.array(*[F.lit(s) for s in ("Midnight", "Morning", "Afternoon", "Evening")])
+    grid = counts.select("year").distinct().select("year", F.explode(slots).alias("slot"))
     full = (grid.join(counts, ["year", "slot"], "left")
             .withColumn("transactions", F.coalesce("transactions", F.lit(0).cast("bigint"))))
     total = F.sum("transactions").over(Window.partitionBy("year"))

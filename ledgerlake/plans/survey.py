@@ -495,9 +495,8 @@ def gender_share_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Gender distribution within each origin country, in percent."""
     rows = employees(spark, source).where(F.col("gender").isNotNull() & F.col("origin_country").isNotNull())
     counts = rows.groupBy(F.col("origin_country").alias("country"), "gender").agg(F.count(F.lit(1)).alias("rows"))
-    genders = counts.select("gender").distinct()
-    countries = counts.select("country").distinct()
-    grid = countries.crossJoin(F.broadcast(genders))
+    genders = counts.agg(F.array_sort(F.collect_set("gender"))).scalar()
+    grid = counts.select("country").distinct().select("country", F.explode(genders).alias("gender"))
     full = grid.join(counts, ["country", "gender"], "left").withColumn(
         "rows", F.coalesce("rows", F.lit(0).cast("bigint")))
     total = F.sum("rows").over(Window.partitionBy("country"))
