@@ -364,3 +364,24 @@ def test_survey_dedup_blocklist_and_null_group(spark):
     assert sorted(kept) == [3, 5]
     back = {r.national_id: r.row_no for r in survey.survey_backfill_latest(spark, folder).collect()}
     assert back["1A"] == 3 and back[None] == 6
+
+
+def test_day_partitioned_fact_prunes_on_day(spark, pay_folder):
+    import contextlib
+    import io
+    out = tempfile.mkdtemp(prefix="ledgerlake-byday-") + "/fact"
+    stored = layers.payments_by_day_write(spark, pay_folder, out)
+    days = sorted({r.day for r in stored.select("day").collect()})
+    one = spark.read.parquet(out).where(F.col("day") == days[3])
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        one.explain()
+    assert "PartitionFilters: [isnotnull(day" in plan.getvalue()
+    assert one.count() == stored.where(F.col("day") == days[3]).count() > 0
+    # Each file holds one day, sorted by merchant.
+    per_file = stored.select(F.input_file_name().alias("f"), "day", "business_id").collect()
+    by_file = {}
+    for r in per_file:
+        by_file.setdefault(r.f, []).append((r.day, r.business_id))
+    assert all(len({d for d, _ in rows}) == 1 for rows in by_file.values())
+    assert all([b for _, b in rows] == sorted(b for _, b in rows) for rows in by_file.values())
