@@ -773,3 +773,13 @@ SELECT row_no,
   CASE WHEN children = 0 THEN 'no children' WHEN children > 0 AND age < 45 THEN 'parent under 45'
        WHEN children > 0 AND age >= 45 THEN 'parent 45 or over' ELSE 'undefined' END AS life_stage
 FROM r"""
+
+_BOOLEAN_COLUMNS = ("has_children", "no_children", "has_car")
+
+SURVEY_COLUMN_PROFILE_SQL = "WITH long AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, {str(c in _BOOLEAN_COLUMNS).lower()} AS is_bool "
+    f"FROM survey_responses" for c in DATA_COLUMNS) + """),
+c AS (SELECT column_name, value, is_bool, count(*) AS rows FROM long GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC NULLS LAST) AS INTEGER) AS rank
+      FROM c)
+SELECT column_name, rank, value, rows FROM r WHERE is_bool OR rank <= 15"""
