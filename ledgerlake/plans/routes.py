@@ -123,3 +123,11 @@ def trips(spark: SparkSession, source: str) -> DataFrame:
 def greedy_routes(spark: SparkSession, source: str) -> DataFrame:
     """Every trip routed greedily through the nearest unvisited city."""
     return route_trips(trips(spark, source), distance_edges(spark, source))
+
+
+DISTANCE_EDGES_SQL = """
+WITH l AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM text_feeds WHERE feed = 'distances'),
+h AS (SELECT file_name, unnest(f) AS dst, generate_subscripts(f, 1) AS pos FROM l WHERE line_no = 1),
+b AS (SELECT file_name, f[1] AS src, unnest(f) AS raw, generate_subscripts(f, 1) AS pos FROM l WHERE line_no > 1)
+SELECT trim(b.src) AS src, trim(h.dst) AS dst, TRY_CAST(trim(b.raw) AS DOUBLE) AS km
+FROM b JOIN h USING (file_name, pos) WHERE b.pos > 1 AND trim(b.src) <> trim(h.dst)"""

@@ -783,3 +783,6 @@ c AS (SELECT column_name, value, is_bool, count(*) AS rows FROM long GROUP BY AL
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC NULLS LAST) AS INTEGER) AS rank
       FROM c)
 SELECT column_name, rank, value, rows FROM r WHERE is_bool OR rank <= 15"""
+
+SURVEY_MELT_SQL = "\nUNION ALL\n".join(
+    f"SELECT row_no, '{c}' AS variable, CAST({c} AS VARCHAR) AS value FROM survey_responses" for c in DATA_COLUMNS)
