@@ -58,3 +58,17 @@ def league_leaders(spark: SparkSession, source: str) -> DataFrame:
     conceded = table.where(F.col("goals_against") == most_against).select(
         F.lit("most_conceded").alias("measure"), "team", F.col("goals_against").alias("goals"))
     return scored.unionByName(conceded)
+
+
+LEAGUE_LEADERS_SQL = """
+WITH m AS (SELECT string_split(trim(line), chr(9)) AS f FROM text_feeds WHERE feed = 'matches'),
+p AS (SELECT trim(f[1]) AS home, trim(f[3]) AS away,
+             CASE WHEN regexp_full_match(trim(split_part(f[2], '-', 1)), '[+-]?[0-9]+') THEN TRY_CAST(trim(split_part(f[2], '-', 1)) AS INTEGER) END AS hg,
+             CASE WHEN regexp_full_match(trim(split_part(f[2], '-', 2)), '[+-]?[0-9]+') THEN TRY_CAST(trim(split_part(f[2], '-', 2)) AS INTEGER) END AS ag
+      FROM m),
+k AS (SELECT * FROM p WHERE hg IS NOT NULL AND ag IS NOT NULL AND home IS NOT NULL AND away IS NOT NULL),
+s AS (SELECT home AS team, hg AS gf, ag AS ga FROM k UNION ALL SELECT away, ag, hg FROM k),
+t AS (SELECT team, sum(gf) AS goals_for, sum(ga) AS goals_against FROM s GROUP BY team)
+SELECT 'most_scored' AS measure, team, CAST(goals_for AS BIGINT) AS goals FROM t WHERE goals_for = (SELECT max(goals_for) FROM t)
+UNION ALL
+SELECT 'most_conceded', team, CAST(goals_against AS BIGINT) FROM t WHERE goals_against = (SELECT max(goals_against) FROM t)"""
