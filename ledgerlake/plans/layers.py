@@ -26,6 +26,7 @@ from ..operators.joins import maybe_broadcast
 from ..session import new_output_dir
 from ..sources.feeds import as_long, feed_lines
 from ..tables import read_table, table_path
+from . import sql
 from .merchants import marketing_kpis
 
 # Landed tables the layered load reads, named in the bronze layer.
@@ -338,3 +339,21 @@ def layered_load(spark: SparkSession, source: str, output: str | None = None) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+PAYMENTS_BY_DAY_WRITE_SQL = sql.CURRENT + """
+SELECT id, card_id, business_id, "timestamp", amount, declined, product_ids, user_id, lat, longitude, ingested_at,
+  CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM cur"""
+
+PAYMENTS_REMOVE_IDS_SQL = ("SELECT id, business_id, \"timestamp\", amount, declined, ingested_at FROM payments "
+                           "WHERE id IS NULL OR id NOT IN (" + ", ".join(f"'{i}'" for i in DEFAULT_REMOVED_IDS) + ")")
+
+CARDS_SET_IBAN_SQL = ("SELECT id, user_id, CASE " + " ".join(f"WHEN id = '{c}' THEN '{i}'" for c, i in DEFAULT_IBAN_CHANGES)
+                      + " ELSE iban END AS iban, card_type FROM cards")
+
+CARDS_WITHOUT_SECRETS_SQL = "SELECT id, user_id, iban, expiring_date, card_type, card_renewal_flag FROM cards"
+
+SILVER_CARDHOLDERS_SQL = """
+SELECT id AS user_id, name, surname, phone, email, CAST(TRY_STRPTIME(birth_date, '%b %d, %Y') AS DATE) AS birth_date,
+  CASE source_file WHEN 'european_users.csv' THEN 'Europe' WHEN 'american_users.csv' THEN 'America' END AS origin,
+  country, city, postal_code, address FROM cardholders"""
