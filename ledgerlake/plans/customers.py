@@ -212,3 +212,14 @@ ACTIVE_CARD_COUNT_SQL = CARD_STATUS_SQL.replace(
     "SELECT card_id, recent, recent_declined,\n  CASE WHEN recent = 3 AND recent_declined = 3 THEN 'inactive' ELSE 'active' END AS status FROM a",
     "SELECT count(*) FILTER (WHERE NOT (recent = 3 AND recent_declined = 3)) AS active_cards,\n"
     "  count(*) FILTER (WHERE recent = 3 AND recent_declined = 3) AS inactive_cards FROM a")
+
+
+INACTIVITY_HISTOGRAM_SQL = sql.SALES + """,
+r AS (SELECT CAST(floor((epoch_us((SELECT max("timestamp") FROM cur)) - epoch_us(max("timestamp"))) / 86400000000) AS DOUBLE) AS d
+      FROM sales GROUP BY user_id),
+b AS (SELECT min(d) AS lo, max(d) AS hi, (max(d) - min(d)) / 40.0 AS w FROM r),
+c AS (SELECT CAST(CASE WHEN b.w = 0 THEN 0 ELSE least(floor((r.d - b.lo) / b.w), 39) END AS INTEGER) AS bin, count(*) AS users
+      FROM r, b GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + g.bin * b.w AS lower, b.lo + (g.bin + 1) * b.w AS upper,
+  coalesce(c.users, 0) AS users
+FROM range(40) g(bin), b LEFT JOIN c ON c.bin = g.bin"""
