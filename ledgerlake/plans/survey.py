@@ -786,3 +786,10 @@ SELECT column_name, rank, value, rows FROM r WHERE is_bool OR rank <= 15"""
 
 SURVEY_MELT_SQL = "\nUNION ALL\n".join(
     f"SELECT row_no, '{c}' AS variable, CAST({c} AS VARCHAR) AS value FROM survey_responses" for c in DATA_COLUMNS)
+
+SURVEY_EXPORT_BY_GRADE_SQL = _RAISES + """
+SELECT row_no, grade,
+  CASE WHEN coalesce(regexp_replace(grade, '\\s+', '', 'g'), '') = '' THEN 'unknown'
+       ELSE regexp_replace(grade, '\\s+', '', 'g') END AS folder,
+  salary, salary * (100.0 + total_pct) / 100.0 AS new_salary
+FROM r"""
