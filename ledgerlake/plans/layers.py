@@ -357,3 +357,28 @@ SILVER_CARDHOLDERS_SQL = """
 SELECT id AS user_id, name, surname, phone, email, CAST(TRY_STRPTIME(birth_date, '%b %d, %Y') AS DATE) AS birth_date,
   CASE source_file WHEN 'european_users.csv' THEN 'Europe' WHEN 'american_users.csv' THEN 'America' END AS origin,
   country, city, postal_code, address FROM cardholders"""
+
+
+_TX_PARSED = """
+WITH l AS (SELECT file_name, line_no, line, string_split(line, ';') AS f FROM text_feeds
+           WHERE feed = 'transactions_csv' AND line_no > 1),
+u AS (SELECT file_name, line_no, line,
+             list_transform(f, lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS g FROM l),
+p AS (SELECT file_name, line_no, line, g[1] AS transaction_id, g[2] AS card_id, g[3] AS business_id,
+        CASE WHEN regexp_full_match(g[4], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+             THEN TRY_STRPTIME(g[4], '%Y-%m-%d %H:%M:%S') END AS ts,
+        coalesce(TRY_CAST(trim(g[5]) AS DECIMAL(18,2)), 0) AS amount,
+        CASE WHEN regexp_full_match(trim(g[6]), '[+-]?[0-9]+') THEN TRY_CAST(trim(g[6]) AS INTEGER) END AS declined,
+        CASE WHEN coalesce(g[7], '') <> '' THEN list_transform(string_split(g[7], ', '), lambda t: TRY_CAST(t AS BIGINT)) END
+          AS product_ids,
+        CASE WHEN regexp_full_match(trim(g[8]), '[+-]?[0-9]+') THEN TRY_CAST(trim(g[8]) AS BIGINT) END AS user_id,
+        TRY_CAST(trim(g[9]) AS DOUBLE) AS lat, TRY_CAST(trim(g[10]) AS DOUBLE) AS longitude FROM u)"""
+
+SILVER_TRANSACTIONS_SQL = _TX_PARSED + """
+SELECT file_name, line_no, transaction_id, card_id, business_id, ts AS "timestamp", amount, declined, product_ids,
+  user_id, lat, longitude FROM p WHERE ts IS NOT NULL AND user_id IS NOT NULL"""
+
+TRANSACTION_QUARANTINE_SQL = _TX_PARSED + """
+SELECT file_name, line_no, line,
+  CASE WHEN ts IS NULL THEN 'timestamp is not yyyy-MM-dd HH:mm:ss' ELSE 'user_id is not an integer' END AS reason
+FROM p WHERE ts IS NULL OR user_id IS NULL"""
