@@ -364,7 +364,7 @@ WITH l AS (SELECT file_name, line_no, line, string_split(line, ';') AS f FROM te
            WHERE feed = 'transactions_csv' AND line_no > 1),
 u AS (SELECT file_name, line_no, line,
              list_transform(f, lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS g FROM l),
-p AS (SELECT file_name, line_no, line, g[1] AS transaction_id, g[2] AS card_id, g[3] AS business_id,
+p AS (SELECT file_name, line_no, line, g[1] AS transaction_id, g[2] AS card_id, g[3] AS business_id, g[7] AS basket_text,
         CASE WHEN regexp_full_match(g[4], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
              THEN TRY_STRPTIME(g[4], '%Y-%m-%d %H:%M:%S') END AS ts,
         coalesce(TRY_CAST(trim(g[5]) AS DECIMAL(18,2)), 0) AS amount,
@@ -382,3 +382,20 @@ TRANSACTION_QUARANTINE_SQL = _TX_PARSED + """
 SELECT file_name, line_no, line,
   CASE WHEN ts IS NULL THEN 'timestamp is not yyyy-MM-dd HH:mm:ss' ELSE 'user_id is not an integer' END AS reason
 FROM p WHERE ts IS NULL OR user_id IS NULL"""
+
+MERGE_TRANSACTION_BATCH_SQL = _TX_PARSED + """,
+b AS (SELECT * FROM p WHERE ts IS NOT NULL AND user_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_name DESC, line_no DESC) = 1),
+c AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1)
+SELECT coalesce(b.transaction_id, c.id) AS id,
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.card_id ELSE c.card_id END AS card_id,
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.business_id ELSE c.business_id END AS business_id,
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.ts ELSE timezone('UTC', c."timestamp") END AS "timestamp",
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.amount ELSE CAST(c.amount AS DECIMAL(18,2)) END AS amount,
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.declined ELSE c.declined END AS declined,
+  CASE WHEN b.transaction_id IS NOT NULL THEN replace(b.basket_text, '"', '') ELSE c.product_ids END AS product_ids,
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.user_id ELSE c.user_id END AS user_id,
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.lat ELSE c.lat END AS lat,
+  CASE WHEN b.transaction_id IS NOT NULL THEN b.longitude ELSE c.longitude END AS longitude,
+  c.channel, c.device_type, c.ingested_at, b.transaction_id IS NOT NULL AS from_batch
+FROM c FULL OUTER JOIN b ON b.transaction_id = c.id"""
