@@ -294,12 +294,12 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, roo
     table over ``path``); the database lives under ``root``. An existing entry
     is pointed at the new location, so reruns never touch earlier data."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
-    table, qualified = name, f"{database}.{name}"
+    qualified = f"{database}.{name}"
     if spark.catalog.tableExists(qualified):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(table, database)):
+    if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return qualified
 
