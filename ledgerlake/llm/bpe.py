@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .words import pieces
 
 #: Words that an encoder remembers at least, and twice that at most.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 #: Longer words are encoded anew each time.
 LONGEST_REMEMBERED = 64
 #: Characters that Python's own rules for splitting and case may treat otherwise than the tokenizer's.
@@ -141,6 +142,8 @@ class Encoder:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
+CODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
 _encoders: dict[int, Encoder] = {}
 
 
@@ -169,10 +172,12 @@ def encode_and_decode(text: Column, spark: SparkSession, tokenizer_json: str) ->
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
-        ids = [encoder.encode(x or "") for x in texts.to_pylist()]
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())], ["ids", "decoded"])
+        encoder, done = _encoder(shared.value), []
+        for _, run in pieces(texts.to_pylist()):
+            ids = [encoder.encode(x.decode("utf-8")) for x in run]
+            done.append(pa.StructArray.from_arrays(
+                [pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())], ["ids", "decoded"]))
+        return pa.concat_arrays(done or [pa.array([], CODED)])
 
     return encoded(F.coalesce(text, F.lit("")))
 

@@ -13,7 +13,7 @@ import numpy as np
 
 SPACE = 32
 #: Bytes of text that are handled at once; a single longer text is its own piece.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def byte_table(separators: Iterable[int]) -> bytes:
