@@ -11,10 +11,12 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..tables import read_table
 from .words import pieces
@@ -142,8 +144,6 @@ class Encoder:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
-CODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-
 _encoders: dict[int, Encoder] = {}
 
 
@@ -162,33 +162,28 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_and_decode(text: Column, spark: SparkSession, tokenizer_json: str) -> Column:
-    """A struct for each text: ``ids``, its token ids, and ``decoded``, the text that they decode to.
+def tokenize_documents(docs: DataFrame, tokenizer_json: str | None = None) -> DataFrame:
+    """``docs`` with the columns ``token_ids``, ``n_tokens`` and ``decoded_text``; columns of these names are replaced.
 
-    A null text counts as empty; an empty text has no ids and decodes to an
-    empty text. The strings of special tokens in a text become those tokens.
+    ``decoded_text`` is what the ids decode to. A null text counts as empty; an
+    empty text has no ids and decodes to an empty text. The strings of special
+    tokens in a text become those tokens.
     """
-    shared = spark.sparkContext.broadcast(tokenizer_json)
-
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        encoder, done = _encoder(shared.value), []
-        for _, run in pieces(texts.to_pylist()):
-            ids = [encoder.encode(x.decode("utf-8")) for x in run]
-            done.append(pa.StructArray.from_arrays(
-                [pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())], ["ids", "decoded"]))
-        return pa.concat_arrays(done or [pa.array([], CODED)])
-
-    return encoded(F.coalesce(text, F.lit("")))
-
-
-def tokenize_documents(docs: DataFrame, tokenizer_json: str | None = None) -> DataFrame:
-    """``docs`` with the columns ``token_ids``, ``n_tokens`` and ``decoded_text``; columns of these names are replaced."""
-    new = ("token_ids", "n_tokens", "decoded_text")
-    coded = encode_and_decode(F.col("text"), docs.sparkSession, tokenizer_json or read_tokenizer())
-    return docs.drop(*new).withColumn("_coded", coded).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in new], F.col("_coded.ids").alias("token_ids"),
-        F.size("_coded.ids").cast("long").alias("n_tokens"), F.col("_coded.decoded").alias("decoded_text"))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json or read_tokenizer())
+    docs = docs.drop("token_ids", "n_tokens", "decoded_text")
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        for batch in batches:
+            for first, run in pieces(batch["text"].to_pylist()):
+                ids = [encoder.encode(text.decode("utf-8")) for text in run]
+                rows = batch.slice(first, len(run))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()), pa.array(map(encoder.decode, ids), pa.string())],
+                    [*rows.schema.names, "token_ids", "n_tokens", "decoded_text"])
+
+    schema = StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType())), StructField("n_tokens", LongType()), StructField("decoded_text", StringType())])
+    return docs.mapInArrow(tokenize, schema)
 
 
 def token_digests(spark: SparkSession, source: str) -> DataFrame:
