@@ -12,6 +12,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..tables import read_table
-from .words import pieces
+from .words import limit_batches, pieces
 
 #: Words that an encoder remembers at least, and twice that at most.
 REMEMBERED = 100_000
@@ -44,7 +45,6 @@ class Encoder:
     """Encodes and decodes texts with a tokenizer file's vocabulary and merge ranks."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
         import regex
 
         spec = json.loads(tokenizer_json)
@@ -57,11 +57,17 @@ class Encoder:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else lambda text: [text]
         split = next(x for x in spec["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
         self.find_words = regex.compile(split["pattern"]["Regex"]).findall
-        self.library = Tokenizer.from_str(tokenizer_json)
+        self.source = tokenizer_json
         self.characters = byte_characters()
         self.young: dict[str, tuple[int, ...]] = {}
         self.old: dict[str, tuple[int, ...]] = {}
 
+    @cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.source)
+
     def merge(self, word: str) -> tuple[int, ...]:
         """The ids of one word.
 
@@ -169,13 +175,14 @@ def tokenize_documents(docs: DataFrame, tokenizer_json: str | None = None) -> Da
     empty text has no ids and decodes to an empty text. The strings of special
     tokens in a text become those tokens.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json or read_tokenizer())
     docs = docs.drop("token_ids", "n_tokens", "decoded_text")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for first, run in pieces(batch["text"].to_pylist()):
+            for first, run in pieces(batch["text"]):
                 ids = [encoder.encode(text.decode("utf-8")) for text in run]
                 rows = batch.slice(first, len(run))
                 yield pa.RecordBatch.from_arrays(

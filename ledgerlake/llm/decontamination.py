@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..tables import read_table
-from .words import ALPHANUMERIC, powers
+from .words import ALPHANUMERIC, limit_batches, powers
 
 #: Consecutive words that a document must share with an item; a shorter item counts as a whole.
 WINDOW = 13
@@ -111,6 +111,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, column: str = "be
     an item_id count once; an item without an id is called ``null``.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     items = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .samples import fold, sample
-from .words import ALPHABETIC, Words, pieces
+from .words import ALPHABETIC, Words, limit_batches, pieces
 
 #: Labelled documents of each language to learn from, at most about, and the characters taken from each.
 SAMPLE, PASSAGE_CHARS = 600, 600
@@ -174,14 +174,17 @@ def identify_language(text: Column, spark: SparkSession, model: LanguageModel) -
 
     A text without a letter, null included, is ``und`` with score 0.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     kind = "struct<lang: string, score: double, shares: map<string, double>>"
 
     @F.arrow_udf(kind)
     def identify(texts: pa.Array) -> pa.Array:
-        model, texts, rows = shared.value, texts.to_pylist(), []
-        for first, encoded in pieces([x.lower() for x in texts]):
-            for text, share in zip(texts[first:], model.shares(encoded).tolist() if model.languages else [[]] * len(encoded)):
+        model, rows = shared.value, []
+        for _, encoded in pieces(texts):
+            lowered = [x.decode("utf-8").lower() for x in encoded]
+            shares = model.shares([x.encode("utf-8") for x in lowered]).tolist() if model.languages else [[]] * len(lowered)
+            for text, share in zip(lowered, shares):
                 if not share or sum(share) < 0.5 or not LETTER.search(text):
                     rows.append({"lang": UNDETERMINED, "score": 0.0, "shares": []})
                 else:

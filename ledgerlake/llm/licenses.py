@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .words import ALPHANUMERIC, Words, pieces, run_hashes
+from .words import ALPHANUMERIC, Words, limit_batches, pieces, run_hashes
 
 #: Words in a fingerprint, and fingerprints of which the smallest is kept: any run of RUN + WINDOW - 1 shared words is found.
 RUN, WINDOW = 3, 2
@@ -126,11 +126,12 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
     A notice counts from LEAST_COVERAGE on. Repeats are all listed. Null and
     empty texts have none.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(NOTICES if notices is None else notices))
 
     @F.arrow_udf("array<struct<license: string, coverage: double, words: int, first_byte: int, end_byte: int>>")
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([x for _, encoded in pieces(texts.to_pylist()) for x in shared.value.search(encoded)], MATCHES)
+        return pa.array([x for _, encoded in pieces(texts) for x in shared.value.search(encoded)], MATCHES)
 
     return docs.withColumn("licenses", search(F.coalesce("text", F.lit(""))))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 from ..tables import read_table
 from .components import connected_components
-from .words import SPACED, Words, pieces, powers, run_hashes
+from .words import SPACED, Words, limit_batches, pieces, powers, run_hashes
 
 #: Consecutive words in a shingle.
 SHINGLE = 5
@@ -62,7 +62,7 @@ def sign(texts: pa.Array) -> pa.Array:
 
     place = np.arange(COORDINATES, dtype=np.int64) << 32
     counts, digests, postings = [], [], []
-    for _, encoded in pieces(texts.to_pylist()):
+    for _, encoded in pieces(texts):
         words = Words(encoded, SPACED)
         for a, b in zip(words.bounds, words.bounds[1:]):
             shingles = shingle_set(words.hashes[a:b])
@@ -94,7 +94,7 @@ def _confirmed(group: pa.Table) -> pa.Table:
     group = group.sort_by("doc_id")
     ids, blocks = group["doc_id"].to_numpy(), group["block"].to_numpy()
     sets = []
-    for _, encoded in pieces(group["text"].to_pylist()):
+    for _, encoded in pieces(group["text"].combine_chunks()):
         words = Words(encoded, SPACED)
         sets += [shingle_set(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
     sizes = np.array([len(s) for s in sets])
@@ -143,6 +143,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     repeat a doc_id are one document, with the text of any of them.
     """
     shared_dir(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     signed = docs.select("doc_id", F.arrow_udf(sign, SIGNED)("text").alias("s")).select("doc_id", "s.*").checkpoint()
     worded = signed.where("n > 0 and doc_id is not null")

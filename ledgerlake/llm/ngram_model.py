@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 from ..tables import read_table
 from .samples import fold
-from .words import SPACED, Words, _mixed, hash_word, pieces
+from .words import SPACED, Words, hash_word, limit_batches, mixed, pieces
 
 #: Bits that must be set for each level; an absent n-gram passes for a seen one once in 2 ** PROBES.
 PROBES = 8
@@ -46,7 +46,7 @@ def tokens(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def pairs(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A key for each token with the one before it. A text's first token follows an END."""
     before = np.concatenate([[END], hashes[:-1]]) if len(hashes) else hashes
-    return _mixed(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
 
 
 def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +59,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     give = lambda held: pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in held[0]], ["word", "count"])
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        for _, encoded in pieces(batch[0].to_pylist()):
+        for _, encoded in pieces(batch[0]):
             held = [_merged([*held, np.unique(tokens(encoded)[0], return_counts=True)])]
             if len(held[0][0]) > 1_000_000:
                 yield give(held)
@@ -79,7 +79,7 @@ def _dealt(keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatc
 
 
 def _positions(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-    return _mixed(keys + np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
+    return mixed(keys + np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
 
 
 def _segment(group: pa.Table) -> pa.Table:
@@ -156,7 +156,7 @@ def build_filter(docs: DataFrame, words: DataFrame, total: int) -> tuple[int, Da
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, encoded in pieces(batch[0].to_pylist()):
+            for _, encoded in pieces(batch[0]):
                 yield _dealt(*np.unique(pairs(*tokens(encoded)), return_counts=True), segments)
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +194,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     end. Without training texts every token is unseen.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     words, counts = count_words(training)
     segments, bits = build_filter(training, words, counts.total)
     exact = spark.sparkContext.broadcast(counts)
@@ -225,7 +226,7 @@ def _ask(part):
     @F.arrow_udf("binary")
     def ask(texts: pa.Array, levels: pa.Array) -> pa.Array:
         out, before = [], levels.to_pylist()
-        for first, encoded in pieces(texts.to_pylist()):
+        for first, encoded in pieces(texts):
             hashes, sizes = tokens(encoded)
             found = np.stack([part.value.levels(hashes), part.value.levels(pairs(hashes, sizes))], axis=1)
             for k, x in enumerate(np.split(found, np.cumsum(sizes)[:-1])):
@@ -246,7 +247,7 @@ def _sums(exact):
         columns: list[list] = [[], [], [], []]
         words, times, cuts = [], [], [0]
         end_level = None
-        for first, encoded in pieces(texts.to_pylist()):
+        for first, encoded in pieces(texts):
             hashes, sizes = tokens(encoded)
             place = np.minimum(np.searchsorted(counts.words, hashes), len(counts.words) - 1) if len(counts.words) else np.zeros(len(hashes), int)
             known = counts.words[place] == hashes if len(counts.words) else np.zeros(len(hashes), bool)
@@ -260,8 +261,8 @@ def _sums(exact):
             end_level = seen[starts + sizes - 1].max()
             before = np.concatenate([[end_level], seen[:-1]])
             together = np.minimum(_typical(double), np.minimum(before, seen))
-            mixed = np.log10((1 - BIGRAM_SHARE) * alone + BIGRAM_SHARE * np.where(before > 0, together / np.maximum(before, 1), alone))
-            for column, x in zip(columns, (sizes, np.bincount(of, known, len(encoded)).astype(np.int64), np.bincount(of, base, len(encoded)), np.bincount(of, mixed, len(encoded)))):
+            score = np.log10((1 - BIGRAM_SHARE) * alone + BIGRAM_SHARE * np.where(before > 0, together / np.maximum(before, 1), alone))
+            for column, x in zip(columns, (sizes, np.bincount(of, known, len(encoded)), np.bincount(of, base, len(encoded)), np.bincount(of, score, len(encoded)))):
                 column.append(x)
             rare = np.flatnonzero(~known)
             order = rare[np.lexsort((hashes[rare], of[rare]))]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .samples import fold, sample
-from .words import ALPHABETIC, Words, pieces
+from .words import ALPHABETIC, Words, limit_batches, pieces
 
 #: Documents that the classifier is fitted on, at most about: confirmed toxic ones, and unlabelled ones.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4_000, 8_000
@@ -101,7 +101,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
     out = []
-    for _, encoded in pieces(texts.to_pylist()):
+    for _, encoded in pieces(texts):
         words = Words(encoded, ALPHABETIC)
         out += [np.unique(words.hashes[a:b]).view(np.int64) for a, b in zip(words.bounds, words.bounds[1:])]
     return pa.array(out, pa.list_(pa.int64()))
@@ -113,6 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
     ``prior``: the share of toxic documents; by default that among the labels.
     Without toxic labels, every document gets the same low score.
     """
+    limit_batches(docs.sparkSession)
     marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n, toxic = marks.agg(F.count("*"), F.sum("toxic")).first()
     texts = docs.where(F.length("text") <= LONGEST_SAMPLED)
@@ -125,11 +126,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
 
 def toxicity_score(text: Column, spark: SparkSession, model: ToxicWords) -> Column:
     """A score from 0 to 1 for each text; null and empty texts get that of a text without known words."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(encoded) for _, encoded in pieces(texts.to_pylist()))]))
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(encoded) for _, encoded in pieces(texts))]))
 
     return score(F.coalesce(text, F.lit("")))
 

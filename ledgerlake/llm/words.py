@@ -10,11 +10,21 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SPACE = 32
 #: Bytes of text that are handled at once; a single longer text is its own piece.
 PIECE_BYTES = 1 << 20
 
+#: Rows that a Python worker gets at once; documents are long, and Spark's own limit of 10,000 is meant for short rows.
+BATCH_ROWS = 1_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python workers in batches of BATCH_ROWS."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def byte_table(separators: Iterable[int]) -> bytes:
     """A translation table: A-Z to lower case, every separator to a space."""
@@ -34,11 +44,11 @@ ALPHANUMERIC = byte_table(b for b in range(0x80) if not chr(b).isalnum())
 ALPHABETIC = byte_table(b for b in range(0x80) if not chr(b).isalpha())
 
 
-def pieces(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+def pieces(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """(index of the first text, encoded texts) in runs of about PIECE_BYTES."""
     first, size, run = 0, 0, []
     for i, text in enumerate(texts):
-        encoded = (text or "").encode("utf-8", "surrogatepass")
+        encoded = (text.as_py() or "").encode("utf-8", "surrogatepass")
         if run and size + len(encoded) > PIECE_BYTES:
             yield first, run
             first, size, run = i, 0, []
@@ -48,13 +58,13 @@ def pieces(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, run
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _STEP = 0x5851F42D4C957F2D
 
 
@@ -85,7 +95,7 @@ class Words:
         if len(lengths):
             place = np.arange(lengths.sum()) - np.repeat(first, lengths)
             values = _BYTE_VALUES[self.data[inside]] * powers(_STEP, int(lengths.max()))[place]
-            self.hashes = _mixed(np.add.reduceat(values, first))
+            self.hashes = mixed(np.add.reduceat(values, first))
         else:
             self.hashes = np.zeros(0, dtype=np.uint64)
 
@@ -102,7 +112,7 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     total = np.zeros(n, dtype=np.uint64)
     for k, factor in enumerate(powers(_STEP, length)):
         total += hashes[k : k + n] * factor
-    return _mixed(total)
+    return mixed(total)
 
 
 def hash_word(word: str) -> int:
