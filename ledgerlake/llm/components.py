@@ -68,5 +68,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while rounds:
         later = found.select(F.col("node").alias("component"), F.col("component").alias("further"))
         earlier = rounds.pop().join(later, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
-        found = earlier.unionByName(found.join(earlier.select("node"), "node", "left_anti"))
+        found = earlier.unionByName(found).distinct().checkpoint()
     return found
