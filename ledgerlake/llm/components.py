@@ -51,8 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     missing in the result are their own component. Each round first shrinks
     the edges of every partition to stars. A node then has one edge for each
     partition that it occurs in, at most; it keeps the smallest, and the other
-    ends are linked in its stead in the next round. A popular node never
-    gathers its neighbours: they gather their few centres.
+    ends are linked in its stead in the next round. Only the centres of stars
+    go on to that round, in fewer partitions. A popular node never gathers its
+    neighbours: they gather their few centres.
     """
     shared_dir(edges.sparkSession)
     rounds = []
@@ -61,7 +62,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = edges.mapInArrow(_local_stars, "a bigint, b bigint").groupBy("a").agg(F.collect_set("b").alias("centres"))
         kept = stars.select("a", F.array_min("centres").alias("b"), "centres").checkpoint()
         rounds.append(kept.select(F.col("a").alias("node"), F.col("b").alias("component")))
-        edges = kept.where(F.size("centres") > 1).select(F.explode("centres").alias("a"), "b").where("a <> b")
+        centres = kept.select(F.explode("centres").alias("a"), "b")
+        moved = kept.select("a", "b").join(centres.select("a").distinct(), "a", "left_semi")
+        partitions = max(1, kept.rdd.getNumPartitions() // 4 ** len(rounds))
+        edges = centres.where("a <> b").unionByName(moved).distinct().repartition(partitions).checkpoint()
         if edges.isEmpty():
             break
     found = rounds.pop()

@@ -28,7 +28,7 @@ LEAST_COVERAGE = 0.7
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "GPL-3.0": "licensed under the GNU General Public License, version 3",
     "GPL-2.0": "licensed under the GNU General Public License, version 2",
     "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
     "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
