@@ -44,7 +44,7 @@ def parse_price(text: Column) -> Column:
 
 def price_with_tax(price: Column, rate: float | int = 21) -> Column:
     """``round(price * (1 + rate / 100), 2)`` half up; the library's SQL function."""
-    factor = F.lit(1 + rate / 100).cast("decimal(10,4)")
+    factor = F.lit(1 + rate / 100).cast("decimal(12,8)")
     return round_half_up(price.cast("decimal(18,2)") * factor, 2, 18)
 
 

@@ -53,9 +53,9 @@ def parse_id_list(text: Column) -> Column:
 
 
 def normalize_tokens(text: Column) -> Column:
-    """Comma list as lower-case tokens, stripped, inner spaces turned into ``_``."""
+    """Comma list as lower-case tokens, stripped, each inner space turned into ``_``."""
     return F.transform(F.split(text, ",", -1),
-                       lambda t: F.regexp_replace(F.lower(strip(t)), r"\s+", "_"))
+                       lambda t: F.regexp_replace(F.lower(strip(t)), r"\s", "_"))
 
 
 def url_path(url: Column) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import repair_mojibake
-from .joins import maybe_broadcast
 from .stats import exact_median
 
 
@@ -56,7 +55,7 @@ def impute_group_median(df: DataFrame, col: str, keys: Sequence[str]) -> DataFra
     Rows whose group key is NULL keep their value (a NULL key matches no group).
     """
     med = exact_median(df.select(*keys, col), keys, col, "_median")
-    filled = df.join(maybe_broadcast(med), list(keys), "left")
+    filled = df.join(med, list(keys), "left")
     return filled.withColumn(col, F.coalesce(F.col(col), F.col("_median"))).drop("_median").select(*df.columns)
 
 
@@ -67,7 +66,7 @@ def impute_with_fallback(df: DataFrame, col: str, keys: Sequence[str], mask: Col
     taken before any fill. Other rows are unchanged."""
     med = exact_median(df.select(*keys, col), keys, col, "_group")
     overall = df.where(population).agg(F.median(col)).scalar()
-    joined = df.join(maybe_broadcast(med), list(keys), "left")
+    joined = df.join(med, list(keys), "left")
     value = F.when(mask & F.col(col).isNull(), F.coalesce(F.col("_group"), overall)).otherwise(F.col(col))
     return joined.withColumn(col, value).drop("_group").select(*df.columns)
 

@@ -4,11 +4,11 @@ Payments arrive more than once: exact copies are re-delivered, and a later
 record may correct an earlier one. The *current* row of an id is the one with
 the latest ``ingested_at``; rows equal in id and ingested_at are identical.
 
-The latest row per key is taken with one aggregate, ``max(struct(order, ...))``
-grouped by the key. Unlike a window, the aggregate runs a partial (map-side)
+The latest row per key is taken with one aggregate, ``max_by(column, order)``
+for each column, grouped by the key; for numbers, decimals and timestamps it needs no sort. Unlike a window, the aggregate runs a partial (map-side)
 step before the shuffle, so a key repeated many times -- even a group of
 copies holding a large share of the table -- collapses to one row per map task
-before it crosses the network. Only the requested columns enter the struct,
+before it crosses the network. Only the requested columns are aggregated,
 so the Parquet scan reads just those.
 """
 
@@ -31,9 +31,7 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: str,
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns if columns is not None else df.columns)
             if c not in keys and c != order]
-    packed = F.max(F.struct(F.col(order), *[F.col(c) for c in cols])).alias("_latest")
-    return (df.groupBy(*keys).agg(packed)
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order, *cols]]))
+    return df.groupBy(*keys).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in cols])
 
 
 def current_payments(spark: SparkSession, source: str,

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .current import latest_per_key
-from .joins import maybe_broadcast
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -67,17 +66,10 @@ def filter_pattern(df: DataFrame, col: str, pattern: str, like: bool = False, ne
 
 def validate_records(df: DataFrame, casts: Mapping[str, str], ranges: Mapping[str, tuple]) -> DataFrame:
     """Cast fields leniently and check ranges; adds ``reason`` (NULL when valid)."""
-    typed = df.withColumns({c: F.col(c).try_cast(t) for c, t in casts.items()})
-    reason = None
-    for c in casts:
-        test = F.col(c).isNull() & df[c].isNotNull() if c in df.columns else F.col(c).isNull()
-        reason = F.when(test, F.lit(f"{c} is not a {casts[c]}")) if reason is None else reason.when(
-            test, F.lit(f"{c} is not a {casts[c]}"))
-    for c, (lo, hi) in ranges.items():
-        test = ~F.col(c).between(lo, hi)
-        reason = F.when(test, F.lit(f"{c} out of range")) if reason is None else reason.when(
-            test, F.lit(f"{c} out of range"))
-    return typed.withColumn("reason", reason if reason is not None else F.lit(None).cast("string"))
+    failed = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(), f"{c} is not a {t}") for c, t in casts.items()]
+    failed += [F.when(~F.col(c).try_cast(casts.get(c, "double")).between(lo, hi), f"{c} out of range") for c, (lo, hi) in ranges.items()]
+    reason = F.coalesce(*failed, F.lit(None).cast("string"))
+    return df.withColumn("reason", reason).withColumns({c: F.col(c).try_cast(t) for c, t in casts.items()})
 
 
 # ---------------------------------------------------------------- joins
@@ -87,22 +79,22 @@ def enrich_left(df: DataFrame, dim: DataFrame, left_on: str | Sequence[str],
     """Many-to-one left join; unmatched rows get NULLs, NULL keys match nothing."""
     lk, rk = _cols(left_on), _cols(right_on or left_on)
     renamed = dim.withColumnsRenamed(dict(zip(rk, lk)))
-    return df.join(maybe_broadcast(renamed), lk, "left")
+    return df.join(renamed, lk, "left")
 
 
 def enrich_by_code(df: DataFrame, code: str, lookup: DataFrame, strict: bool = False) -> DataFrame:
     """Attach attributes from a code table; with ``strict`` an unknown code fails the job."""
-    joined = df.join(maybe_broadcast(lookup.withColumn("_known", F.lit(True))), code, "left")
+    joined = df.join(lookup.withColumn("_known", F.lit(True)), code, "left")
     if strict:
-        joined = joined.withColumn("_known", F.when(
-            F.col(code).isNotNull() & F.col("_known").isNull(),
-            F.raise_error(F.concat(F.lit("unknown code: "), F.col(code).cast("string")))).otherwise(F.col("_known")))
+        unknown = F.col(code).isNotNull() & F.col("_known").isNull()
+        failure = F.raise_error(F.concat(F.lit("unknown code: "), F.col(code).cast("string")))
+        joined = joined.withColumn(code, F.when(unknown, failure.cast(df.schema[code].dataType)).otherwise(F.col(code)))
     return joined.drop("_known")
 
 
 def exclude_keys(df: DataFrame, key: str, blocklist: DataFrame) -> DataFrame:
     """Drop every row whose ``key`` is listed."""
-    return df.join(maybe_broadcast(blocklist.select(key).distinct()), key, "left_anti")
+    return df.join(blocklist.select(key).distinct(), key, "left_anti")
 
 
 # ---------------------------------------------------------------- sets and deduplication

@@ -16,19 +16,18 @@ from pyspark.sql.window import Window
 
 from ..functions.money import percent
 from ..operators.current import current_sales
-from ..operators.joins import maybe_broadcast
 from ..tables import read_table
 from . import sql
 
 
 def seller_countries(spark: SparkSession, source: str) -> DataFrame:
-    return maybe_broadcast(read_table(spark, source, "merchants", ["company_id", "country"])
+    return (read_table(spark, source, "merchants", ["company_id", "country"])
                            .select(F.col("company_id").alias("business_id"),
                                    F.col("country").alias("seller_country")))
 
 
 def _buyer_countries(spark: SparkSession, source: str) -> DataFrame:
-    return maybe_broadcast(read_table(spark, source, "cardholders", ["id", "country"])
+    return (read_table(spark, source, "cardholders", ["id", "country"])
                            .select(F.col("id").alias("user_id"),
                                    F.col("country").alias("buyer_country")))
 

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_day, parse_month_name_date, parse_short_us_date
 from ..functions.money import parse_price
 from ..functions.text import first_integer, unquote
-from ..operators.current import current_payments
-from ..operators.joins import maybe_broadcast
+from ..operators.current import current_payments, is_sale
 from ..session import new_output_dir
 from ..sources.feeds import as_long, feed_lines
 from ..tables import read_table, table_path
@@ -139,10 +138,15 @@ def merge_batch(payments: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_transaction_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Upsert the landed CSV batch into the fact and write the merged fact anew."""
+    """Upsert the landed CSV batch into the fact and write the merged fact anew.
+
+    Lines that fail the strict casts are written beside it, to a folder of the
+    same name with ``_quarantine`` added.
+    """
     payments = read_table(spark, source, "payments")
     merged = merge_batch(payments, transaction_batch(spark, source))
     target = output or new_output_dir(spark, "merged_payments")
+    _write(transaction_quarantine(spark, source), f"{target}_quarantine")
     return spark.read.parquet(_write(merged.select(*MERGED_COLUMNS), target))
 
 
@@ -226,7 +230,7 @@ def write_by_day(df: DataFrame, target: str, cluster: str = "business_id", parti
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, "day", cluster).sortWithinPartitions("day", cluster)
-     .write.mode("overwrite").partitionBy("day").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(target))
     return target
 
 
@@ -264,7 +268,7 @@ DEFAULT_IBAN_CHANGES = (("CcU-0000000000", "XK0000000000000001"),)
 def update_from(df: DataFrame, changes: DataFrame, key: str, column: str) -> DataFrame:
     """Set ``column`` from ``changes`` (key, new value) where the key matches."""
     new = changes.select(F.col(key), F.col(column).alias("_new"), F.lit(True).alias("_hit"))
-    joined = df.join(maybe_broadcast(new), key, "left")
+    joined = df.join(new, key, "left")
     return joined.withColumn(column, F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(column))).drop(
         "_new", "_hit")
 
@@ -323,7 +327,7 @@ def layered_load(spark: SparkSession, source: str, output: str | None = None) ->
     gold_fact = merged.withColumn("day", calendar_day("timestamp")).select(
         *[c for c in PARTITIONED_COLUMNS], "day")
     written["gold/payments_by_day"] = spark.read.parquet(write_by_day(gold_fact, f"{root}/gold/payments_by_day"))
-    gold_view = marketing_kpis(spark, source)
+    gold_view = marketing_kpis(spark, source, sales=merged.where(is_sale()))
     written["gold/marketing_kpis"] = spark.read.parquet(_write(gold_view, f"{root}/gold/marketing_kpis"))
     parquet_tables = {"silver/transactions": f"{root}/silver/transactions/transactions",
                       "silver/products": f"{root}/silver/products/products"}

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_day
 from ..functions.money import exact_mean, round_half_up
 from ..operators.current import current_sales
-from ..operators.joins import join_dimension, maybe_broadcast
 from ..session import new_output_dir
 from ..tables import read_table
 from . import sql
 
 
-def sales_per_merchant(spark: SparkSession, source: str) -> DataFrame:
+def sales_per_merchant(spark: SparkSession, source: str, sales: DataFrame | None = None) -> DataFrame:
     """Per business_id with sales: count, amount sum and non-NULL amount count."""
-    sales = current_sales(spark, source, ["business_id", "amount"])
+    if sales is None:
+        sales = current_sales(spark, source, ["business_id", "amount"])
     return (sales.groupBy("business_id")
             .agg(F.count(F.lit(1)).alias("sales"),
                  F.sum("amount").cast("decimal(20,2)").alias("amount_sum"),
@@ -60,7 +60,7 @@ SELECT count(DISTINCT m.country) AS countries FROM sales s JOIN merchants m ON s
 def sales_of_country(spark: SparkSession, source: str, country: str = "Arvenia") -> DataFrame:
     """Accepted sales whose merchant is in ``country`` (exact, case-sensitive)."""
     ids = _merchants(spark, source, "country").where(F.col("country") == country)
-    ids = maybe_broadcast(ids.select(F.col("company_id").alias("business_id")))
+    ids = ids.select(F.col("company_id").alias("business_id"))
     sales = current_sales(spark, source, ["business_id", "user_id", "timestamp", "amount"])
     return sales.join(ids, "business_id", "left_semi").select(
         "id", "business_id", "user_id", "timestamp", "amount")
@@ -95,7 +95,7 @@ def companies_above_average(spark: SparkSession, source: str) -> DataFrame:
     above = (per.select("business_id", avg_sale.alias("avg_sale"))
              .where(F.col("avg_sale") > overall))
     names = _merchants(spark, source, "company_name").withColumnRenamed("company_id", "business_id")
-    return join_dimension(above, names, "business_id", "left").select(
+    return above.join(names, "business_id", "left").select(
         "business_id", "company_name", "avg_sale")
 
 
@@ -150,7 +150,7 @@ def sales_with_company(spark: SparkSession, source: str, country: str | None = N
     companies = _merchants(spark, source, "company_name", "country")
     if country is not None:
         companies = companies.where(F.col("country") == country)
-    return join_dimension(sales, companies.withColumnRenamed("company_id", "business_id"), "business_id", "inner")
+    return sales.join(companies.withColumnRenamed("company_id", "business_id"), "business_id", "inner")
 
 
 DEFAULT_SALE_DATES = ("2015-04-29", "2018-07-20", "2024-03-13")
@@ -166,7 +166,7 @@ def sales_on_dates(spark: SparkSession, source: str,
                      & F.col("amount").between(lo, hi)))
     contacts = _merchants(spark, source, "company_name", "phone", "country").withColumnRenamed(
         "company_id", "business_id")
-    return join_dimension(picked, contacts, "business_id", "inner").select(
+    return picked.join(contacts, "business_id", "inner").select(
         "id", "company_name", "phone", "country", "day", "amount")
 
 
@@ -185,7 +185,7 @@ def avg_spend_by_iban(spark: SparkSession, source: str, company_name: str = "Nel
              .where(F.col("card_type") == card_type)
              .select(F.col("id").alias("card_id"), "iban"))
     sales = current_sales(spark, source, ["business_id", "card_id", "amount"])
-    picked = sales.join(maybe_broadcast(ids), "business_id", "left_semi").join(cards, "card_id")
+    picked = sales.join(ids, "business_id", "left_semi").join(cards, "card_id")
     return (picked.groupBy("iban")
             .agg(round_half_up(exact_mean(F.sum("amount"), F.count("amount"))).alias("avg_spend"),
                  F.count(F.lit(1)).alias("n")))
@@ -199,9 +199,13 @@ WHERE c.card_type = 'credit'
 GROUP BY c.iban"""
 
 
-def marketing_kpis(spark: SparkSession, source: str, premium_above: float = 260) -> DataFrame:
-    """Per selling merchant: contact data, mean sale and Premium/Standard segment."""
-    per = sales_per_merchant(spark, source).withColumnRenamed("business_id", "company_id")
+def marketing_kpis(spark: SparkSession, source: str, premium_above: float = 260,
+                   sales: DataFrame | None = None) -> DataFrame:
+    """Per selling merchant: contact data, mean sale and Premium/Standard segment.
+
+    ``sales``: current sales to use in place of those in the raw payments.
+    """
+    per = sales_per_merchant(spark, source, sales).withColumnRenamed("business_id", "company_id")
     mean = exact_mean(F.col("amount_sum"), F.col("amount_n"))
     scored = per.select("company_id", round_half_up(mean).alias("avg_sale"),
                         F.when(mean > premium_above, "Premium").otherwise("Standard").alias("segment"))

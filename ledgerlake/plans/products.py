@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 
 from ..functions.money import exact_mean, parse_price, price_with_tax
 from ..operators.current import current_payments, current_sales
-from ..operators.joins import maybe_broadcast
 from ..session import new_output_dir
 from ..tables import read_table
 from . import sql
@@ -48,7 +47,7 @@ def basket_lines(spark: SparkSession, source: str, accepted_only: bool = True,
 def catalogue(spark: SparkSession, source: str, *cols: str) -> DataFrame:
     """Products projected to ``cols`` and keyed by ``product_id``, broadcast when small."""
     products = read_table(spark, source, "products", ["id", *cols]).withColumnRenamed("id", "product_id")
-    return maybe_broadcast(products)
+    return products
 
 
 def basket_bridge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import maybe_broadcast
 from ..session import shared_dir
 
 # Endpoint pairs kept per partition of the routing state.
@@ -65,7 +64,7 @@ def route_pairs(pairs: DataFrame, edges: DataFrame, max_rounds: int | None = Non
         "origin", "destination", F.array("origin").alias("path"), F.lit(0.0).alias("km"),
         F.col("origin").alias("current"),
         F.when(F.col("origin") == F.col("destination"), F.lit("ok")).alias("status")).checkpoint()
-    neighbours = maybe_broadcast(
+    neighbours = (
         edges.where(F.col("km").isNotNull())
         .groupBy(F.col("src").alias("current"))
         .agg(F.array_sort(F.collect_list(F.struct(F.col("km"), F.col("dst")))).alias("_nbrs")))
@@ -104,12 +103,12 @@ def route_trips(trips: DataFrame, edges: DataFrame, max_rounds: int | None = Non
     """
     cities = (edges.select(F.col("src").alias("city")).union(edges.select(F.col("dst").alias("city")))
               .distinct().withColumn("_k", F.lit(True)))
-    cities = maybe_broadcast(cities)
+    cities = cities
     tagged = (trips.join(cities.withColumnsRenamed({"city": "origin", "_k": "_ko"}), "origin", "left")
               .join(cities.withColumnsRenamed({"city": "destination", "_k": "_kd"}), "destination", "left"))
     known = F.col("_ko").isNotNull() & F.col("_kd").isNotNull()
     pairs = tagged.where(known).select("origin", "destination").distinct()
-    routed = maybe_broadcast(route_pairs(pairs, edges, max_rounds))
+    routed = route_pairs(pairs, edges, max_rounds)
     return (tagged.join(routed, ["origin", "destination"], "left")
             .select("line_id", "origin", "destination", "path", "km",
                     F.when(known, F.col("status")).otherwise(F.lit("unknown_city")).alias("status")))

@@ -610,7 +610,7 @@ def survey_export_by_grade(spark: SparkSession, source: str, output: str | None
     rows = df.select("row_no", "grade", "salary", "new_salary",
                      F.when(F.coalesce(folder, F.lit("")) == "", F.lit("unknown")).otherwise(folder).alias("folder"))
     target = output or new_output_dir(spark, "survey_export_by_grade")
-    rows.write.mode("overwrite").partitionBy("folder").option("header", True).csv(target)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("folder").option("header", True).csv(target)
     back = (spark.read.option("header", True)
             .schema("row_no bigint, grade string, salary bigint, new_salary double, folder string").csv(target))
     return back.select("row_no", "grade", "folder", "salary", "new_salary")

@@ -71,6 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if folder is None:
+        if not sc.master.startswith("local["):
+            raise ValueError(f"name a folder that all machines share in {CHECKPOINT_CONF}")
         folder = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)

@@ -24,7 +24,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import maybe_broadcast
 
 SHEET = "xl/worksheets/sheet1.xml"
 STRINGS = "xl/sharedStrings.xml"
@@ -97,7 +96,7 @@ def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 3) -> DataFr
     names = [r["name"] for r in header.select("name", "col").groupBy("name").agg(F.min("col").alias("col"))
              .orderBy("col").collect()]
     data = (cells.where(F.col("sheet_row") > header_row)
-            .join(maybe_broadcast(header), ["file", "col"])
+            .join(header, ["file", "col"])
             .groupBy(F.col("file").alias("source_path"), (F.col("sheet_row") - header_row).alias("row_no"))
             .pivot("name", names).agg(F.first("text")))
     return data.select("source_path", "row_no", *names)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_day
 from ..operators.current import is_sale, latest_per_key
-from ..operators.joins import maybe_broadcast
 from . import store
 
 LOG = "log"
@@ -41,12 +40,12 @@ def apply_load(spark: SparkSession, root: str, load: int, rows: DataFrame, loade
     history = new if log is None else log.select(*LOG_COLUMNS).unionByName(new)
     # The ids of one load are few next to the history: broadcast (after a size
     # check) they turn the history lookups into filtered scans, not shuffles.
-    ids = maybe_broadcast(new.select("id").distinct())
+    ids = new.select("id").distinct()
     touched_days = (history.join(ids, "id", "left_semi").select(calendar_day("timestamp").alias("day"))
                     .distinct())
-    touched_days = maybe_broadcast(touched_days)
+    touched_days = touched_days
     on_days = history.withColumn("day", calendar_day("timestamp")).join(touched_days, "day", "left_semi")
-    candidates = maybe_broadcast(on_days.select("id").distinct())
+    candidates = on_days.select("id").distinct()
     current = latest_per_key(history.join(candidates, "id", "left_semi"), "id", "ingested_at",
                              ["timestamp", "amount", "declined"])
     recomputed = _totals_of(current).join(touched_days, "day", "left_semi")

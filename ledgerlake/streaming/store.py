@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..operators.joins import maybe_broadcast
 
 COMMITS = "commits"
 
@@ -67,7 +66,7 @@ def committed(spark: SparkSession, root: str, table: str, upto: int | None = Non
         keys = keys.where(F.col("load") <= upto)
     # Several committed attempts of one load hold the same rows; keep one.
     keys = keys.groupBy("load").agg(F.min("attempt").alias("attempt"))
-    return data.join(maybe_broadcast(keys), ["load", "attempt"], "left_semi")
+    return data.join(keys, ["load", "attempt"], "left_semi")
 
 
 def new_attempt() -> str:

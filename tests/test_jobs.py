@@ -39,52 +39,43 @@ def feed(name, lines, file_name="f_00.txt", start=1):
 # ---------------------------------------------------------------- scoring golden cases
 
 def test_rank_applicants_quota_before_ranking(spark):
-    scores = [(6, 3, 3, 3), (3, 3, 3, 2), (3, 2, 2, 2), (5, 7, 3, 2), (2, 3, 2, 1), (6, 3, 3, 3),
-              (5, 3, 3, 2), (4, 3, 2, 2), (2, 1, 1, 1), (1, 2, 1, 0), (1, 2, 1, 0), (8, 2, 3, 3)]
-    lines = [f"Applicant{i + 1}|600000{i:03d}|{e}|{a}|{b}|{c}" for i, (e, a, b, c) in enumerate(scores)]
-    lines.append("Broken|600|x|1|1|1")  # not an integer
+    fields = ["1|0|0|1", "10|1|1|1", "4|2|2|2", "0|3|3|3", "2|4|0|0", "7|0|1|0", "5|1|0|0", "3|1|1|1", "6|3|2|1",
+              "2|0|0|3", "9|0|0|0", "8|2|1|0", "12|3|3|3", "many|1|1|1"]
+    lines = [f"Person {i}|555-{i:04d}|{x}" for i, x in enumerate(fields)]
     folder = write_tables(spark, {"text_feeds": (feed("applicants", lines), FEED_SCHEMA)})
     out = scoring.rank_applicants(spark, folder).orderBy("rank").collect()
-    assert [r.line_id for r in out] == [1, 6, 7, 8, 2, 3, 5, 9, 10, 11]
-    assert [r.tier for r in out][:5] == ["High"] * 5
-    assert out[0].score == 18.0 and out[4].score == 12.5
+    assert [r.line_id for r in out] == [2, 9, 11, 3, 6, 4, 7, 8, 10, 1]
+    assert [r.score for r in out] == [18.0, 15.0, 13.5, 12.0, 11.5, 9.0, 8.5, 7.5, 6.0, 2.5]
+    assert [r.tier for r in out] == ["High"] * 4 + ["Suitable"] * 3 + ["Low"] * 3
     rejected = {r.line_id: r.reason for r in scoring.applicant_rejections(spark, folder).collect()}
-    assert rejected[4] == "out of range" and rejected[13].startswith("not an integer")
+    assert rejected == {5: "out of range", 14: "not an integer: experience"}
 
 
 def test_cart_abandonment_risk(spark):
-    groups = ["18-25", "26-40", "26-40", "18-25", "41-60", "41-60", "60+", "26-40", "18-25", "26-40"]
-    codes = [4, 3, 2, 2, 4, 1, 3, 0, 1, 4]
-    lines = ["id,name,age,age_group,behaviour"] + [
-        f"{i + 1},Shopper{i + 1},30,{g},{c}" for i, (g, c) in enumerate(zip(groups, codes))]
-    lines.append("11,Odd,30,99+,1")  # unknown age group
+    lines = ["id,name,age,age_group,behaviour", "21,Una,66,60+,4", "22,Vik,47,41-60,3", "23,Wes,31,26-40,1",
+             "24,Xia,19,18-25,0", "25,Yan,30,30ish,1"]
     folder = write_tables(spark, {"text_feeds": (feed("shoppers", lines), FEED_SCHEMA)})
-    risk = {r.shopper_id: r.risk for r in scoring.cart_abandonment_risk(spark, folder).collect()}
-    expected = [1.08, 0.75, 0.5, 0.6, 0.765, 0.2125, 0.525, 0.1, 0.3, 0.9]
-    assert sorted(risk) == list(range(1, 11))
-    assert all(math.isclose(risk[i + 1], v) for i, v in enumerate(expected))
-    assert [r.line_no for r in scoring.shopper_rejections(spark, folder).collect()] == [12]
+    risk = {r.shopper_id: round(r.risk, 6) for r in scoring.cart_abandonment_risk(spark, folder).collect()}
+    assert risk == {21: 0.63, 22: 0.6375, 23: 0.25, 24: 0.12}
+    assert [r.line_no for r in scoring.shopper_rejections(spark, folder).collect()] == [6]
 
 
 def test_triage_patients_order_and_rejects(spark):
-    lines = ["Ana|40|Cough, HIGH fever ,  chest pain", "Bo|50|headache,fatigue",
-             "Cy|60|High Fever, Breathing   Difficulty, cough", "Di|20|Fatigue, Cough",
-             "Ed|30|high fever, headache", "Fo|33|cough, sneezing"]
+    lines = ["Ona|71|Chest Pain, fatigue", "Pim|35|HEADACHE", "Quy|8| high fever ,Breathing Difficulty",
+             "Rex|52|fatigue,chest pain", "Sol|19|high  fever", "Tao|44|hiccups"]
     folder = write_tables(spark, {"text_feeds": (feed("patients", lines), FEED_SCHEMA)})
     out = scoring.triage_patients(spark, folder).orderBy("rank").collect()
-    assert [r.line_id for r in out] == [3, 1, 5, 2, 4]
-    assert [r.risk for r in out] == [9, 8, 4, 2, 2]
-    assert out[1].symptoms == ["cough", "high_fever", "chest_pain"]
-    assert [r.line_id for r in scoring.patient_rejections(spark, folder).collect()] == [6]
+    assert [(r.line_id, r.risk) for r in out] == [(3, 8), (1, 5), (4, 5), (2, 1)]
+    assert out[0].symptoms == ["high_fever", "breathing_difficulty"]
+    rejected = {r.line_id: r.reason for r in scoring.patient_rejections(spark, folder).collect()}
+    assert rejected == {5: "unknown symptom: high__fever", 6: "unknown symptom: hiccups"}
 
 
 def test_price_policies(spark):
-    lines = ["id,name,age,code", "1,P1,42,0", "2,P2,30,2", "3,P3,55,3", "4,P4,40,1", "5,P5,28,0", "6,P6,30,9"]
+    lines = ["id,name,age,code", "31,Ada,25,1", "32,Bob,50,0", "33,Cal,20,3", "34,Dee,64,2", "35,Eli,40,9"]
     folder = write_tables(spark, {"text_feeds": (feed("insured", lines), FEED_SCHEMA)})
-    out = {r.policy_id: r for r in scoring.price_policies(spark, folder).collect()}
-    assert sorted(out) == [1, 2, 3, 4, 5]
-    assert [out[i].price for i in range(1, 6)] == [170.40, 455.00, 775.00, 280.00, 153.60]
-    assert math.isclose(out[3].review_index, 232.5) and math.isclose(out[1].review_index, 1.704)
+    out = {r.policy_id: (r.price, round(r.review_index, 6)) for r in scoring.price_policies(spark, folder).collect()}
+    assert out == {31: (250.0, 12.5), 32: (180.0, 1.8), 33: (600.0, 180.0), 34: (574.0, 86.1)}
 
 
 # ---------------------------------------------------------------- league and routes
@@ -385,3 +376,15 @@ def test_day_partitioned_fact_prunes_on_day(spark, pay_folder):
         by_file.setdefault(r.f, []).append((r.day, r.business_id))
     assert all(len({d for d, _ in rows}) == 1 for rows in by_file.values())
     assert all([b for _, b in rows] == sorted(b for _, b in rows) for rows in by_file.values())
+
+
+def test_bad_batch_lines_are_quarantined_and_a_rerun_leaves_no_stale_day(spark, sf, tmp_path):
+    merged = str(tmp_path / "merged")
+    layers.merge_transaction_batch(spark, sf, merged)
+    stored = spark.read.parquet(f"{merged}_quarantine")
+    assert stored.columns == ["file_name", "line_no", "line", "reason"]
+    assert stored.count() == layers.transaction_quarantine(spark, sf).count() > 0
+    rows = spark.createDataFrame([("a", "b-1", "2024-01-01"), ("c", "b-1", "2024-01-02")], "id string, business_id string, day string")
+    for kept in (rows, rows.where("id = 'c'")):
+        layers.write_by_day(kept, str(tmp_path / "days"))
+    assert [r.id for r in spark.read.parquet(str(tmp_path / "days")).collect()] == ["c"]

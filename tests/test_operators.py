@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules
@@ -159,3 +160,23 @@ def test_cleaning_operators(spark):
     text = spark.createDataFrame([("JosÃ©",), ("José",)], "t string")
     assert [r.t for r in cleaning.repair_text(text, ["t"]).collect()] == ["José", "José"]
     assert [r.t for r in cleaning.repair_text(text, ["t"], lossy=True).collect()] == ["José", "Jos"]
+
+
+def test_validate_records_names_the_failed_rule(spark):
+    from ledgerlake.operators.relational import validate_records
+    df = spark.createDataFrame([("5",), ("x",), ("50",), (None,)], "n string")
+    out = validate_records(df, {"n": "int"}, {"n": (0, 9)}).collect()
+    assert [(r.n, r.reason) for r in out] == [(5, None), (None, "n is not a int"), (50, "n out of range"), (None, None)]
+
+
+def test_strict_code_lookup_fails_on_an_unknown_code(spark):
+    from ledgerlake.operators.relational import enrich_by_code
+    lookup = spark.createDataFrame([("a", 1)], "code string, value int")
+    assert enrich_by_code(spark.createDataFrame([("a",)], "code string"), "code", lookup, strict=True).collect()[0].value == 1
+    with pytest.raises(Exception, match="unknown code: b"):
+        enrich_by_code(spark.createDataFrame([("b",)], "code string"), "code", lookup, strict=True).collect()
+
+
+def test_price_with_tax_keeps_fractions_of_the_rate(spark):
+    from ledgerlake.functions.money import price_with_tax
+    assert float(spark.range(1).select(price_with_tax(F.lit(10000), 7.125)).first()[0]) == 10712.5
