@@ -62,11 +62,17 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                                            for i, c in enumerate(columns)])))
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Every member of each group of rows sharing ``keys`` (all columns by default)."""
+def duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None, number: str | None = None) -> DataFrame:
+    """Every member of each group of rows equal in ``keys`` (all columns by default), with its ``group_size``.
+
+    NULL equals NULL. With a row ``number`` column, ``first_<number>`` is the
+    smallest one of the group.
+    """
     keys = list(keys or df.columns)
-    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    return df.join(dup, [df[k].eqNullSafe(dup[k]) for k in keys], "left_semi").orderBy(*keys)
+    first = [F.min(number).alias(f"first_{number}")] if number else []
+    groups = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("group_size"), *first)
+              .where(F.col("group_size") > 1))
+    return df.join(groups, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).drop(*[f"_{k}" for k in keys])
 
 
 def pattern_profile(df: DataFrame, col: str, patterns: Mapping[str, str]) -> DataFrame:

@@ -13,6 +13,7 @@ batch keyed by id (no join), so the merge costs a single shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +25,11 @@ from ..functions.text import first_integer, unquote
 from ..operators.current import current_payments, is_sale
 from ..session import new_output_dir
 from ..sources.feeds import as_long, feed_lines
+from ..sources.files import csv_load_typed
 from ..tables import read_table, table_path
 from . import sql
 from .merchants import marketing_kpis
+from .sales import RECENT_SALES_SQL
 
 # Landed tables the layered load reads, named in the bronze layer.
 BRONZE_TABLES = ("text_feeds", "payments", "merchants", "cardholders", "cards", "products")
@@ -242,6 +245,68 @@ def payments_by_day_write(spark: SparkSession, source: str, output: str | None =
     return spark.read.parquet(target).select(*PARTITIONED_COLUMNS, "day")
 
 
+def payments_recent_by_partition(spark: SparkSession, source: str, as_of: str | dt.date = "2025-01-01",
+                                 days: int = 30, output: str | None = None) -> DataFrame:
+    """Store the current fact by day, then read the sales dated on or after ``as_of - days`` from it.
+
+    The filter on ``day`` skips the folders of all earlier days.
+    """
+    stored = payments_by_day_write(spark, source, output)
+    return (stored.where((F.col("day") >= F.date_sub(F.lit(str(as_of)).cast("date"), days)) & is_sale())
+            .select("id", "business_id", "user_id", "timestamp", "amount"))
+
+
+PAYMENTS_RECENT_BY_PARTITION_SQL = RECENT_SALES_SQL
+
+
+# Columns of the exported CSV files, in file order; dates of birth, expiry dates and prices are still raw text.
+EXPORT_SCHEMAS = {
+    "payments": "id string, card_id string, business_id string, timestamp timestamp, amount decimal(10,2), declined int, "
+                "product_ids string, user_id bigint, lat double, longitude double, discount_amount decimal(10,2), "
+                "tax_amount decimal(10,2), shipping_amount decimal(10,2), channel string, campaign_id string, "
+                "device_type string, is_international boolean, decline_reason string, distance_km double, "
+                "ingested_at timestamp",
+    "merchants": "company_id string, company_name string, phone string, email string, country string, website string, "
+                 "merchant_category string, merchant_price_position string",
+    "cardholders": "id bigint, name string, surname string, phone string, email string, birth_date string, "
+                   "country string, city string, postal_code string, address string, signup_date date, "
+                   "user_segment string, income_band string, source_file string",
+    "cards": "id string, user_id bigint, iban string, pan string, pin string, cvv string, track1 string, "
+             "track2 string, expiring_date string, card_type string, card_renewal_flag boolean",
+    "products": "id bigint, product_name string, price string, colour string, weight double, warehouse_id string, "
+                "category string, brand string, cost decimal(10,2), launch_date date",
+}
+# Payment exports hold baskets with commas, so their fields are split by semicolons.
+EXPORT_SEPARATORS = {"payments": ";"}
+
+
+def load_exports(spark: SparkSession, exports: str, output: str | None = None) -> dict[str, DataFrame]:
+    """Load a folder of CSV exports, one subfolder a table, into stored typed tables.
+
+    The user files lie in ``cardholders/source_file=<file>``, so that every user
+    keeps the file that names the continent.
+    """
+    target = output or new_output_dir(spark, "exports")
+    raw = {name: csv_load_typed(spark, f"{exports}/{name}", schema, EXPORT_SEPARATORS.get(name, ","))
+           for name, schema in EXPORT_SCHEMAS.items()}
+    typed = {"payments": raw["payments"], "merchants": raw["merchants"],
+             "cardholders": clean_cardholders(raw["cardholders"]), "cards": clean_cards(raw["cards"]),
+             "products": clean_products(raw["products"]).drop("_raw_price")}
+    return {name: spark.read.parquet(_write(df, f"{target}/{name}")) for name, df in typed.items()}
+
+
+def joined_exports(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every loaded payment of a known merchant with its company, the user's continent and birth date, and the card's expiry."""
+    merchants = tables["merchants"].select(F.col("company_id").alias("business_id"), "company_name")
+    users = tables["cardholders"].select("user_id", F.col("origin").alias("continent"), "birth_date")
+    cards = tables["cards"].select("card_id", F.col("expiring_date").alias("card_expires"))
+    return (tables["payments"].join(merchants.dropDuplicates(["business_id"]), "business_id")
+            .join(users.dropDuplicates(["user_id"]), "user_id", "left")
+            .join(cards.dropDuplicates(["card_id"]), "card_id", "left")
+            .select("id", "timestamp", "amount", "declined", "product_ids", "company_name", "continent", "birth_date",
+                    "card_expires"))
+
+
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows not matching ``condition``; rows where it is NULL are kept."""
     return df.where(~F.coalesce(condition, F.lit(False)))

@@ -137,20 +137,31 @@ FROM sales s JOIN merchants m ON s.business_id = m.company_id
 GROUP BY m.company_id, m.company_name HAVING count(s.amount) > 0
 ORDER BY avg_sale DESC, m.company_id LIMIT 1"""
 
+
+COMPANY_COLUMNS = ("company_name", "phone", "email", "country", "website", "merchant_category", "merchant_price_position")
+
+
 def sales_with_company(spark: SparkSession, source: str, country: str | None = None,
-                       day: str | None = None) -> DataFrame:
-    """Accepted sales joined to their merchant, optionally for one country and day.
+                       day: str | dt.date | None = None) -> DataFrame:
+    """Accepted sales with the details of their merchant, optionally of one country and one day.
 
-    The merchant table is filtered first and broadcast after a size check, so
-    the join never shuffles the fact on its skewed merchant key.
+    A country is compared exactly, so merchants without one only appear when
+    no country is asked for.
     """
-    sales = current_sales(spark, source, ["business_id", "user_id", "timestamp", "amount"])
+    columns = ["card_id", "business_id", "user_id", "timestamp", "amount", "product_ids", "lat", "longitude"]
+    sales = current_sales(spark, source, columns)
     if day is not None:
-        sales = sales.where(calendar_day("timestamp") == F.lit(day).cast("date"))
-    companies = _merchants(spark, source, "company_name", "country")
+        sales = sales.where(calendar_day("timestamp") == F.lit(str(day)).cast("date"))
+    companies = _merchants(spark, source, *COMPANY_COLUMNS).withColumnRenamed("company_id", "business_id")
     if country is not None:
         companies = companies.where(F.col("country") == country)
-    return sales.join(companies.withColumnRenamed("company_id", "business_id"), "business_id", "inner")
+    return sales.join(companies, "business_id").select("id", *columns, *COMPANY_COLUMNS)
+
+
+SALES_WITH_COMPANY_SQL = sql.SALES + """
+SELECT s.id, s.card_id, s.business_id, s.user_id, s."timestamp", s.amount, s.product_ids, s.lat, s.longitude,
+  m.company_name, m.phone, m.email, m.country, m.website, m.merchant_category, m.merchant_price_position
+FROM sales s JOIN merchants m ON s.business_id = m.company_id"""
 
 
 DEFAULT_SALE_DATES = ("2015-04-29", "2018-07-20", "2024-03-13")

@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 from ..functions.dates import date_from_parts
 from ..functions.text import capitalize, digits_only, repair_mojibake, squeeze_spaces, strip
 from ..operators.current import latest_per_key
+from ..operators.profile import duplicate_rows
 from ..operators.stats import exact_quantiles
 from ..session import new_output_dir, shared_dir
 from ..sources.feeds import feed_lines
@@ -90,6 +91,24 @@ def survey_dedup(spark: SparkSession, source: str, blocklist: Sequence[str] = ()
         "row_no", "national_id", "name", "surname", "city", "gender", "monthly_salary", "grade", "job_title")
 
 
+REVIEWED_COLUMNS = ("national_id", "name", "surname", "city", "grade", "job_title", "monthly_salary")
+
+
+def survey_duplicate_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The repeated survey rows themselves, by whole row and by national id, for review before any is removed."""
+    rows = survey(spark, source)
+    kinds = {"row": [c for c in rows.columns if c != "row_no"], "national_id": ["national_id"]}
+    return reduce(DataFrame.unionByName, [
+        duplicate_rows(rows, keys, "row_no").select(F.lit(kind).alias("kind"), "row_no", "first_row_no", "group_size",
+                                                    *REVIEWED_COLUMNS) for kind, keys in kinds.items()])
+
+
+SURVEY_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{kind}' AS kind, row_no, min(row_no) OVER w AS first_row_no, count(*) OVER w AS group_size, "
+    f"{', '.join(REVIEWED_COLUMNS)} FROM survey_responses WINDOW w AS (PARTITION BY {', '.join(keys)}) "
+    "QUALIFY count(*) OVER w > 1" for kind, keys in (("row", DATA_COLUMNS), ("national_id", ("national_id",))))
+
+
 def survey_backfill_latest(spark: SparkSession, source: str) -> DataFrame:
     """Each person's latest row with its gaps filled from the row just before it."""
     cols = ["monthly_salary", "gender", "children", "has_car", "city"]

@@ -15,11 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Quotes inside a field are doubled, white space is kept, and times keep their microseconds.
+CSV_LAYOUT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Stands for a quoted empty field while a file is parsed; an empty field without quotes is NULL.
+_EMPTY_TEXT = "\u0001"
+
+
 def csv_load_typed(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",",
                    strict: bool = True) -> DataFrame:
-    """Quoted CSV with one header row, typed by position; malformed lines fail when ``strict``."""
-    return (spark.read.schema(schema).option("header", True).option("sep", sep).option("quote", '"')
-            .option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path))
+    """Quoted CSV with one header row, typed by position; malformed lines fail when ``strict``.
+
+    Fields may hold line breaks, so one file is read by one task: export large
+    tables as many files.
+    """
+    df = (spark.read.schema(schema).options(**CSV_LAYOUT, sep=sep, multiLine=True, emptyValue=_EMPTY_TEXT)
+          .option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path))
+    return df.select(*[F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema])
 
 
 def csv_external_raw(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",",
@@ -100,9 +113,9 @@ def jdbc_snapshot(spark: SparkSession, url: str, tables: Mapping[str, Mapping] |
     return out
 
 
-def csv_export(df: DataFrame, path: str) -> str:
-    """Write CSV with a header row."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+def csv_export(df: DataFrame, path: str, sep: str = ",", by: Sequence[str] = ()) -> str:
+    """Write CSV that :func:`csv_load_typed` reads back unchanged; ``by`` names columns that become folders."""
+    df.write.mode("errorifexists").partitionBy(*by).options(**CSV_LAYOUT, sep=sep).csv(path)
     return path
 
 
