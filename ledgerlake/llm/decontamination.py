@@ -8,8 +8,9 @@ words of each hit, so that a hash alone never counts as a match.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..tables import read_table
-from .words import ALPHANUMERIC, limit_batches, powers
+from .words import ALPHANUMERIC, limit_batches, pieces, powers
 
 #: Consecutive words that a document must share with an item; a shorter item counts as a whole.
 WINDOW = 13
@@ -62,25 +63,42 @@ class WindowSet:
             total += (ids[k : k + n] + np.uint64(1)) * factor if n > 0 else 0
         return total * np.uint64(0xBF58476D1CE4E5B9)
 
-    def search(self, text: str | None) -> tuple[int, list[tuple[int, int]], list[str]]:
-        """Number of words, the matched word ranges (first, last), merged, and the items found."""
-        words = words_of(text)
+    def search(self, texts: list[bytes]) -> list[tuple[int, list[tuple[int, int]], list[str]]]:
+        """Per text: number of words, the matched word ranges (first, last), merged, and the items found.
+
+        The texts are searched as one sequence of words. An unknown word ends
+        each of them, so that no window reaches over two texts.
+        """
+        words: list[bytes | None] = []
+        starts = [0]
+        for text in texts:
+            words += text.translate(ALPHANUMERIC).split()
+            words.append(None)
+            starts.append(len(words))
         ids = np.fromiter(map(self.ids.get, words, repeat(0)), dtype=np.uint64, count=len(words))
-        spans, items = [], set()
+        found: dict[int, tuple[list[tuple[int, int]], set[str]]] = defaultdict(lambda: ([], set()))
         for length, (near, known, windows) in self.by_length.items():
             hashes = self.hashes(ids, length)
             places = np.flatnonzero(near[hashes >> np.uint64(48)])
             for i in places[np.isin(hashes[places], known)].tolist():
                 if hit := windows.get(tuple(ids[i : i + length].tolist())):
-                    spans.append((i, i + length - 1))
+                    text = bisect_right(starts, i) - 1
+                    spans, items = found[text]
+                    spans.append((i - starts[text], i - starts[text] + length - 1))
                     items |= hit
-        merged: list[tuple[int, int]] = []
-        for first, last in sorted(spans):
-            if merged and first <= merged[-1][1] + 1:
-                merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
-            else:
-                merged.append((first, last))
-        return len(words), merged, sorted(items)
+        return [(end - start - 1, merge_ranges(found[k][0]), sorted(found[k][1])) if k in found else (end - start - 1, [], [])
+                for k, (start, end) in enumerate(pairwise(starts))]
+
+
+def merge_ranges(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, with those that touch or overlap made one."""
+    merged: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
+        else:
+            merged.append((first, last))
+    return merged
 
 
 def _search(spark: SparkSession, items: list[tuple[str, str]], window: int):
@@ -88,7 +106,7 @@ def _search(spark: SparkSession, items: list[tuple[str, str]], window: int):
 
     @F.arrow_udf(HITS)
     def search(texts: pa.Array) -> pa.Array:
-        found = map(shared.value.search, (x.as_py() for x in texts))
+        found = (x for _, run in pieces(texts) for x in shared.value.search(run))
         return pa.array([{"n_words": n, "spans": [{"first": a, "last": b} for a, b in spans], "items": items} for n, spans, items in found],
                         pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), ("items", pa.list_(pa.string()))]))
 
