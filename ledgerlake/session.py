@@ -7,7 +7,6 @@ and find the shared folder where jobs may write intermediate and output tables.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,7 +42,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                # listing task per folder by default; a few tasks per core suffice locally.
                .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * shuffle_partitions)))
     conf = {**DEFAULT_CONF, **(extra or {})}
-    if CHECKPOINT_CONF not in conf:
+    if CHECKPOINT_CONF not in conf and master.startswith("local"):
         # Local runs only: a cluster session names its shared folder itself.
         conf[CHECKPOINT_CONF] = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
     for key, value in conf.items():
@@ -71,7 +70,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if folder is None:
-        if not sc.master.startswith("local["):
+        if not sc.master.startswith("local"):
             raise ValueError(f"name a folder that all machines share in {CHECKPOINT_CONF}")
         folder = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
     if sc.getCheckpointDir() is None:
@@ -83,12 +82,3 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/ledgerlake/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -1,7 +1,7 @@
 """Spreadsheet workbooks (``.xlsx``) read as tables.
 
-Workbooks are zip archives of XML parts. ``binaryFile`` lists and loads the
-files; each file is unzipped in one task by :func:`_cells_of_files`
+Workbooks are zip archives of XML parts, given as rows of path and content
+(:func:`workbook_files`); each file is unzipped in one task by :func:`_cells_of_files`
 (``mapInPandas``), which streams the first sheet's XML and emits one row per
 cell: ``(file, sheet_row, col, text)``. Everything after that is Spark: the
 header row (the first row after the skipped title rows) names the columns by
@@ -13,6 +13,7 @@ gathered to fix the pivot's columns.
 from __future__ import annotations
 
 import io
+import posixpath
 import re
 import sys
 import zipfile
@@ -25,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-SHEET = "xl/worksheets/sheet1.xml"
 STRINGS = "xl/sharedStrings.xml"
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+SHEET_RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 CELL_SCHEMA = "file string, sheet_row long, col int, text string"
 
 
@@ -46,11 +47,18 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{NS}t")) for si in root.iter(f"{NS}si")]
 
 
+def first_sheet(book: zipfile.ZipFile) -> str:
+    """The part that holds the first sheet, as the workbook orders them."""
+    sheet = next(ElementTree.fromstring(book.read("xl/workbook.xml")).iter(f"{NS}sheet"))
+    parts = {x.get("Id"): x.get("Target") for x in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    return posixpath.join("/xl", parts[sheet.get(SHEET_RELATION)])[1:]
+
+
 def workbook_cells(path: str, content: bytes) -> Iterator[tuple[str, int, int, str | None]]:
     """Cells of the first sheet of one workbook: (file, row, column, text)."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = _shared_strings(book)
-        with book.open(SHEET) as sheet:
+        with book.open(first_sheet(book)) as sheet:
             for _, cell in ElementTree.iterparse(sheet):
                 if cell.tag != f"{NS}c":
                     continue
@@ -74,22 +82,26 @@ def _cells_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["file", "sheet_row", "col", "text"])
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every cell of the first sheet of each ``.xlsx`` file under ``path``."""
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.xlsx`` files under ``path``: path and content."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
+
+
+def read_cells(files: DataFrame) -> DataFrame:
+    """Every cell of the first sheet of each workbook."""
     # Ship this module's parsing code with the task, so workers need not have
     # the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     return files.select("path", "content").mapInPandas(_cells_of_files, CELL_SCHEMA)
 
 
-def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 3) -> DataFrame:
+def read_workbooks(files: DataFrame, skip_rows: int = 3) -> DataFrame:
     """Workbooks as one table: title rows skipped, the next row is the header.
 
     Adds ``source_path`` and ``row_no`` (the data row's position in its file,
     1 for the first row after the header). All values are text.
     """
-    cells = read_cells(spark, path).persist()
+    cells = read_cells(files).persist()
     header_row = skip_rows + 1
     header = (cells.where(F.col("sheet_row") == header_row)
               .select("file", "col", F.trim("text").alias("name")).where(F.col("name").isNotNull()))

@@ -2,20 +2,21 @@
 
 Each load (a scheduled refresh or a streaming micro-batch) brings new payment
 rows. A later row of an id replaces the earlier one, so a load can move an
-id's amount to another day or make it stop counting. Only the *touched* days
-are recomputed: the days of the new rows and the days of earlier rows of the
-same ids. For those days the current row of every id seen on them is found
-(latest ``ingested_at``) and the sales are summed; the other days keep their
-stored totals, and a touched day left without sales drops out.
-
-State lives in a :mod:`store` root: the applied rows of every load (the log)
-and a full copy of the small per-day table per load, both committed per load.
+id's amount to another day or make it stop counting. The log keeps every row
+that became current together with the row it replaced. The totals table gets,
+per load, one row for each day that the load touched: what the new rows add to
+it less what the replaced rows had added. A day's total is the sum of its
+rows, and a day left without sales drops out.
+
+Both tables live in a :mod:`store` root and are committed per load. Applying a
+row twice changes nothing, as only later rows replace earlier ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import calendar_day
 from ..operators.current import is_sale, latest_per_key
@@ -23,43 +24,41 @@ from . import store
 
 LOG = "log"
 TOTALS = "totals"
-LOG_COLUMNS = ("id", "ingested_at", "timestamp", "amount", "declined")
+STATE = ("ingested_at", "timestamp", "amount", "declined")
+
+
+def current_changes(new: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Rows of ``new`` later than the logged row of their id, with that row as ``replaced`` (NULL for a new id)."""
+    if log is None:
+        return new.withColumn("replaced", F.lit(None).cast(T.StructType([new.schema[c] for c in STATE])))
+    same_id = F.col("id").eqNullSafe(F.col("_id"))
+    known = latest_per_key(log.join(new.select(F.col("id").alias("_id")), same_id, "left_semi"), "id", "ingested_at", STATE)
+    known = known.select(F.col("id").alias("_id"), F.struct(*STATE).alias("replaced"))
+    return (new.join(known, same_id, "left").drop("_id")
+            .where(F.col("replaced").isNull() | (F.col("ingested_at") > F.col("replaced.ingested_at"))))
+
 
+def day_changes(changes: DataFrame) -> DataFrame:
+    """Per touched day: change in sales, in sales with an amount, and in the summed amount."""
+    def signed(sign: int, prefix: str):
+        return F.struct(F.lit(sign).alias("sign"), *[F.col(prefix + c).alias(c) for c in ("timestamp", "amount", "declined")])
 
-def _totals_of(current: DataFrame) -> DataFrame:
-    return (current.where(is_sale()).groupBy(calendar_day("timestamp").alias("day"))
-            .agg(F.sum("amount").cast("decimal(20,2)").alias("total_sales")))
+    rows = changes.select(F.inline(F.array(signed(1, ""), signed(-1, "replaced."))))
+    return (rows.where(is_sale() & F.col("timestamp").isNotNull()).groupBy(calendar_day("timestamp").alias("day"))
+            .agg(F.sum("sign").alias("sales"), F.sum(F.when(F.col("amount").isNull(), 0).otherwise(F.col("sign"))).alias("amounts"),
+                 F.sum(F.coalesce(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount")), F.lit(0)))
+                 .cast("decimal(20,2)").alias("total_sales")))
 
 
 def apply_load(spark: SparkSession, root: str, load: int, rows: DataFrame, loaded_through=None) -> None:
     """Apply new payment rows as load ``load``; a committed load is skipped."""
     if store.is_committed(spark, root, load):
         return
-    new = rows.select(*LOG_COLUMNS)
-    log = store.committed(spark, root, LOG, upto=load - 1)
-    history = new if log is None else log.select(*LOG_COLUMNS).unionByName(new)
-    # The ids of one load are few next to the history: broadcast (after a size
-    # check) they turn the history lookups into filtered scans, not shuffles.
-    ids = new.select("id").distinct()
-    touched_days = (history.join(ids, "id", "left_semi").select(calendar_day("timestamp").alias("day"))
-                    .distinct())
-    touched_days = touched_days
-    on_days = history.withColumn("day", calendar_day("timestamp")).join(touched_days, "day", "left_semi")
-    candidates = on_days.select("id").distinct()
-    current = latest_per_key(history.join(candidates, "id", "left_semi"), "id", "ingested_at",
-                             ["timestamp", "amount", "declined"])
-    recomputed = _totals_of(current).join(touched_days, "day", "left_semi")
-    previous = store.committed(spark, root, TOTALS, upto=load - 1)
-    if previous is not None:
-        last = previous.agg(F.max("load")).scalar()
-        kept = (previous.where(F.col("load") == last).select("day", "total_sales")
-                .join(touched_days, "day", "left_anti"))
-        totals = kept.unionByName(recomputed)
-    else:
-        totals = recomputed
+    new = latest_per_key(rows.select("id", *STATE), "id", "ingested_at")
     attempt = store.new_attempt()
-    store.write_attempt(new, root, LOG, load, attempt)
-    store.write_attempt(totals.coalesce(1), root, TOTALS, load, attempt)
+    changes = current_changes(new, store.committed(spark, root, LOG, upto=load - 1))
+    logged = store.write_attempt(changes, root, LOG, load, attempt)
+    store.write_attempt(day_changes(logged).coalesce(1), root, TOTALS, load, attempt)
     store.commit(spark, root, load, attempt, loaded_through)
 
 
@@ -68,21 +67,23 @@ def stored_totals(spark: SparkSession, root: str) -> DataFrame:
     totals = store.committed(spark, root, TOTALS)
     if totals is None:
         return spark.createDataFrame([], "day date, total_sales decimal(20,2)")
-    last = totals.agg(F.max("load")).scalar()
-    return totals.where(F.col("load") == last).select("day", "total_sales")
+    days = totals.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("sales", "amounts", "total_sales")])
+    return days.where(F.col("sales") > 0).select(
+        "day", F.when(F.col("amounts") > 0, F.col("total_sales")).cast("decimal(20,2)").alias("total_sales"))
 
 
 def refresh(spark: SparkSession, payments: DataFrame, root: str, loaded_through=None) -> DataFrame:
     """Bring the stored totals in step with ``payments`` ingested up to ``loaded_through``.
 
-    Rows ingested after the previous refresh's mark and up to this one form the
-    new load. Returns the stored totals.
+    Rows ingested from the previous refresh's mark up to this one form the new
+    load. Rows at the old mark are read again, since more of them may have
+    arrived after that refresh. Returns the stored totals.
     """
     last = store.last_commit(spark, root)
     mark = loaded_through if loaded_through is not None else payments.agg(F.max("ingested_at")).first()[0]
     rows = payments.where(F.col("ingested_at") <= F.lit(mark))
     if last is not None and last["loaded_through"] is not None:
-        rows = rows.where(F.col("ingested_at") > F.lit(last["loaded_through"]))
+        rows = rows.where(F.col("ingested_at") >= F.lit(last["loaded_through"]))
     load = 0 if last is None else last["load"] + 1
     apply_load(spark, root, load, rows, mark)
     return stored_totals(spark, root)

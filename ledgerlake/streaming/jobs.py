@@ -9,8 +9,14 @@ when a batch is replayed after a stop (a committed batch id is skipped).
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from . import daily_totals, store
 
@@ -26,7 +32,12 @@ def payments_stream(spark: SparkSession, landing: str, files_per_trigger: int =
             .option("latestFirst", "false").parquet(landing))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, root: str, checkpoint: str) -> None:
+    """Process what has landed. A new checkpoint numbers its batches from 0 again,
+    so over a store that has loads it would take new batches for applied ones."""
+    spark = stream.sparkSession
+    if store.last_commit(spark, root) is not None and store.read_stored(spark, f"{checkpoint}/metadata", "text") is None:
+        raise ValueError(f"{root} has loads of another stream: give the checkpoint that wrote them, or a new store")
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -38,34 +49,40 @@ def run_daily_sales_stream(spark: SparkSession, landing: str, root: str, checkpo
         mark = batch.agg(F.max("ingested_at")).first()[0]
         daily_totals.apply_load(batch.sparkSession, root, batch_id, batch, mark)
 
-    _run(payments_stream(spark, landing), handle, checkpoint)
+    _run(payments_stream(spark, landing), handle, root, checkpoint)
     return daily_totals.stored_totals(spark, root)
 
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """Per id the row with the smallest ingested_at within a batch."""
-    cols = [c for c in DEDUP_COLUMNS if c not in ("id", "ingested_at")]
-    first = F.min(F.struct("ingested_at", *cols)).alias("_f")
-    return batch.groupBy("id").agg(first).select("id", *[F.col(f"_f.{c}").alias(c) for c in ["ingested_at", *cols]])
+def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest row of an id that was not seen before; nothing for a known id."""
+    if state.exists:
+        return
+    first = None
+    for rows in batches:
+        first = pd.concat([first, rows]).sort_values("ingested_at").head(1)
+    state.update((True,))
+    yield first
 
 
 def run_dedup_stream(spark: SparkSession, landing: str, root: str, checkpoint: str) -> DataFrame:
-    """Emit each payment id once, on its first arrival; returns the emitted rows."""
+    """Emit each payment id once, on its first arrival; returns the emitted rows.
+
+    The ids seen so far are state of the stream, kept in its checkpoint.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if store.is_committed(session, root, batch_id):
             return
-        fresh = first_arrivals(batch)
-        seen = store.committed(session, root, EMITTED, upto=batch_id - 1)
-        if seen is not None:
-            fresh = fresh.join(seen.select("id"), "id", "left_anti")
         attempt = store.new_attempt()
-        store.write_attempt(fresh.select(*DEDUP_COLUMNS), root, EMITTED, batch_id, attempt)
+        store.write_attempt(batch, root, EMITTED, batch_id, attempt)
         store.commit(session, root, batch_id, attempt)
 
-    _run(payments_stream(spark, landing), handle, checkpoint)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    arrivals = payments_stream(spark, landing).select(*DEDUP_COLUMNS)
+    fresh = arrivals.groupBy("id").applyInPandasWithState(first_arrival, arrivals.schema, "seen boolean", "append",
+                                                          GroupStateTimeout.NoTimeout)
+    _run(fresh, handle, root, checkpoint)
     emitted = store.committed(spark, root, EMITTED)
     if emitted is None:
-        return spark.createDataFrame([], spark.read.parquet(landing).select(*DEDUP_COLUMNS).schema)
+        return spark.createDataFrame([], arrivals.schema)
     return emitted.select(*DEDUP_COLUMNS)
-

@@ -21,16 +21,19 @@ from pyspark.sql.utils import AnalysisException
 COMMITS = "commits"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """What is stored at ``path``, or None where nothing is; any other fault is raised."""
     try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame | None:
     """Committed loads: ``load, attempt, loaded_through`` (or None before the first)."""
-    return _read(spark, f"{root}/{COMMITS}")
+    return read_stored(spark, f"{root}/{COMMITS}")
 
 
 def last_commit(spark: SparkSession, root: str):
@@ -46,8 +49,11 @@ def is_committed(spark: SparkSession, root: str, load: int) -> bool:
     return done is not None and not done.where(F.col("load") == load).isEmpty()
 
 
-def write_attempt(df: DataFrame, root: str, table: str, load: int, attempt: str) -> None:
-    df.write.mode("errorifexists").parquet(f"{root}/{table}/load={load}/attempt={attempt}")
+def write_attempt(df: DataFrame, root: str, table: str, load: int, attempt: str) -> DataFrame:
+    """Write the rows of a load and read them back."""
+    path = f"{root}/{table}/load={load}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def commit(spark: SparkSession, root: str, load: int, attempt: str, loaded_through=None) -> None:
@@ -57,7 +63,7 @@ def commit(spark: SparkSession, root: str, load: int, attempt: str, loaded_throu
 
 def committed(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame | None:
     """Rows of ``table`` from committed attempts (loads <= ``upto`` when given)."""
-    data = _read(spark, f"{root}/{table}")
+    data = read_stored(spark, f"{root}/{table}")
     done = commits(spark, root)
     if data is None or done is None:
         return None

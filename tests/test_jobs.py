@@ -388,3 +388,37 @@ def test_bad_batch_lines_are_quarantined_and_a_rerun_leaves_no_stale_day(spark,
     for kept in (rows, rows.where("id = 'c'")):
         layers.write_by_day(kept, str(tmp_path / "days"))
     assert [r.id for r in spark.read.parquet(str(tmp_path / "days")).collect()] == ["c"]
+
+
+def test_daily_totals_follow_moved_emptied_and_late_rows(spark, tmp_path):
+    from datetime import date, datetime
+    from decimal import Decimal
+
+    def load(*rows):
+        return spark.createDataFrame([(i, datetime(2024, 1, t), datetime(2024, 1, d), a and Decimal(a), x) for i, t, d, a, x in rows],
+                                     "id string, ingested_at timestamp, timestamp timestamp, amount decimal(10,2), declined int")
+
+    root = str(tmp_path / "totals")
+    first = load(("a", 5, 1, "10.00", 0), ("b", 5, 2, "7.00", 0), ("c", 5, 2, None, 0))
+    assert {r.day.day: r.total_sales for r in daily_totals.refresh(spark, first, root).collect()} == {1: Decimal("10.00"), 2: Decimal("7.00")}
+    # A row with the same ingestion time that arrived after the refresh counts too.
+    late = first.union(load(("d", 5, 1, "1.50", 0)))
+    assert {r.day.day: r.total_sales for r in daily_totals.refresh(spark, late, root).collect()} == {1: Decimal("11.50"), 2: Decimal("7.00")}
+    # A load that stopped before its commit leaves no trace in the totals.
+    daily_totals.store.write_attempt(spark.createDataFrame([(date(2024, 1, 1), 5, 5, Decimal("99.00"))], "day date, sales long, amounts long, total_sales decimal(20,2)"),
+                                     root, daily_totals.TOTALS, 2, daily_totals.store.new_attempt())
+    # Day 1 is emptied: one sale moves to day 3, the other is declined. Day 2 keeps only a sale without amount.
+    moved = late.union(load(("a", 6, 3, "10.00", 0), ("d", 6, 1, "1.50", 1), ("b", 6, 2, "7.00", 1)))
+    assert {r.day.day: r.total_sales for r in daily_totals.refresh(spark, moved, root).collect()} == {2: None, 3: Decimal("10.00")}
+    touched = spark.read.parquet(f"{root}/{daily_totals.TOTALS}/load=1").select("day").collect()
+    assert [r.day.day for r in touched] == [1]
+
+
+def test_a_new_checkpoint_over_an_old_store_is_refused(spark, pay_folder, tmp_path):
+    root = str(tmp_path / "store")
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{pay_folder}/payments.parquet").write.parquet(f"{landing}/a")
+    for run in (jobs.run_daily_sales_stream, jobs.run_dedup_stream):
+        run(spark, f"{landing}/*", f"{root}/{run.__name__}", f"{root}/{run.__name__}_progress")
+        with pytest.raises(ValueError, match="another stream"):
+            run(spark, f"{landing}/*", f"{root}/{run.__name__}", f"{root}/new_progress")

@@ -180,3 +180,22 @@ def test_strict_code_lookup_fails_on_an_unknown_code(spark):
 def test_price_with_tax_keeps_fractions_of_the_rate(spark):
     from ledgerlake.functions.money import price_with_tax
     assert float(spark.range(1).select(price_with_tax(F.lit(10000), 7.125)).first()[0]) == 10712.5
+
+
+def test_the_first_sheet_is_the_one_the_workbook_names_first(spark):
+    import io
+    import zipfile
+
+    from ledgerlake.sources import workbook
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    cell = f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="B1" t="inlineStr"><is><t>%s</t></is></c></row></sheetData></worksheet>'
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="new" r:id="r2"/><sheet name="old" r:id="r1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="r1" Target="worksheets/sheet1.xml"/><Relationship Id="r2" Target="/xl/worksheets/sheet2.xml"/></Relationships>')
+        book.writestr("xl/worksheets/sheet1.xml", cell % "second")
+        book.writestr("xl/worksheets/sheet2.xml", cell % "first")
+    files = spark.createDataFrame([("a.xlsx", bytearray(content.getvalue()))], "path string, content binary")
+    assert [tuple(r) for r in workbook.read_cells(files).collect()] == [("a.xlsx", 1, 2, "first")]
