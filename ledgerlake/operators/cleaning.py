@@ -65,7 +65,7 @@ def impute_with_fallback(df: DataFrame, col: str, keys: Sequence[str], mask: Col
     rows, else from the median over the ``population`` rows; both medians are
     taken before any fill. Other rows are unchanged."""
     med = exact_median(df.select(*keys, col), keys, col, "_group")
-    overall = df.where(population).agg(F.median(col)).scalar()
+    overall = exact_median(df.where(population), [], col, "_median").scalar()
     joined = df.join(med, list(keys), "left")
     value = F.when(mask & F.col(col).isNull(), F.coalesce(F.col("_group"), overall)).otherwise(F.col(col))
     return joined.withColumn(col, value).drop("_group").select(*df.columns)

@@ -83,20 +83,26 @@ ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
     for ct, cc, pt, pc in REFERENCES)
 
 
+def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row: stored ``rows``, ``distinct`` values of the columns together (NULL is a value), and
+    ``nulls``, the rows that are NULL in all of them.
+
+    Each call reads only its columns, so a report over many columns reads the
+    table about once and never carries a whole row per column.
+    """
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    empty = reduce(lambda x, y: x & y, [F.col(c).isNull() for c in columns])
+    return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct"),
+                      F.coalesce(F.sum(F.when(empty, F.col("_n"))), F.lit(0)).alias("nulls"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: position, type, non-NULL and NULL counts, exact distinct count."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
-    stats = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                              F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                              F.col(f"_nn{i}").alias("non_null"),
-                              (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                              F.col(f"_d{i}").alias("distinct_values"))
-                     for i, c in enumerate(cols)])
-    return stats.select(F.inline(rows), F.col("_rows").alias("n_rows"))
+    return reduce(DataFrame.unionByName, [distinct_rows(df, [field.name]).select(
+        F.lit(position).alias("position"), F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"), (F.col("rows") - F.col("nulls")).alias("non_null"), "nulls",
+        (F.col("distinct") - (F.col("nulls") > 0).cast("long")).alias("distinct_values"), F.col("rows").alias("n_rows"))
+        for position, field in enumerate(df.schema, 1)])
 
 
 def payments_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -105,19 +111,11 @@ def payments_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_counts(df: DataFrame) -> DataFrame:
-    """Surplus rows for the whole row ('*') and for each column; NULL is a value.
-
-    Wrapping values in a struct makes NULL count as one distinct value.
-    """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_d_all")]
-    aggs += [F.count_distinct(F.struct(F.col(c))).alias(f"_d{i}") for i, c in enumerate(cols)]
-    stats = df.agg(*aggs)
-    entries = [("*", "_d_all")] + [(c, f"_d{i}") for i, c in enumerate(cols)]
-    rows = F.array(*[F.struct(F.lit(name).alias("subset"), F.col(d).alias("distinct")) for name, d in entries])
-    return (stats.select(F.col("_rows").alias("rows"), F.inline(rows))
-            .select("subset", "rows", "distinct", (F.col("rows") - F.col("distinct")).alias("surplus")))
+    """Surplus rows for the whole row ('*') and for each column; NULL is a value."""
+    subsets = {"*": df.columns} | {c: [c] for c in df.columns}
+    return reduce(DataFrame.unionByName, [distinct_rows(df, columns).select(
+        F.lit(name).alias("subset"), "rows", "distinct", (F.col("rows") - F.col("distinct")).alias("surplus"))
+        for name, columns in subsets.items()])
 
 
 def duplicate_report(spark: SparkSession, source: str) -> DataFrame:

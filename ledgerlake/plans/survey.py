@@ -248,7 +248,7 @@ def impute_km(df: DataFrame) -> DataFrame:
     city_med = exact_quantiles(df.select("city", "annual_km").where(F.col("city").isNotNull()),
                                ["city"], "annual_km", [0.5], ["_city_med"])
     owners = df.where(F.col("has_car")).select("annual_km")
-    global_med = owners.agg(F.median("annual_km")).scalar()
+    global_med = exact_quantiles(owners, [], "annual_km", [0.5], ["_median"]).scalar()
     needs = F.col("has_car") & F.col("annual_km").isNull() & F.col("litres_per_100km").isNotNull()
     joined = df.join(city_med, "city", "left")
     km = F.coalesce(F.col("annual_km"),
