@@ -53,10 +53,10 @@ def test_rank_applicants_quota_before_ranking(spark):
 
 def test_cart_abandonment_risk(spark):
     lines = ["id,name,age,age_group,behaviour", "21,Una,66,60+,4", "22,Vik,47,41-60,3", "23,Wes,31,26-40,1",
-             "24,Xia,19,18-25,0", "25,Yan,30,30ish,1"]
+             "24,Xia,19,18-25,0", "25,Yan,30,30ish,1", "x6,Zed,20,18-25,2"]
     folder = write_tables(spark, {"text_feeds": (feed("shoppers", lines), FEED_SCHEMA)})
     risk = {r.shopper_id: round(r.risk, 6) for r in scoring.cart_abandonment_risk(spark, folder).collect()}
-    assert risk == {21: 0.63, 22: 0.6375, 23: 0.25, 24: 0.12}
+    assert risk == {21: 0.63, 22: 0.6375, 23: 0.25, 24: 0.12, None: 0.6}
     assert [r.line_no for r in scoring.shopper_rejections(spark, folder).collect()] == [6]
 
 
