@@ -33,6 +33,9 @@ FREQUENT_WORDS = 400_000
 #: Share of a word's probability that comes from the word before it.
 BIGRAM_SHARE = 0.1
 
+#: Columns that scoring adds.
+RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+
 #: The token that ends every text; no word holds a space.
 END = np.uint64(hash_word("end") ^ 0x5DEECE66D)
 
@@ -190,16 +193,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Adds n_tokens, n_known (tokens seen in training), train_tokens,
     ``base_score`` (exact smoothed word counts) and ``score`` (log10 probability
-    of the text under the bigram model). Null counts as empty: one token, its
-    end. Without training texts every token is unseen.
+    of the text under the bigram model); columns of these names are replaced.
+    Null counts as empty: one token, its end. Without training texts every
+    token is unseen.
     """
     spark = docs.sparkSession
     limit_batches(spark)
     words, counts = count_words(training)
     segments, bits = build_filter(training, words, counts.total)
     exact = spark.sparkContext.broadcast(counts)
-    others = [c for c in docs.columns if c not in ("text", "levels")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in others], F.coalesce("text", F.lit("")).alias("text"), F.lit(b"").alias("levels"))
+    others = [c for c in docs.columns if c not in ("text", *RESULTS)]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("own"), F.coalesce("text", F.lit("")).alias("text"), F.lit(b"").alias("levels"))
     blocks = list(_blocks(bits))
     for k, block in enumerate(blocks):
         held = {r.segment: bytes(r.bits) for r in bits.where(F.col("segment").isin(block)).toLocalIterator()}
@@ -207,16 +211,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         rows = rows.withColumn("levels", _ask(part)("text", "levels"))
         if k < len(blocks) - 1:
             rows = rows.checkpoint()
-    summed = rows.withColumn("s", _sums(exact)("text", "levels")).select(F.monotonically_increasing_id().alias("_row"), *[F.col(f"`{c}`") for c in others], "s.*")
+    summed = rows.withColumn("s", _sums(exact)("text", "levels")).select(F.monotonically_increasing_id().alias("_row"), "own", "s.*")
     # The row itself goes along with the first of its rare words only.
-    rare = summed.select("_row", *others, "n_tokens", "n_known", "base", "score", F.posexplode_outer("rare").alias("_at", "_rare"))
+    rare = summed.select("_row", "own", "n_tokens", "n_known", "base", "score", F.posexplode_outer("rare").alias("_at", "_rare"))
     first = F.coalesce(F.col("_at"), F.lit(0)) == 0
-    narrow = rare.select("_row", F.when(first, F.struct(*others, "n_tokens", "n_known", "base", "score")).alias("_own"), F.col("_rare.word").alias("word"), F.col("_rare.times").alias("times"))
+    narrow = rare.select("_row", F.when(first, F.struct("own", "n_tokens", "n_known", "base", "score")).alias("_own"), F.col("_rare.word").alias("word"), F.col("_rare.times").alias("times"))
     seen = F.coalesce("count", F.lit(0))
     joined = narrow.join(words, "word", "left").groupBy("_row").agg(
         F.first("_own", ignorenulls=True).alias("_own"), F.coalesce(F.sum(F.when(seen > 0, F.col("times"))), F.lit(0)).alias("_known"),
         F.coalesce(F.sum(F.col("times") * F.log10((seen + 0.5) / F.lit(counts.total + 0.5 * (counts.distinct + 1)))), F.lit(0.0)).alias("_base"))
-    return joined.select(*[F.col(f"_own.`{c}`") for c in others], "_own.n_tokens", (F.col("_own.n_known") + F.col("_known")).alias("n_known"),
+    return joined.select(*[F.col(f"_own.own.`{c}`") for c in others], "_own.n_tokens", (F.col("_own.n_known") + F.col("_known")).alias("n_known"),
                          F.lit(counts.total).cast("long").alias("train_tokens"), (F.col("_own.base") + F.col("_base")).alias("base_score"), "_own.score")
 
 

@@ -94,12 +94,14 @@ def test_toxicity_needs_only_positive_labels(spark):
 
 def test_bigram_scores_have_exact_word_counts(spark):
     training = rows_of(spark, "a b a", "A c", None)
-    found = {r.doc_id: r for r in ngram_model.score_texts(rows_of(spark, "a z", None, "c " * 500, "a b a"), training.select("text")).collect()}
+    clashing = {name: F.lit("old") for name in ("score", "base", "levels", "rare")}
+    docs = rows_of(spark, "a z", None, "c " * 500, "a b a").withColumns(clashing)
+    found = {r.doc_id: r for r in ngram_model.score_texts(docs, training.select("text")).collect()}
     total, distinct = 8, 4
     p = lambda c: np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
     assert [(found[i].n_tokens, found[i].n_known, found[i].train_tokens) for i in (1, 2, 3)] == [(3, 2, 8), (1, 1, 8), (501, 501, 8)]
     assert found[1].base_score == pytest.approx(p(3) + p(0) + p(3)) and found[3].base_score == pytest.approx(500 * p(1) + p(3))
-    assert all(r.score < 0 for r in found.values())
+    assert all(r.score < 0 and r.base == r.levels == r.rare == "old" for r in found.values())
 
 
 def test_license_notices_with_missing_words(spark):
