@@ -1,13 +1,18 @@
-"""License notices in documents.
+"""License texts and notices in documents.
 
-Winnowed fingerprints of the notices form an inverted index. A document's own
-fingerprints point to the notices and places that it may hold; a banded
-alignment of the words then says how much of the notice is there, and where.
+A notice of a sentence or two is looked up by one word that it can't do
+without, and aligned word by word. A license's full text is looked up by all
+runs of words that it shares with a document; those in the same order make a
+copy. SPDX tags are read as they stand.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +22,30 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 from .words import ALPHANUMERIC, Words, limit_batches, pieces, run_hashes
 
-#: Words in a fingerprint, and fingerprints of which the smallest is kept: any run of RUN + WINDOW - 1 shared words is found.
-RUN, WINDOW = 3, 2
+#: Notices of more words are compared by runs of RUN words.
+SHORT, RUN = 60, 3
 #: Inserted or missing words that an alignment may drift by.
 BAND = 8
 #: Least share of a notice's words, in order, that counts as a match.
 LEAST_COVERAGE = 0.7
 
-#: Short notices in common use, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
-    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-}
-
-
-def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Places of the fingerprints to keep: the smallest hash of every WINDOW neighbours, the last one of equals."""
-    if len(hashes) <= WINDOW:
-        return np.flatnonzero(hashes == hashes.min())[-1:] if len(hashes) else np.zeros(0, int)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[:, ::-1]
-    return np.unique(np.arange(len(views)) + WINDOW - 1 - views.argmin(axis=1))
+_ID = rb"[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?"
+#: An SPDX tag with its license expression.
+TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*\(*[ \t]*" + _ID + rb"(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+" + _ID + rb")*")
+#: The licenses of an expression; what follows WITH is an exception.
+TAGGED = re.compile(rb"(?<![A-Za-z0-9.+-])(WITH[ \t(]+)?(?!(?:AND|OR|WITH)\b)(" + _ID + rb")")
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """(license, wording) of the notices and full texts kept beside this module.
+
+    Licenses go by their SPDX identifier, or by the family's name where a
+    notice doesn't say which version. Words in braces must be in a match.
+    """
+    folder = files(__package__)
+    notices = [tuple(line.split("\t")) for line in folder.joinpath("license_notices.tsv").read_text("utf-8").splitlines()]
+    texts = sorted(folder.joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    return notices + [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts]
 
 
 def align(notice: list[int], text: list[int]) -> tuple[int, int, int]:
@@ -72,62 +72,154 @@ def align(notice: list[int], text: list[int]) -> tuple[int, int, int]:
     return best[1], -best[2], best[3]
 
 
+def rising(places: list[int]) -> list[int]:
+    """Indexes of a longest strictly rising part of ``places``."""
+    tails, ends, before = [], [], []
+    for i, place in enumerate(places):
+        k = bisect_left(tails, place)
+        before.append(ends[k - 1] if k else -1)
+        tails[k:k + 1], ends[k:k + 1] = [place], [i]
+    found, i = [], ends[-1]
+    while i >= 0:
+        found.append(i)
+        i = before[i]
+    return found[::-1]
+
+
+def copies(here: np.ndarray, there: np.ndarray, length: int, needed: float) -> Iterator[tuple[int, int, int]]:
+    """(words matched, first, last place) of each copy of a text of ``length`` words.
+
+    Run ``i`` stands at ``here[i]`` in the document and at ``there[i]`` in the
+    text. A copy may drift by a quarter of the text's words.
+    """
+    while RUN * len(np.unique(there)) >= needed:
+        shifts = here - there
+        values, counts = np.unique(shifts, return_counts=True)
+        away = np.abs(shifts - values[counts.argmax()])
+        near = np.flatnonzero(away <= max(BAND, length // 4))
+        chain = near[rising(there[near].tolist())]
+        matched = RUN + int(np.minimum(np.minimum(np.diff(here[chain]), np.diff(there[chain])), RUN).sum())
+        rest = away > BAND
+        if matched >= needed:
+            first, last = int(here[chain[0]]), int(here[chain[-1]]) + RUN - 1
+            yield matched, first, last
+            rest = (here < first) | (here > last)
+        here, there = here[rest], there[rest]
+
+
+def tagged_licenses(text: bytes) -> Iterator[tuple[str, int, int]]:
+    """(license, first byte, end byte) of each license named in an SPDX tag; the first one's place includes the tag."""
+    for tag in TAG.finditer(text):
+        begin = tag.start()
+        for name in TAGGED.finditer(text, text.index(b":", begin) + 1, tag.end()):
+            if not name[1]:
+                yield name[2].decode(), name.start(2) if begin is None else begin, name.end()
+                begin = None
+
+
+def places_in(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the ``hashes`` that are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(0, int)
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+
+
 class NoticeIndex:
-    """Notices by the fingerprints that they hold."""
-
-    def __init__(self, notices: dict[str, str]):
-        self.notices = {}
-        index = defaultdict(list)
-        for name, text in notices.items():
-            hashes = Words([text.encode()], ALPHANUMERIC).hashes
-            self.notices[name] = hashes.tolist()
-            runs = run_hashes(hashes, min(RUN, len(hashes))) if len(hashes) else hashes
-            for place, run in enumerate(runs.tolist()):
-                index[run].append((name, place))
-        self.index = dict(index)
-        self.known = np.array(sorted(index), dtype=np.uint64)
+    """Notices by the words or runs of words that lead to them."""
+
+    def __init__(self, notices: Iterable[tuple[str, str]]):
+        self.names, self.notices, self.marked = [], [], []
+        self.leads: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        runs = [np.zeros((3, 0), dtype=np.uint64)]
+        for number, (name, text) in enumerate(notices):
+            words = Words([text.encode()], ALPHANUMERIC)
+            hashes, lengths = words.hashes.tolist(), words.ends - words.starts
+            marked = [i for i, start in enumerate(words.starts.tolist()) if text.encode()[max(start - 1, 0):start] == b"{"]
+            self.names.append(name)
+            self.notices.append(hashes)
+            self.marked.append({hashes[i] for i in marked})
+            if len(hashes) > SHORT:
+                found = run_hashes(words.hashes, RUN)
+                runs.append(np.array([found, np.full(len(found), number, np.uint64), np.arange(len(found), dtype=np.uint64)]))
+                continue
+            # A match has a marked word, and one at least of any words that are more than may be missing.
+            spare = int(len(hashes) * (1 - LEAST_COVERAGE) + 1e-9) + 1
+            for i in sorted(marked or range(len(hashes)), key=lambda i: -lengths[i])[:1 if marked else spare]:
+                self.leads[hashes[i]] += [(number, at) for at, word in enumerate(hashes) if word == hashes[i]]
+        self.lead_words = np.array(sorted(self.leads), dtype=np.uint64)
+        keys, numbers, places = np.concatenate(runs, axis=1)
+        # Of equal runs in a text the last comes first, so that a rising chain takes one of them.
+        order = np.lexsort((-places.astype(np.int64), numbers, keys))
+        self.runs, self.run_notices, self.run_places = keys[order], numbers[order].astype(np.int64), places[order].astype(np.int64)
+
+    def short_matches(self, words: Words, texts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, notice, words matched, first, last word) of the notices of up to SHORT words."""
+        for place in places_in(self.lead_words, words.hashes).tolist():
+            text = int(texts[place])
+            for number, at in self.leads[int(words.hashes[place])]:
+                notice = self.notices[number]
+                a = max(int(words.bounds[text]), place - at - BAND)
+                window = words.hashes[a:min(int(words.bounds[text + 1]), place - at + len(notice) + BAND)].tolist()
+                if self.marked[number].issubset(window) and sum(map(set(window).__contains__, notice)) >= LEAST_COVERAGE * len(notice):
+                    matched, low, high = align(notice, window)
+                    if matched >= LEAST_COVERAGE * len(notice):
+                        yield text, number, matched, a + low, a + high
+
+    def long_matches(self, words: Words, texts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, notice, words matched, first, last word) of the longer notices."""
+        runs = run_hashes(words.hashes, RUN)
+        hits = places_in(self.runs, runs)
+        hits = hits[texts[hits] == texts[hits + RUN - 1]]
+        if not len(hits):
+            return
+        low, high = np.searchsorted(self.runs, runs[hits]), np.searchsorted(self.runs, runs[hits], "right")
+        counts = high - low
+        entries = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        here, there = np.repeat(hits, counts), self.run_places[entries]
+        pairs = texts[here] * len(self.notices) + self.run_notices[entries]
+        order = np.argsort(pairs, kind="stable")
+        here, there, pairs = here[order], there[order], pairs[order]
+        found, first = np.unique(pairs, return_index=True)
+        for pair, a, b in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(pairs)]):
+            text, number = divmod(pair, len(self.notices))
+            needed = LEAST_COVERAGE * len(self.notices[number])
+            if RUN * (b - a) >= needed:
+                for match in copies(here[a:b], there[a:b], len(self.notices[number]), needed):
+                    yield text, number, *match
 
     def search(self, encoded: list[bytes]) -> list[list[dict]]:
         """For each text its matches, the best one where several overlap."""
         words = Words(encoded, ALPHANUMERIC)
-        out: list[list[dict]] = [[] for _ in encoded]
-        runs = run_hashes(words.hashes, RUN)
-        kept = winnow(runs)
         texts = words.texts_of_words()
-        starts: dict[int, Counter] = defaultdict(Counter)
-        for place in kept[np.isin(runs[kept], self.known)].tolist():
-            if texts[place] == texts[place + RUN - 1]:
-                for name, at in self.index[int(runs[place])]:
-                    starts[int(texts[place])][name, place - at] += 1
-        for text, found in starts.items():
-            first, last = words.bounds[text], words.bounds[text + 1]
-            offset = sum(len(x) + 1 for x in encoded[:text])
-            matches = []
-            for name, start in found:
-                notice = self.notices[name]
-                a, b = max(first, start - BAND), min(last, start + len(notice) + BAND)
-                matched, low, high = align(notice, words.hashes[a:b].tolist())
-                if matched >= LEAST_COVERAGE * len(notice):
-                    matches.append((matched, matched / len(notice), name, int(words.starts[a + low] - offset), int(words.ends[a + high] - offset)))
+        offsets = np.cumsum([0, *(len(x) + 1 for x in encoded)]).tolist()
+        matches: list[set[tuple]] = [set() for _ in encoded]
+        for found in (self.short_matches(words, texts), self.long_matches(words, texts)):
+            for text, number, matched, low, high in found:
+                if self.marked[number].issubset(words.hashes[low:high + 1].tolist()):
+                    matches[text].add((matched, matched / len(self.notices[number]), self.names[number], int(words.starts[low]) - offsets[text], int(words.ends[high]) - offsets[text]))
+        out = []
+        for text, found in zip(encoded, matches):
+            for name, begin, end in tagged_licenses(text):
+                found.add((len(Words([text[begin:end]], ALPHANUMERIC).hashes), 1.0, name, begin, end))
             taken: list[dict] = []
-            for matched, coverage, name, begin, end in sorted(set(matches), key=lambda m: (-m[0] * m[1], m[2], m[3])):
+            for matched, coverage, name, begin, end in sorted(found, key=lambda m: (-m[0] * m[1], m[2], m[3])):
                 if all(end <= x["first_byte"] or begin >= x["end_byte"] for x in taken):
                     taken.append({"license": name, "coverage": coverage, "words": matched, "first_byte": begin, "end_byte": end})
-            out[text] = sorted(taken, key=lambda x: x["first_byte"])
+            out.append(sorted(taken, key=lambda x: x["first_byte"]))
         return out
 
 
 MATCHES = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("words", pa.int32()), ("first_byte", pa.int32()), ("end_byte", pa.int32())]))
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
-    """``docs`` with ``licenses``: for each notice found its name, share of its words, and place in the UTF-8 text.
+def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """``docs`` with ``licenses``: for each notice found its license, share of its words, and place in the UTF-8 text.
 
-    A notice counts from LEAST_COVERAGE on. Repeats are all listed. Null and
+    ``notices`` are (license, wording), as in known_notices(). A notice counts from LEAST_COVERAGE on. Repeats are all listed. Null and
     empty texts have none.
     """
     limit_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(NOTICES if notices is None else notices))
+    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(known_notices() if notices is None else notices))
 
     @F.arrow_udf("array<struct<license: string, coverage: double, words: int, first_byte: int, end_byte: int>>")
     def search(texts: pa.Array) -> pa.Array:

@@ -112,6 +112,20 @@ def test_license_notices_with_missing_words(spark):
     assert "é Released under the MIT License. x".encode()[match.first_byte:match.end_byte].decode() == "Released under the MIT License"
 
 
+def found_licenses(*texts):
+    return [[m["license"] for m in found] for found in licenses.NoticeIndex(licenses.known_notices()).search([t.encode() for t in texts])]
+
+
+def test_license_texts_and_tags():
+    texts = {name: text for name, text in licenses.known_notices() if len(text) > 600}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "Apache-2.0", "GPL-3.0"} <= set(texts)
+    assert found_licenses(*texts.values()) == [[name] for name in texts]
+    mit = texts["MIT"].replace("the Software", "this Program", 1)
+    assert found_licenses(f"Copyright (c) Ann. All rights reserved.\n\n{mit}\n{prose(50)}\n{mit}", prose(3000)) == [["LicenseRef-all-rights-reserved", "MIT", "MIT"], []]
+    assert found_licenses("// SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0\nx", "# SPDX-License-Identifier: 0BSD.") == [
+        ["MIT", "Apache-2.0", "GPL-2.0-only"], ["0BSD"]]
+
+
 @pytest.mark.parametrize("text", ["", "plain", "<|im_end|>\n<|im_start|>user\nx", r"<\|im_end|>", r"<\\| <n| <\n|", "<|", "a\nb"])
 def test_chat_turns_read_back_unchanged(text):
     # Made-up turns that hold the template's own control strings.
