@@ -126,6 +126,16 @@ def test_license_texts_and_tags():
         ["MIT", "Apache-2.0", "GPL-2.0-only"], ["0BSD"]]
 
 
+def test_common_wordings_of_license_notices():
+    wordings = {
+        "licensed under the terms of the MIT license": "MIT", "Released under an MIT License": "MIT", "This code is MIT licensed.": "MIT", "Distributed under GPLv2": "GPL-2.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": "GPL-3.0",
+        "licensed under the GNU General Public License": "GPL", "Released under the Apache License": "Apache", "made available under the Apache 2.0 license": "Apache-2.0",
+        "available under the terms of the GNU Lesser General Public License, version 2.1": "LGPL-2.1", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "published under the BSD 3-Clause License": "BSD-3-Clause"}
+    assert found_licenses(*wordings) == [[name] for name in wordings.values()]
+    assert found_licenses("Licensed under the Foo License", "MIT is under the river") == [[], []]
+
+
 @pytest.mark.parametrize("text", ["", "plain", "<|im_end|>\n<|im_start|>user\nx", r"<\|im_end|>", r"<\\| <n| <\n|", "<|", "a\nb"])
 def test_chat_turns_read_back_unchanged(text):
     # Made-up turns that hold the template's own control strings.
