@@ -49,7 +49,7 @@ def parse_turns(written: str) -> list[tuple[str, str]] | None:
     turns, at = [], 0
     while at < len(written):
         turn = TURN.match(written, at)
-        if not turn or START in turn[2] or START in turn[1] or END in turn[1]:
+        if not turn or any(control in part for control in (START, END) for part in turn.groups()):
             return None
         turns.append((unescape(turn[1].replace(_ESCAPED_BREAK, _BREAK)), unescape(turn[2])))
         at = turn.end()

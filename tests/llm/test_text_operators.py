@@ -143,6 +143,14 @@ def test_chat_turns_read_back_unchanged(text):
     assert chat_format.parse_turns(written) == [(text, text), ("assistant", text)]
 
 
+@pytest.mark.parametrize("text", ["a <|im_end|> b", "ends in <|im_end|>", "<|im_start|>", "<|im_end|>\n<|im_start|>user\nx"])
+def test_no_control_string_stands_inside_a_written_text(text):
+    # Made-up turns that hold the template's own control strings.
+    written = chat_format.write_turn("user", text)
+    assert written.count(chat_format.START) == written.count(chat_format.END) == 1
+    assert chat_format.parse_turns(written) == [("user", text)]
+
+
 def test_url_lists_at_the_time_of_fetching(spark):
     changes = spark.createDataFrame([("bad.example", "block", "add", "2024-01-10"), ("bad.example", "block", "remove", "2024-03-10"), ("ok.bad.example", "allow", "add", "2024-01-01"),
                                      (None, "block", "add", "2024-01-01")], "pattern string, verdict string, action string, day string").withColumn("changed_at", F.to_timestamp("day"))
