@@ -128,7 +128,8 @@ class Encoder:
         if UNCOMMON.search(text):
             plain = self.library.normalizer.normalize_str(text)
             return [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
-        return unicodedata.normalize("NFC", text).lower().split()
+        # str.lower() would write a sigma that ends a word in its final form; the tokenizer doesn't.
+        return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split()
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []

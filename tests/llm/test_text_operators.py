@@ -32,6 +32,16 @@ def test_encoding_equals_the_tokenizer_library(spark):
         assert found[i].decoded_text == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("text", ["\u0394\u03a3 modulator", "\u039f\u0394\u039f\u03a3", "\u03a3 \u03c2 A\u03a3."])
+def test_greek_capitals_are_encoded_as_the_tokenizer_library_does(text):
+    from tokenizers import Tokenizer
+    source = bpe.read_tokenizer()
+    library, encoder = Tokenizer.from_str(source), bpe.Encoder(source)
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text) == ids
+    assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
+
+
 def test_exact_duplicates_ignore_white_space_only(spark):
     docs = rows_of(spark, "a b", "a\n\tb", "a  b", "A b", None, "", "a b").unionByName(
         spark.createDataFrame([(None, "a b", "x"), (4, "A b", "x"), (None, "z", "x")], SCHEMA))
