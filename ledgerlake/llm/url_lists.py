@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 #: Intervals are cut at these periods, so that a capture meets only the entries of its own period.
 PERIOD_DAYS = 30
-#: Labels of a host that entries may name, from the right.
-DEPTH = 6
 
 
 def host_of(url: Column) -> Column:
@@ -56,10 +54,10 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     active = entry_intervals(changes).withColumn("period", F.explode(F.sequence(
         period_of(F.col("valid_from")), F.coalesce(period_of(F.col("valid_to")), last))))
     labels = F.split("host", r"\.")
-    keys = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(DEPTH))), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    keys = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
     moments = (pages.where("host is not null and fetched_at is not null").select("host", "fetched_at").distinct()
                .withColumn("period", period_of(F.col("fetched_at"))))
-    asked = moments.withColumn("pattern", F.explode(F.array_union(keys, F.array("host"))))
+    asked = moments.withColumn("pattern", F.explode(keys))
     decisive = F.max(F.struct(F.length("pattern").alias("length"), (F.col("verdict") == "allow").alias("allowed"), "pattern", "verdict", F.col("valid_from").alias("listed_since")))
     judged = (asked.join(active, ["pattern", "period"]).where("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)")
               .groupBy("host", "fetched_at").agg(decisive.alias("found")))

@@ -171,6 +171,12 @@ def test_url_lists_at_the_time_of_fetching(spark):
     assert sorted((r.page_id, r.blocked) for r in judged) == [(1, False), (2, True), (3, False), (4, False), (5, False), (6, False), (7, False), (7, False)]
 
 
+def test_url_list_entries_cover_hosts_at_any_depth(spark):
+    changes = spark.sql("select 'c.d.e.f.g.bad.example' pattern, 'block' verdict, 'add' action, timestamp '2024-01-01' changed_at")
+    captures = spark.sql("select 1 page_id, 'http://a.b.c.d.e.f.g.bad.example/x' url, timestamp '2024-01-02' fetched_at")
+    assert [r.blocked for r in url_lists.judge_captures(captures, changes).collect()] == [True]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = rows_of(spark, "x").where("false")
     for result in (bpe.tokenize_documents(docs), exact_duplicates.drop_exact_duplicates(docs), near_duplicates.drop_near_duplicates(docs), licenses.scan_licenses(docs),
