@@ -23,11 +23,12 @@ _OFFSET_BITS = 33  # monotonically_increasing_id keeps the row index in the low
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, kind: str = "int") -> DataFrame:
     """``df`` with ``name`` = 1-based position in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the numbers
-    to be reproducible.
+    to be reproducible. ``kind`` is the type of the numbers; name ``bigint`` for
+    tables that may hold more than two thousand million rows.
     """
     spark = df.sparkSession
     shared_dir(spark)  # checkpoint() below needs the shared folder registered
@@ -42,5 +43,5 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _OFFSET_BITS)
     return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + local + 1).cast("int"))
+            .withColumn(name, (F.col("_off") + local + 1).cast(kind))
             .drop("_pid", "_mid", "_off"))
