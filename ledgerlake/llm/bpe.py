@@ -163,9 +163,9 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return _encoders[key]
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The text of a tokenizer file; by default the word tokenizer in $TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The text of a tokenizer file; by default that of the given name in $TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
