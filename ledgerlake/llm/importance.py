@@ -52,9 +52,10 @@ def feature_buckets(texts: pa.Array, longest: int, buckets: int) -> Iterator[tup
     """For runs of 1, 2 .. ``longest`` words: the text that each run is in, and its bucket."""
     split = pc.split_pattern_regex(pc.ascii_lower(texts), BETWEEN)
     numbered = pc.list_flatten(split).dictionary_encode()
-    words = [word.encode() for word in numbered.dictionary.to_pylist()]
+    words = numbered.dictionary.cast(pa.binary()).to_pylist()
     codes, of = numbered.indices.to_numpy().astype(np.int64), pc.list_parent_indices(split).to_numpy()
-    full = np.array([word != b"" for word in words], dtype=bool)[codes]
+    # Text that begins or ends between words has an empty one there.
+    full = codes != numbered.dictionary.index("").as_py()
     codes, of = codes[full], of[full]
     runs, checksums = codes, [zlib.crc32(word) for word in words]
     yield of, np.array(checksums, dtype=np.int64)[runs] % buckets

@@ -12,11 +12,15 @@ count of each is a vector of fixed length, however many documents there are.
 
 from __future__ import annotations
 
+import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,10 @@ SLICE, FAN_IN, LEVELS = 8192, 64, 3
 #: Neither tokenizer has tokens that reach over such a place.
 CHUNK = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
 OVER_SPACE = re.compile("[^▁]▁")
+#: Chunks of Latin text that end in a character other than white space, so that they can be encoded as one text.
+COMMON = re.compile(r"[\x00-\u024f]{1,64}(?<!\s)")
+#: How byte-level tokenizers split text.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
@@ -88,22 +96,49 @@ def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Tokenizers:
-    """A byte-level tokenizer (A, a JSON file) and a sentencepiece model (B), and the bytes of their tokens."""
+    """A byte-level tokenizer (A, a JSON file) and a sentencepiece model (B), and the bytes of their tokens.
+
+    The file's own library is slow on short strings. Where tokens are ranked by
+    their ids, tiktoken gives the same ids for common text in a fraction of the time.
+    """
 
     def __init__(self, json_a: str, model_b: bytes):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(json_a), SentencePieceProcessor(model_proto=model_b)
         self.a.encode_special_tokens = True
         value = {character: byte for byte, character in enumerate(byte_characters())}
-        self.bytes_a = {i: bytes(map(value.__getitem__, token)) for token, i in self.a.get_vocab(with_added_tokens=False).items() if set(token) <= value.keys()}
+        special = {token.content for token in self.a.get_added_tokens_decoder().values()}
+        vocabulary = {token: i for token, i in self.a.get_vocab().items() if token not in special}
+        self.bytes_a = {i: bytes(map(value.__getitem__, token)) for token, i in vocabulary.items()}
+        merged = [vocabulary["".join(pair)] for pair in json.loads(json_a)["model"]["merges"]]
+        self.ranked = merged == sorted(merged)
+        self.fast_a = Encoding("a", pat_str=PATTERN, mergeable_ranks={token: i for i, token in self.bytes_a.items()}, special_tokens={})
         pieces_b = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = {i: bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces_b) if not self.b.is_control(i) and not self.b.is_unknown(i)}
-        #: B adds no space to an empty text, so the chunk of a single space at the end of a text gets its token here.
-        self.space = self.b.piece_to_id("▁")
+        self.lengths_a, self.lengths_b = (np.array([len(spelt.get(i, b"")) for i in range(max(spelt) + 1)]) for spelt in (self.bytes_a, self.bytes_b))
         self.splits = not any(map(OVER_SPACE.search, pieces_b))
+        self.space = self.b.piece_to_id("▁")
+
+    def is_rare(self, chunk: str) -> bool:
+        return not (self.ranked and COMMON.fullmatch(chunk))
+
+    def encode_a(self, chunks: list[str]) -> np.ndarray:
+        """The ids of all chunks, one after the other; the rare ones must come last."""
+        common = bisect_left(chunks, True, key=self.is_rare)
+        ids = self.fast_a.encode_ordinary("".join(chunks[:common]))
+        rare = self.a.encode_batch_fast(chunks[common:], add_special_tokens=False)
+        return np.array([*ids, *chain.from_iterable(x.ids for x in rare)], dtype=np.int64)
+
+    def encode_b(self, chunks: list[str]) -> list[list[int]]:
+        """The ids of each chunk. B adds the first space by itself, but not to an empty text."""
+        return [ids or [self.space] for ids in self.b.encode([chunk[1:] for chunk in chunks], num_threads=1)]
+
+    def spell_b(self, ids: list[list[int]], chunks: list[str]) -> bool:
+        return b"".join(map(self.bytes_b.get, chain.from_iterable(ids), repeat(b""))) == "".join(chunks).encode()
 
     def possible_pairs(self) -> np.ndarray:
         """The keys of all pairs of which one token is the end of the other."""
@@ -120,6 +155,11 @@ class Tokenizers:
         return pair_keys(a, b)
 
 
+def joined(values: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
+    """Runs of strings that end at the given places, each as one string."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values), separator)
+
+
 class Aligner:
     """Aligns texts chunk by chunk, and remembers each chunk by its place in the columns below."""
 
@@ -138,34 +178,31 @@ class Aligner:
         self.links = np.zeros(0, dtype=np.int64)
 
     def learn(self, chunks: list[str]) -> None:
-        """Align chunks; each begins with a space, which B adds by itself."""
+        """Align chunks, all of them as one sequence of tokens: each begins with a space, and both sides end where it ends."""
         t = self.tokenizers
-        encoded_a = t.a.encode_batch_fast(chunks, add_special_tokens=False)
-        encoded_b = [ids or [t.space] for ids in t.b.encode([chunk[1:] for chunk in chunks], num_threads=1)]
-        sizes, last_a, last_b = [], [], []
-        for chunk, a, b in zip(chunks, encoded_a, encoded_b):
-            place = self.places[chunk] = len(self.places)
-            self.chars += len(chunk)
-            a, groups = a.ids, []
-            bytes_a, bytes_b = [t.bytes_a[i] for i in a], [t.bytes_b.get(i, b"") for i in b]
-            if not b"".join(bytes_a) == b"".join(bytes_b) == chunk.encode():
-                self.wrong.add(place)
-                a = []
-            j = first_a = first_b = end_a = end_b = 0
-            for i, token in enumerate(a, 1):
-                end_a += len(token := bytes_a[i - 1])
-                while end_b < end_a:
-                    end_b += len(bytes_b[j])
-                    j += 1
-                if end_a == end_b:
-                    groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                    last_a.append(a[i - 1])
-                    last_b.append(b[j - 1])
-                    first_a, first_b = i, j
-            self.groups.append(";".join(groups))
-            sizes.append((len(a), len(b), len(groups)))
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, dtype=np.int64)])
-        self.links = np.concatenate([self.links, self.numbers.numbers(pair_keys(np.array(last_a, dtype=np.int64), np.array(last_b, dtype=np.int64)))])
+        written = chunks = sorted(chunks, key=t.is_rare)
+        lengths = np.fromiter(map(len, map(str.encode, chunks)), dtype=np.int64, count=len(chunks))
+        ids_b = t.encode_b(chunks)
+        if not t.spell_b(ids_b, chunks):
+            for k, chunk in enumerate(chunks):
+                if not t.spell_b(ids_b[k : k + 1], [chunk]):
+                    # Its text gets no tokens, so any chunk will do in its place.
+                    self.wrong.add(len(self.places) + k)
+                    written = [*written[:k], " ", *written[k + 1 :]]
+                    ids_b[k], lengths[k] = [t.space], 1
+        a = t.encode_a(written)
+        n_b = np.fromiter(map(len, ids_b), dtype=np.int64, count=len(chunks))
+        b = np.fromiter(chain.from_iterable(ids_b), dtype=np.int64, count=n_b.sum())
+        ends_a = np.cumsum(t.lengths_a[a])
+        n_a = np.diff(np.searchsorted(ends_a, np.cumsum(lengths), "right"), prepend=0)
+        _, last_a, last_b = np.intersect1d(ends_a, np.cumsum(t.lengths_b[b]), assume_unique=True, return_indices=True)
+        groups = pc.binary_join_element_wise(joined(pa.array(a).cast(pa.string()), last_a + 1, ","), joined(pa.array(b).cast(pa.string()), last_b + 1, ","), "|")
+        ends = np.searchsorted(last_a, np.cumsum(n_a))
+        self.groups += joined(groups, ends, ";").to_pylist()
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, np.diff(ends, prepend=0)], axis=1)])
+        self.links = np.concatenate([self.links, self.numbers.numbers(pair_keys(a[last_a], b[last_b]))])
+        self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks))))
+        self.chars += sum(map(len, chunks))
 
     def chunks_of(self, texts: list[bytes]) -> tuple[list[int], np.ndarray]:
         """The chunks of all texts, by place, and how many each text has. Empty texts and those with a wrong chunk have none."""
