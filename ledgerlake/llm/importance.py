@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import global_row_number
+from ..session import shared_dir
 from ..tables import read_table
 from .words import PIECE_BYTES, limit_batches
 
@@ -130,7 +131,9 @@ def importance_ranks(docs: DataFrame, target: DataFrame, longest: int = 2, bucke
         return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in joined], ["n_words", "n_features", "weight"])
 
     weighed = docs.select("doc_id", weigh(F.coalesce("text", F.lit(""))).alias("w")).select("doc_id", "w.*")
-    scored = weighed.withColumn("score", F.col("weight") + noise("doc_id", seed))
+    # Stored, as finding the ranges for a sort reads all rows once more.
+    shared_dir(spark)
+    scored = weighed.withColumn("score", F.col("weight") + noise("doc_id", seed)).checkpoint()
     # Documents that are too short are sorted behind all others, so that a rank counts the others only.
     enough = F.col("n_words") >= least_words
     ranked = global_row_number(scored, [enough.desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_last()], "rank", kind="bigint")

@@ -81,7 +81,8 @@ def count_tokens(docs: DataFrame, cache: str, model: bytes | None = None, contex
     chosen = keyed.withColumn("copy", F.struct("content", "doc_id")).join(missing.select(F.struct("content", "doc_id").alias("copy")), "copy", "left_semi")
     (chosen.select(F.lit(version).alias("tokenizer"), "content", count("text").alias("n_tokens"))
      .write.mode("append").partitionBy("tokenizer").parquet(cache))
-    counts = stored().groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    # Dealt out anew, so that the join can split a text with very many copies among several tasks.
+    counts = stored().groupBy("content").agg(F.max("n_tokens").alias("n_tokens")).repartition("content")
     return keyed.drop("text").join(counts, "content", "left").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context).alias("over_limit"))
 
 
