@@ -1,9 +1,8 @@
 """Generic cleaning and imputation operators.
 
-Imputations compute their statistics (exact medians) per group with a
-distributed aggregate *before* filling anything and join them back on the
-group key, so a fill never depends on values filled earlier in the same step
-and no group is gathered in one place.
+Imputations compute their statistics (exact medians) per group *before* filling
+anything, so a fill never depends on values filled earlier in the same step. The
+medians are looked up where the rows are; rows aren't gathered by group.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import repair_mojibake
-from .stats import exact_median
+from .stats import exact_median, join_lookup
 
 
 def normalize_column_names(df: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
@@ -49,26 +48,27 @@ def null_out_of_range(df: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c).between(lo, hi), F.col(c)) for c, (lo, hi) in bounds.items()})
 
 
-def impute_group_median(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
+def impute_group_median(df: DataFrame, col: str, keys: Sequence[str], name: str | None = None) -> DataFrame:
     """Fill NULLs with the exact median of the same group; present values never change.
 
     Rows whose group key is NULL keep their value (a NULL key matches no group).
+    The result replaces ``col``, or is added as ``name``.
     """
-    med = exact_median(df.select(*keys, col), keys, col, "_median")
-    filled = df.join(med, list(keys), "left")
-    return filled.withColumn(col, F.coalesce(F.col(col), F.col("_median"))).drop("_median").select(*df.columns)
+    medians = exact_median(df.dropna(subset=list(keys)), keys, col, "_median")
+    filled = F.coalesce(F.col(col).cast("double"), F.col("_median"))
+    return join_lookup(df, medians, keys).withColumn(name or col, filled).select(*df.columns, *([name] if name else []))
 
 
 def impute_with_fallback(df: DataFrame, col: str, keys: Sequence[str], mask: Column,
-                         population: Column) -> DataFrame:
+                         population: Column, name: str | None = None) -> DataFrame:
     """For rows selected by ``mask``, fill ``col`` from the group median over all
     rows, else from the median over the ``population`` rows; both medians are
-    taken before any fill. Other rows are unchanged."""
-    med = exact_median(df.select(*keys, col), keys, col, "_group")
+    taken before any fill. Other rows are unchanged. The result replaces ``col``,
+    or is added as ``name``."""
+    medians = exact_median(df.dropna(subset=list(keys)), keys, col, "_group")
     overall = exact_median(df.where(population), [], col, "_median").scalar()
-    joined = df.join(med, list(keys), "left")
     value = F.when(mask & F.col(col).isNull(), F.coalesce(F.col("_group"), overall)).otherwise(F.col(col))
-    return joined.withColumn(col, value).drop("_group").select(*df.columns)
+    return join_lookup(df, medians, keys).withColumn(name or col, value).select(*df.columns, *([name] if name else []))
 
 
 def repair_text(df: DataFrame, columns: Sequence[str], lossy: bool = False) -> DataFrame:

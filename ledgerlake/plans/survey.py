@@ -7,7 +7,7 @@ Each cleaning step is a column expression or an aggregate joined back:
   data columns or ``national_id`` (NULL ids form one group, which the partial
   aggregate collapses map-side however large it is);
 * medians are exact and distributed (:func:`exact_quantiles`), computed per
-  group before any fill and joined back on the group key;
+  group before any fill and looked up where the rows are;
 * whole-job runs checkpoint between imputation steps to cut the lineage, since
   each step reads its input twice (once for the medians, once for the rows).
 """
@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import date_from_parts
 from ..functions.text import capitalize, digits_only, repair_mojibake, squeeze_spaces, strip
+from ..operators.cleaning import impute_group_median, impute_with_fallback
 from ..operators.current import latest_per_key
 from ..operators.profile import duplicate_rows
 from ..operators.stats import exact_quantiles
@@ -216,15 +217,6 @@ SELECT row_no, f AS has_car_filled, annual_km,
 
 # ---------------------------------------------------------------- imputation
 
-def fill_group_median(df: DataFrame, value: str, keys: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: the exact median of non-NULL ``value`` over rows with equal keys.
-
-    Rows with a NULL key get NULL (a NULL key matches no group).
-    """
-    medians = exact_quantiles(df.select(*keys, value), keys, value, [0.5], [name])
-    return df.join(medians, list(keys), "left")
-
-
 def title_key(title: Column) -> Column:
     return F.lower(F.trim(title))
 
@@ -234,10 +226,9 @@ def survey_salary_impute(spark: SparkSession, source: str) -> DataFrame:
     rows = dedup_rows(survey(spark, source)).select(
         "row_no", "grade", title_key(F.col("job_title")).alias("title"),
         clean_salary(F.col("monthly_salary")).alias("salary"))
-    med = fill_group_median(rows, "salary", ["title", "grade"], "_med")
-    filled = F.coalesce(F.col("salary").cast("double"), F.col("_med"))
-    return med.select("row_no", "salary", filled.alias("salary_filled"),
-                      (F.col("salary").isNull() & filled.isNotNull()).alias("imputed"))
+    filled = impute_group_median(rows, "salary", ["title", "grade"], "salary_filled")
+    return filled.select("row_no", "salary", "salary_filled",
+                         (F.col("salary").isNull() & F.col("salary_filled").isNotNull()).alias("imputed"))
 
 
 def impute_km(df: DataFrame) -> DataFrame:
@@ -245,15 +236,8 @@ def impute_km(df: DataFrame) -> DataFrame:
 
     Applies to owners who gave their fuel use; both medians are taken first.
     """
-    city_med = exact_quantiles(df.select("city", "annual_km").where(F.col("city").isNotNull()),
-                               ["city"], "annual_km", [0.5], ["_city_med"])
-    owners = df.where(F.col("has_car")).select("annual_km")
-    global_med = exact_quantiles(owners, [], "annual_km", [0.5], ["_median"]).scalar()
-    needs = F.col("has_car") & F.col("annual_km").isNull() & F.col("litres_per_100km").isNotNull()
-    joined = df.join(city_med, "city", "left")
-    km = F.coalesce(F.col("annual_km"),
-                    F.when(needs, F.coalesce(F.col("_city_med"), global_med)))
-    return joined.withColumn("km_filled", km).drop("_city_med")
+    needs = F.coalesce(F.col("has_car") & F.col("litres_per_100km").isNotNull(), F.lit(False))
+    return impute_with_fallback(df, "annual_km", ["city"], needs, F.col("has_car"), "km_filled")
 
 
 def survey_km_impute(spark: SparkSession, source: str) -> DataFrame:
@@ -279,12 +263,9 @@ def build_birth_dates(df: DataFrame) -> DataFrame:
     """Impossible birth parts nulled, missing years imputed by title, dates built."""
     b = df.withColumns({c: bound(c) for c in BIRTH_BOUNDS}).withColumn(
         "_title", title_key(F.col("job_title")))
-    med = fill_group_median(b, "birth_year", ["_title"], "_year_med")
-    year = F.coalesce(F.col("birth_year"), F.col("_year_med"))
-    return (med.withColumn("year_filled", year)
-            .withColumn("birth_date", date_from_parts(F.col("year_filled"), F.col("birth_month"),
-                                                      F.col("birth_day")))
-            .drop("_title", "_year_med"))
+    filled = impute_group_median(b, "birth_year", ["_title"], "year_filled")
+    return (filled.withColumn("birth_date", date_from_parts(F.col("year_filled"), F.col("birth_month"), F.col("birth_day")))
+            .drop("_title"))
 
 
 def survey_birth_dates(spark: SparkSession, source: str) -> DataFrame:
@@ -375,9 +356,11 @@ def column_value_counts(df: DataFrame, columns: Sequence[str], top: int) -> Data
                  F.lit(c in bools).alias("is_bool")) for c in columns])))
     counts = long.groupBy("column_name", "value", "is_bool").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc_nulls_last("value"))
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    return (ranked.where(F.col("is_bool") | (F.col("rank") <= top))
-            .select("column_name", "rank", "value", "rows"))
+    ranked = counts.withColumn("rank", F.row_number().over(order))
+    # A boolean column has three values at most. With one limit for all columns, each task
+    # passes on its own top values only, and no task sorts all values of a column.
+    return (ranked.where((F.col("rank") <= max(top, 3)) & (F.col("is_bool") | (F.col("rank") <= top)))
+            .select("column_name", F.col("rank").cast("int").alias("rank"), "value", "rows"))
 
 
 def survey_column_profile(spark: SparkSession, source: str, top: int = 15) -> DataFrame:
@@ -655,18 +638,14 @@ def clean_survey(df: DataFrame, blocklist: Sequence[str] = (), checkpoint: bool
         "job_title": capitalize(strip(F.col("job_title"))),
     })
     rows = cut(reconcile_children(rows))
-    rows = fill_group_median(rows.withColumn("_title", title_key(F.col("job_title"))),
-                             "salary", ["_title", "grade"], "_med")
-    rows = cut(rows.withColumn("salary_filled", F.coalesce(F.col("salary").cast("double"), F.col("_med")))
-               .drop("_med"))
+    rows = rows.withColumn("_title", title_key(F.col("job_title")))
+    rows = cut(impute_group_median(rows, "salary", ["_title", "grade"], "salary_filled"))
     rows = infer_car_flag(rows).withColumns({"has_car": F.col("has_car_filled"),
                                              "litres_per_100km": F.col("litres_filled")}) \
         .drop("has_car_filled", "litres_filled")
     rows = cut(impute_km(rows).withColumn("annual_km", F.col("km_filled")).drop("km_filled"))
-    rows = fill_group_median(rows, "city_temperature", ["city"], "_t")
-    rows = rows.withColumn("city_temperature", F.coalesce("city_temperature", "_t")).drop("_t")
-    rows = fill_group_median(rows, "children", ["_title"], "_c")
-    rows = cut(rows.withColumn("children", F.coalesce("children", "_c")).drop("_c"))
+    rows = impute_group_median(rows, "city_temperature", ["city"])
+    rows = cut(impute_group_median(rows, "children", ["_title"]))
     return build_birth_dates(rows).drop("_title")
 
 
