@@ -1,29 +1,23 @@
 """City distances and greedy trip routing.
 
 The labelled distance matrix (CSV: a header of column cities, then one line
-per row city) becomes an edge table ``(src, dst, km)``. Trips are routed all
-at once: every round moves each unfinished trip one hop to its nearest
-unvisited city (ties by name) with a map-only lookup in the broadcast table of
-each city's sorted neighbours, so a city where many trips stand at once is not
-a hot shuffle key and rounds do not shuffle. The loop runs at most
-``cities - 1`` rounds over the distinct endpoint pairs (a route depends only
-on its endpoints); the pair state is checkpointed each round to keep the plan
-short, and only an "any pair still walking?" check reaches the driver.
+per row city) becomes an edge table ``(src, dst, km)``. A greedy walk always goes
+on to the nearest city that it hasn't visited, so where a trip wants to go only
+decides where its walk ends. One tour through all cities is therefore folded for
+each city, over a map of every city's sorted neighbours, and a trip takes the
+part of its origin's tour up to its destination.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-
-# Endpoint pairs kept per partition of the routing state.
-PAIRS_PER_PARTITION = 100_000
 from ..sources.feeds import feed_lines, split_records
 
+
 def matrix_to_edges(lines: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Edges of a labelled square matrix given as CSV lines (header first)."""
     fields = lines.select("file_name", "line_no", F.split(F.col("line"), ",", -1).alias("f"))
@@ -32,7 +26,7 @@ def matrix_to_edges(lines: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     body = (fields.where(F.col("line_no") > 1)
             .select("file_name", F.col("f")[0].alias("src"), F.posexplode("f").alias("pos", "raw"))
             .where(F.col("pos") > 0))
-    edges = (body.join(F.broadcast(header), ["file_name", "pos"])
+    edges = (body.join(header, ["file_name", "pos"])
              .select(F.trim("src").alias("src"), F.trim("dst").alias("dst"),
                      F.trim("raw").try_cast("double").alias("km"))
              .where(F.col("src") != F.col("dst")))
@@ -46,72 +40,46 @@ def distance_edges(spark: SparkSession, source: str, exclude: Sequence[str] = ()
     return matrix_to_edges(feed_lines(spark, source, "distances"), exclude)
 
 
-def route_pairs(pairs: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Greedy walks for distinct ``(origin, destination)`` pairs of known cities.
+def greedy_tours(edges: DataFrame) -> DataFrame:
+    """Per city ``origin``: the greedy walk from there, as ``tour`` of (city, km from the origin).
 
-    Each city's neighbours are sorted once by (km, name) -- one list per
-    matrix row, so bounded by the matrix width -- and broadcast after a size
-    check. A round is then map-only: every pair still walking looks up the
-    neighbours of its current city and takes the first one not yet visited.
-    One state table holds every pair; finished pairs pass through unchanged.
-    Returns ``origin, destination, path, km, status`` with status 'ok' or
-    'no_route' (no unvisited neighbour was left before the destination).
+    Each stop is the nearest city not visited yet; of equally near ones, the
+    name that sorts first. The tour ends where no such city is left.
     """
-    spark = pairs.sparkSession
-    shared_dir(spark)
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-pairs.count() // PAIRS_PER_PARTITION)))
-    state = pairs.repartition(parts, "origin", "destination").select(
-        "origin", "destination", F.array("origin").alias("path"), F.lit(0.0).alias("km"),
-        F.col("origin").alias("current"),
-        F.when(F.col("origin") == F.col("destination"), F.lit("ok")).alias("status")).checkpoint()
-    neighbours = (
-        edges.where(F.col("km").isNotNull())
-        .groupBy(F.col("src").alias("current"))
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("km"), F.col("dst")))).alias("_nbrs")))
-    rounds = max_rounds if max_rounds is not None else edges.select("src").distinct().count()
-    for _ in range(max(rounds, 0)):
-        if state.where(F.col("status").isNull()).isEmpty():
-            break
-        walking = F.col("status").isNull()
-        unvisited = F.filter("_nbrs", lambda n: ~F.array_contains(F.col("path"), n["dst"]))
-        nxt = F.when(walking, F.try_element_at(unvisited, F.lit(1)))
-        stepped = (state.join(neighbours, "current", "left").withColumn("_next", nxt)
-                   .select("origin", "destination",
-                           F.when(F.col("_next").isNotNull(), F.concat("path", F.array(F.col("_next.dst"))))
-                           .otherwise(F.col("path")).alias("path"),
-                           F.coalesce(F.col("km") + F.col("_next.km"), F.col("km")).alias("km"),
-                           F.coalesce(F.col("_next.dst"), F.col("current")).alias("current"),
-                           F.coalesce(F.col("status"),
-                                      F.when(F.col("_next").isNull(), F.lit("no_route"))
-                                      .when(F.col("_next.dst") == F.col("destination"), F.lit("ok"))).alias("status")))
-        # Cached first so the checkpoint writes what the count computed.
-        previous, state = state, stepped.persist().checkpoint()
-        previous.unpersist()
-    final = F.coalesce(F.col("status"), F.lit("no_route"))
-    ok = final == "ok"
-    return state.select("origin", "destination", F.when(ok, F.col("path")).alias("path"),
-                        F.when(ok, F.col("km")).alias("km"), final.alias("status"))
-
-
-def route_trips(trips: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    known = edges.where(F.col("km").isNotNull())
+    neighbours = known.groupBy("src").agg(F.array_sort(F.collect_list(F.struct("km", "dst"))).alias("next"))
+    # One matrix row for each city: the map is as large as the matrix.
+    network = neighbours.agg(F.map_from_entries(F.collect_list(F.struct("src", "next"))).alias("network"))
+    cities = edges.select(F.explode(F.array("src", "dst")).alias("origin")).distinct()
+
+    def go_on(tour: Column, _: Column) -> Column:
+        here = F.element_at(tour, -1)
+        unvisited = F.filter(F.try_element_at("network", here["city"]), lambda n: ~F.exists(tour, lambda stop: stop["city"] == n["dst"]))
+        nearest = F.try_element_at(unvisited, F.lit(1))
+        stop = F.struct(nearest["dst"].alias("city"), (here["km"] + nearest["km"]).alias("km"))
+        return F.when(nearest.isNull(), tour).otherwise(F.concat(tour, F.array(stop)))
+
+    start = F.array(F.struct(F.col("origin").alias("city"), F.lit(0.0).alias("km")))
+    # A tour leaves each city once at most.
+    return cities.withColumn("network", network.scalar()).select("origin", F.aggregate(F.map_keys("network"), start, go_on).alias("tour"))
+
+
+def route_trips(trips: DataFrame, edges: DataFrame) -> DataFrame:
     """Greedy nearest-unvisited routes for trips ``(line_id, origin, destination)``.
 
-    A route depends only on its endpoints, so the distinct endpoint pairs
-    (at most cities squared) are routed and the result is joined back to every
-    trip. Status is 'ok', 'unknown_city' (an endpoint is not in the matrix) or
-    'no_route'.
+    Status is 'ok', 'unknown_city' (an endpoint is not in the matrix) or
+    'no_route' (the walk ends before it reaches the destination).
     """
-    cities = (edges.select(F.col("src").alias("city")).union(edges.select(F.col("dst").alias("city")))
-              .distinct().withColumn("_k", F.lit(True)))
-    cities = cities
-    tagged = (trips.join(cities.withColumnsRenamed({"city": "origin", "_k": "_ko"}), "origin", "left")
-              .join(cities.withColumnsRenamed({"city": "destination", "_k": "_kd"}), "destination", "left"))
-    known = F.col("_ko").isNotNull() & F.col("_kd").isNotNull()
-    pairs = tagged.where(known).select("origin", "destination").distinct()
-    routed = route_pairs(pairs, edges, max_rounds)
-    return (tagged.join(routed, ["origin", "destination"], "left")
-            .select("line_id", "origin", "destination", "path", "km",
-                    F.when(known, F.col("status")).otherwise(F.lit("unknown_city")).alias("status")))
+    tours = greedy_tours(edges)
+    ends = tours.select(F.col("origin").alias("destination"), F.lit(True).alias("_known"))
+    last = F.array_position(F.transform("tour", lambda stop: stop["city"]), F.col("destination")).cast("int")
+    routed = trips.join(tours, "origin", "left").join(ends, "destination", "left").withColumn("_last", last)
+    taken = F.slice("tour", F.lit(1), F.col("_last"))
+    ok = F.col("_last") > 0
+    return routed.select(
+        "line_id", "origin", "destination", F.when(ok, F.transform(taken, lambda stop: stop["city"])).alias("path"),
+        F.when(ok, F.try_element_at(taken, F.lit(-1))["km"]).alias("km"),
+        F.when(F.col("tour").isNull() | F.col("_known").isNull(), "unknown_city").when(ok, "ok").otherwise("no_route").alias("status"))
 
 
 def trips(spark: SparkSession, source: str) -> DataFrame:
