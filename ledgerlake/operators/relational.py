@@ -238,13 +238,6 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, on: str, parent_on:
     return counts.join(keys, on, "left_anti")
 
 
-def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append rows; omitted columns are NULL and values are cast to the target types."""
-    cast = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields
-                         if f.name in rows.columns])
-    return target.unionByName(cast, allowMissingColumns=True)
-
-
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Set columns on rows where ``cond`` holds; other rows unchanged."""
     hit = F.coalesce(cond, F.lit(False))

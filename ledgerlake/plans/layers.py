@@ -246,13 +246,15 @@ def payments_by_day_write(spark: SparkSession, source: str, output: str | None =
 
 
 def payments_recent_by_partition(spark: SparkSession, source: str, as_of: str | dt.date = "2025-01-01",
-                                 days: int = 30, output: str | None = None) -> DataFrame:
-    """Store the current fact by day, then read the sales dated on or after ``as_of - days`` from it.
+                                 days: int = 30, stored: str | None = None) -> DataFrame:
+    """Sales dated on or after ``as_of - days``, from the current fact stored by day.
 
-    The filter on ``day`` skips the folders of all earlier days.
+    ``stored`` is the folder that :func:`payments_by_day_write` filled; without
+    one the fact is stored first. The filter on ``day`` skips the folders of all
+    earlier days.
     """
-    stored = payments_by_day_write(spark, source, output)
-    return (stored.where((F.col("day") >= F.date_sub(F.lit(str(as_of)).cast("date"), days)) & is_sale())
+    fact = spark.read.parquet(stored) if stored else payments_by_day_write(spark, source)
+    return (fact.where((F.col("day") >= F.date_sub(F.lit(str(as_of)).cast("date"), days)) & is_sale())
             .select("id", "business_id", "user_id", "timestamp", "amount"))
 
 

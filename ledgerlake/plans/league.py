@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..sources.feeds import as_int, feed_lines, split_records
+from ..sources.files import sequence_to_records
 
 
 def matches(spark: SparkSession, source: str) -> DataFrame:
@@ -60,6 +61,17 @@ def league_leaders(spark: SparkSession, source: str) -> DataFrame:
     return scored.unionByName(conceded)
 
 
+def match_sheets(spark: SparkSession, source: str, matches_per_sheet: int = 8) -> DataFrame:
+    """The landed match lines as printed sheets: so many matches each, in file order; the last sheet of a file may have fewer."""
+    lines = feed_lines(spark, source, "matches").select("file_name", (F.col("line_no") - 1).alias("place"), F.trim("line").alias("match"))
+    fields = [f"match_{i}" for i in range(1, matches_per_sheet + 1)]
+    return sequence_to_records(lines, "place", "match", fields, ["file_name"]).withColumn("sheet", F.col("record") + 1).select("file_name", "sheet", *fields)
+
+
+MATCH_SHEETS_SQL = ("SELECT file_name, (line_no - 1) // 8 + 1 AS sheet, "
+                    + ", ".join(f"max(trim(line)) FILTER (WHERE (line_no - 1) % 8 = {i}) AS match_{i + 1}" for i in range(8))
+                    + " FROM text_feeds WHERE feed = 'matches' GROUP BY 1, 2")
+
 LEAGUE_LEADERS_SQL = """
 WITH m AS (SELECT string_split(trim(line), chr(9)) AS f FROM text_feeds WHERE feed = 'matches'),
 p AS (SELECT trim(f[1]) AS home, trim(f[3]) AS away,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,34 +23,18 @@ _EMPTY_TEXT = "\u0001"
 
 
 def csv_load_typed(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",",
-                   strict: bool = True) -> DataFrame:
+                   strict: bool = True, multi_line: bool = True) -> DataFrame:
     """Quoted CSV with one header row, typed by position; malformed lines fail when ``strict``.
 
-    Fields may hold line breaks, so one file is read by one task: export large
-    tables as many files.
+    With ``multi_line`` fields may hold line breaks, and one file is read by one
+    task. Without it, large files are split among tasks.
     """
-    df = (spark.read.schema(schema).options(**CSV_LAYOUT, sep=sep, multiLine=True, emptyValue=_EMPTY_TEXT)
+    df = (spark.read.schema(schema).options(**CSV_LAYOUT, sep=sep, multiLine=multi_line, emptyValue=_EMPTY_TEXT)
           .option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path))
     return df.select(*[F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
                        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema])
 
 
-def csv_external_raw(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",",
-                     name: str | None = None) -> DataFrame:
-    """CSV read in place with every column as text (a bronze table); optionally named as a view."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
-    if name:
-        df.createOrReplaceTempView(name)
-    return df
-
-
-def csv_load_transform(spark: SparkSession, path: str, columns: Sequence[str], exprs: Mapping[str, Column],
-                       sep: str = ",") -> DataFrame:
-    """Raw CSV (all text) with derived columns: parsed dates, stripped symbols, constants."""
-    return csv_external_raw(spark, path, columns, sep).withColumns(dict(exprs))
-
-
 def csv_read_inferred(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """CSV with inferred types in a given encoding (exploration only: inference scans the data)."""
     return spark.read.option("header", True).option("inferSchema", True).option("encoding", encoding).csv(path)
@@ -77,13 +61,17 @@ def text_records(spark: SparkSession, path: str, sep: str, columns: Sequence[str
     return lines.select(*[F.try_element_at(parts, F.lit(i + 1)).alias(c) for i, c in enumerate(columns)])
 
 
-def sequence_to_records(df: DataFrame, pos: str, value: str, fields: Sequence[str]) -> DataFrame:
-    """A flat sequence (position, value) regrouped into records of ``len(fields)`` values."""
+def sequence_to_records(df: DataFrame, pos: str, value: str, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """A flat sequence (position from 0, value) regrouped into records of ``len(fields)`` values.
+
+    ``by`` names columns with a sequence for each of their values. The last record
+    is filled up with NULL.
+    """
     n = len(fields)
     keyed = (df.withColumn("_slot", (F.col(pos) % n).cast("int"))
              .withColumn("record", F.floor(F.col(pos) / n).cast("long")))
-    grouped = keyed.groupBy("record").pivot("_slot", list(range(n))).agg(F.first(value))
-    return grouped.select("record", *[F.col(str(i)).alias(f) for i, f in enumerate(fields)])
+    grouped = keyed.groupBy(*by, "record").pivot("_slot", list(range(n))).agg(F.first(value))
+    return grouped.select(*by, "record", *[F.col(str(i)).alias(f) for i, f in enumerate(fields)])
 
 
 def lookup_table(spark: SparkSession, mapping: Mapping | Sequence, schema: str) -> DataFrame:
@@ -131,9 +119,3 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write a query result as a table at ``path`` and read it back."""
     df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
-
-
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query so later SQL can select from it."""
-    df.createOrReplaceTempView(name)
-    return df

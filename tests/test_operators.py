@@ -30,8 +30,6 @@ def test_delete_update_insert(spark):
     assert rows(rel.delete_where(df, F.col("s") == "x"), "k") == [(2,), (3,)]
     upd = rel.update_where(df, F.col("s") == "y", {"s": F.lit("z")})
     assert rows(upd, "k", "s") == [(1, "x"), (2, None), (3, "z")]
-    added = rel.insert_rows(df, spark.createDataFrame([("9",)], "k string"))
-    assert rows(added, "k", "s")[-1] == (9, None)
 
 
 def test_key_checks(spark):
