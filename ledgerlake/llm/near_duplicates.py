@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -56,10 +56,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 SIGNED = "struct<n: bigint, digest: binary, signature: array<bigint>>"
 
 
-def sign(texts: pa.Array) -> pa.Array:
-    """Number of shingles, a digest of the set, and the signature as postings (coordinate and value in one number)."""
+def digest_of(shingles: np.ndarray) -> bytes:
     import xxhash
 
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
+def sign(texts: pa.Array) -> pa.Array:
+    """Number of shingles, a digest of the set, and the signature as postings (coordinate and value in one number)."""
     place = np.arange(COORDINATES, dtype=np.int64) << 32
     counts, digests, postings = [], [], []
     for _, encoded in pieces(texts):
@@ -67,36 +71,39 @@ def sign(texts: pa.Array) -> pa.Array:
         for a, b in zip(words.bounds, words.bounds[1:]):
             shingles = shingle_set(words.hashes[a:b])
             counts.append(len(shingles))
-            digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+            digests.append(digest_of(shingles))
             postings.append(signature(shingles) | place if len(shingles) else None)
     return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(postings, pa.list_(pa.int64()))],
                                       ["n", "digest", "signature"])
 
 
 def rare_postings(classes: DataFrame) -> DataFrame:
-    """(doc_id, posting): the postings of each class that must be merged to miss no pair with MATCHES collisions."""
-    posted = classes.select("doc_id", F.explode("signature").alias("posting"))
+    """(node, posting): the postings of each class that must be merged to miss no pair with MATCHES collisions."""
+    posted = classes.select("node", F.explode("signature").alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
-    ranked = (posted.join(shared, "posting").groupBy("doc_id")
+    ranked = (posted.join(shared, "posting").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("length", "posting"))).alias("lists")).where(F.size("lists") >= MATCHES))
-    return ranked.select("doc_id", F.explode(F.slice("lists", 1, F.size("lists") - MATCHES + 1)).alias("x")).select("doc_id", "x.posting")
+    return ranked.select("node", F.explode(F.slice("lists", 1, F.size("lists") - MATCHES + 1)).alias("x")).select("node", "x.posting")
 
 
 def families(postings: DataFrame) -> DataFrame:
-    """(doc_id, family) for classes that posting lists link to others. Lists are nodes too: odd numbers, classes even ones."""
-    linked = connected_components(postings.select((F.col("doc_id") * 2).alias("a"), (F.col("posting") * 2 + 1).alias("b")))
-    members = linked.where("node % 2 = 0").select((F.col("node") / 2).cast("long").alias("doc_id"), F.col("component").alias("family"))
-    return members.unionByName(members.where("family % 2 = 0").select((F.col("family") / 2).cast("long").alias("doc_id"), "family").distinct())
+    """(node, family) for classes that posting lists link to others. Lists take part too: as odd numbers, classes as even ones."""
+    linked = connected_components(postings.select((F.col("node") * 2).alias("a"), (F.col("posting") * 2 + 1).alias("b")))
+    members = linked.where("node % 2 = 0").select(F.shiftright("node", 1).alias("node"), F.col("component").alias("family"))
+    return members.unionByName(members.where("family % 2 = 0").select(F.shiftright("family", 1).alias("node"), "family").distinct())
 
 
 def _confirmed(group: pa.Table) -> pa.Table:
-    """Links (a, b) that join the documents of a group, each confirmed on the full shingle sets."""
-    group = group.sort_by("doc_id")
-    ids, blocks = group["doc_id"].to_numpy(), group["block"].to_numpy()
+    """Links (a, b) that join the classes of a group, each confirmed on the full shingle sets.
+
+    A text whose set isn't that of the class comes from another row with the same doc_id.
+    """
     sets = []
     for _, encoded in pieces(group["text"].combine_chunks()):
         words = Words(encoded, SPACED)
         sets += [shingle_set(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
+    own = {node: k for k, (node, digest) in enumerate(zip(group["node"].to_pylist(), group["digest"].to_pylist())) if digest_of(sets[k]) == digest}
+    ids, sets, blocks = np.array(list(own), dtype=np.int64), [sets[k] for k in own.values()], group["block"].to_numpy()[list(own.values())]
     sizes = np.array([len(s) for s in sets])
     first = np.cumsum(sizes) - sizes
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -112,10 +119,10 @@ def _confirmed(group: pa.Table) -> pa.Table:
             near &= blocks[later] != blocks[i]
         if not near.any():
             continue
-        own = codes[first[i] : first[i] + sizes[i]]
-        marked[own] = 1
+        shingles = codes[first[i] : first[i] + sizes[i]]
+        marked[shingles] = 1
         both = np.add.reduceat(marked[codes[first[i + 1] :]], first[later] - first[i + 1])
-        marked[own] = 0
+        marked[shingles] = 0
         for j in np.flatnonzero(near & (100 * both >= SIMILAR_PERCENT * (sizes[later] + sizes[i] - both))) + i + 1:
             if label[j] != label[i]:
                 links.append((ids[i], ids[j]))
@@ -124,44 +131,67 @@ def _confirmed(group: pa.Table) -> pa.Table:
 
 
 def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (a, b) between classes that are similar enough; together they join whatever all such links would join."""
-    texts = docs.join(members, "doc_id").dropDuplicates(["family", "doc_id"])
+    """Links (a, b) between classes that are similar enough; together they join whatever all such links would join.
+
+    ``members`` has each class's node, family, digest and the doc_id of a text.
+    """
+    texts = docs.join(members, "doc_id")
     sizes = (docs.select("doc_id", F.length("text").alias("chars")).join(members, "doc_id").groupBy("family")
              .agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("blocks")))
-    dealt = texts.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    dealt = texts.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return (paired.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "text")
+    return (paired.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "digest", "text")
             .groupBy("family", "low", "high").applyInArrow(_confirmed, "a bigint, b bigint"))
 
 
+def _text_key(text: Column) -> Column:
+    """Tells rows apart that share a doc_id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def _grouped_rows(docs: DataFrame) -> DataFrame:
+    """One row for each row: doc_id, a key of its text, n_shingles and component_id."""
+    shared_dir(docs.sparkSession)
+    limit_batches(docs.sparkSession)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    signed = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.arrow_udf(sign, SIGNED)("text").alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
+    # Classes are numbered anew, as doc_ids may repeat and take any value. The numbers are stored, so that they stay the same.
+    classes = (signed.where("n > 0 and doc_id is not null").groupBy("digest")
+               .agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
+               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    named = classes.select("node", "digest", "doc_id")
+    members = families(rare_postings(classes)).join(named, "node").checkpoint()
+    components = connected_components(confirmed_links(docs, members))
+    # The smallest node names a component; what is wanted is its smallest doc_id.
+    linked = components.unionByName(components.select(F.col("component").alias("node"), "component").distinct()).join(named, "node")
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    reached = linked.join(smallest, "component").select("digest", "smallest")
+    found = named.join(reached, "digest", "left").select("digest", F.coalesce("smallest", "doc_id").alias("component_id"))
+    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return signed.join(found, "digest", "left").select(
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row for each document: doc_id (long), n_shingles, component_id, kept.
+    """One row for each row of ``docs``: doc_id (long), n_shingles, component_id, kept.
 
     ``component_id`` is the smallest doc_id that links of SIMILAR_PERCENT reach.
     Documents without words, null ones included, are linked with nothing, and so
     are rows without a doc_id: their component_id is null and they stay. Rows that
-    repeat a doc_id are one document, with the text of any of them.
+    repeat a doc_id are grouped by their own texts.
     """
-    shared_dir(docs.sparkSession)
-    limit_batches(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = docs.select("doc_id", F.arrow_udf(sign, SIGNED)("text").alias("s")).select("doc_id", "s.*").checkpoint()
-    worded = signed.where("n > 0 and doc_id is not null")
-    classes = worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
-    members = families(rare_postings(classes)).checkpoint()
-    components = connected_components(confirmed_links(docs, members))
-    named = classes.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component"))
-    return (signed.join(named, "digest", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _grouped_rows(docs).drop("text_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest doc_id."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with one document of each near-duplicate group, that with the smallest doc_id.
+
+    A row goes for its own text only, not for that of another row with its doc_id.
+    """
+    dropped = _grouped_rows(docs).where("doc_id <> component_id").select(F.struct("doc_id", "text_key").alias("key")).distinct()
+    # A row's own columns travel in one struct, apart from the key.
+    rows = docs.select(F.struct("*").alias("own"), F.struct("doc_id", _text_key(F.col("text")).alias("text_key")).alias("key"))
+    return rows.join(dropped, "key", "left_anti").select("own.*")
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
