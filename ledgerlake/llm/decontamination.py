@@ -23,8 +23,8 @@ from .words import ALPHANUMERIC, limit_batches, pieces, powers
 
 #: Consecutive words that a document must share with an item; a shorter item counts as a whole.
 WINDOW = 13
-#: Bytes of benchmark text that the workers get at once. A larger benchmark is searched in several scans.
-BLOCK_BYTES = 32 << 20
+#: Bytes of benchmark text that the workers get at once; its windows take about 75 times as much. A larger benchmark is searched in several scans.
+BLOCK_BYTES = 4 << 20
 #: Share of a document's words, in percent, from which it counts as contaminated.
 CONTAMINATED_PERCENT = 5
 

@@ -60,8 +60,11 @@ def _chains(first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return first[order], lengths[order]
 
 
-def word_probabilities(weights: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over all chains at once: probabilities per word and language, and expected transitions."""
+def word_probabilities(weights: np.ndarray, transitions: np.ndarray, first: np.ndarray, count_moves: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Forward-backward over all chains at once: probabilities per word and language.
+
+    Learning also needs the expected transitions (``count_moves``), which take room for every pair of languages at every word.
+    """
     n, languages = weights.shape
     local = np.exp(weights - weights.max(axis=1, keepdims=True))
     step = np.exp(transitions - transitions.max())
@@ -78,6 +81,8 @@ def word_probabilities(weights: np.ndarray, transitions: np.ndarray, first: np.n
         backward[at - 1] = x / x.sum(axis=1, keepdims=True)
     found = forward * backward
     found /= found.sum(axis=1, keepdims=True)
+    if not count_moves:
+        return found, None
     follows = np.ones(n, dtype=bool)
     follows[first] = False
     at = np.flatnonzero(follows)
@@ -145,7 +150,7 @@ def fit(passages: list[tuple[str, str]], epochs: int = 4, rate: float = 0.3, see
             truth = np.array([language for line in batch for language, ws in line for _ in ws])
             features = Features(words)
             first = words.bounds[:-1]
-            found, moves = word_probabilities(model.weights(words, features), model.transitions, first)
+            found, moves = word_probabilities(model.weights(words, features), model.transitions, first, count_moves=True)
             slope = np.eye(n)[truth] - found
             seen = np.zeros((n, n))
             inner = np.setdiff1d(np.arange(1, len(truth)), first)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.stats import join_lookup
+
 
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a row, from a checksum of its id; null ids are in fold 0."""
@@ -21,4 +23,4 @@ def sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     if not by:
         return rows.where(share < size / max(rows.count(), 1))
     counts = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    return rows.join(counts, list(by)).where(share < size / F.col("_rows")).drop("_rows")
+    return join_lookup(rows, counts, by).where(share < size / F.col("_rows")).drop("_rows")
