@@ -150,10 +150,10 @@ def sort_by(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | bool
     return df.orderBy(*[F.col(k).asc_nulls_last() if a else F.col(k).desc_nulls_last() for k, a in zip(keys, asc)])
 
 
-def sort_by_priority(df: DataFrame, label: str, ranks: Mapping[str, int], score: str, arrival: str) -> DataFrame:
-    """Sort by the rank of a label, then score, both descending; ties keep arrival order."""
+def priority_order(label: str, ranks: Mapping[str, int], score: str, tie: str) -> list[Column]:
+    """Sort order by the rank of a label, then score, both descending; ties by the smaller ``tie``. Unknown labels go last."""
     rank = F.try_element_at(F.create_map(*[F.lit(x) for kv in ranks.items() for x in kv]), F.col(label))
-    return df.orderBy(rank.desc_nulls_last(), F.desc(score), F.asc(arrival))
+    return [rank.desc_nulls_last(), F.desc_nulls_last(score), F.asc(tie)]
 
 
 def first_n(df: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:

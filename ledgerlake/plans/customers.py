@@ -17,6 +17,8 @@ from ..functions.dates import whole_days_between
 from ..functions.money import exact_mean, round_half_up
 from ..functions.text import full_name
 from ..operators.current import current_payments, current_sales, is_sale
+from ..operators.ranking import global_row_number
+from ..operators.relational import priority_order
 from ..operators.stats import integer_range, literal_table
 from ..tables import read_table
 from . import sql
@@ -151,6 +153,30 @@ n AS (SELECT seg.segment, count(s.segment) AS users
 SELECT segment, users, users / sum(users) OVER () AS share FROM n"""
 
 
+def win_back_list(spark: SparkSession, source: str, lapsing: int = 100, lost: int = 250) -> DataFrame:
+    """Inactive customers to contact, with their place on the list: lapsing ones before lost ones, the best customers first."""
+    cur = current_payments(spark, source, ["user_id", "timestamp", "declined", "amount"])
+    latest = cur.agg(F.max("timestamp")).scalar()
+    buyers = cur.where(is_sale()).groupBy("user_id").agg(
+        F.max("timestamp").alias("_last"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("total_spend"))
+    days = whole_days_between(F.col("_last"), latest)
+    inactive = (buyers.withColumn("days_since", days).where(F.col("days_since") >= lapsing)
+                .withColumn("segment", F.when(F.col("days_since") <= lost, "lapsing").otherwise("lost")))
+    listed = global_row_number(inactive, priority_order("segment", {"lapsing": 2, "lost": 1}, "total_spend", "user_id"), "position", kind="bigint")
+    people = read_table(spark, source, "cardholders", ["id", "name", "surname", "email"]).withColumnRenamed("id", "user_id")
+    return listed.join(people, "user_id", "left").select(
+        "position", "user_id", "name", "surname", "email", "segment", "days_since", "total_spend")
+
+
+WIN_BACK_LIST_SQL = sql.SALES + """,
+r AS (SELECT user_id, coalesce(sum(amount), 0) AS total_spend,
+        CAST(floor((epoch_us((SELECT max("timestamp") FROM cur)) - epoch_us(max("timestamp"))) / 86400000000) AS INTEGER) AS days_since
+      FROM sales GROUP BY user_id)
+SELECT row_number() OVER (ORDER BY days_since > 250, total_spend DESC, user_id) AS position, user_id, c.name, c.surname, c.email,
+  CASE WHEN days_since <= 250 THEN 'lapsing' ELSE 'lost' END AS segment, days_since, total_spend
+FROM r LEFT JOIN cardholders c ON c.id = r.user_id WHERE days_since >= 100"""
+
+
 def inactivity_histogram(spark: SparkSession, source: str, bins: int = 40) -> DataFrame:
     """Equal-width histogram of days since each user's last accepted purchase."""
     days = customer_recency(spark, source).select("days_since")

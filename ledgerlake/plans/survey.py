@@ -528,8 +528,7 @@ def raise_policy_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _policy_pct(policy: DataFrame, section: str, key: Column, name: str, df: DataFrame) -> DataFrame:
-    part = F.broadcast(policy.where(F.col("section") == section).select(
-        F.col("key").alias(f"_k_{name}"), F.col("value").alias(name)))
+    part = policy.where(F.col("section") == section).select(F.col("key").alias(f"_k_{name}"), F.col("value").alias(name))
     return df.join(part, key == F.col(f"_k_{name}"), "left").drop(f"_k_{name}")
 
 
@@ -546,8 +545,8 @@ def age_band(age: Column) -> Column:
 def apply_raise_policy(people: DataFrame, cities: DataFrame, policy: DataFrame) -> DataFrame:
     """Grade, children, age-band and cost-of-living raise percentages, capped total,
     salary floor and new salary. Unknown components count as 0."""
-    costs = F.broadcast(cities.select(F.trim("city").alias("_city"), F.trim("country").alias("_country"),
-                                      "cost_index").dropDuplicates(["_city", "_country"]))
+    costs = cities.select(F.trim("city").alias("_city"), F.trim("country").alias("_country"),
+                          "cost_index").dropDuplicates(["_city", "_country"])
     df = (people.withColumn("age", F.lit(POLICY_YEAR) - F.col("birth_year"))
           .join(costs, (F.trim(F.col("city")) == F.col("_city"))
                 & (F.trim(F.col("origin_country")) == F.col("_country")), "left")
