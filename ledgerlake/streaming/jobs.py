@@ -9,14 +9,8 @@ when a batch is replayed after a stop (a committed batch id is skipped).
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from . import daily_totals, store
 
@@ -24,11 +18,15 @@ DEDUP_COLUMNS = ("id", "card_id", "business_id", "timestamp", "amount", "decline
                  "ingested_at")
 EMITTED = "emitted"
 
+# Where a stream keeps its state: on the executors' disks rather than in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-def payments_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed payment files as a stream, oldest file first."""
+def payments_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Landed payment files as a stream, one file a batch, oldest file first."""
     schema = spark.read.parquet(landing).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
             .option("latestFirst", "false").parquet(landing))
 
 
@@ -53,36 +51,38 @@ def run_daily_sales_stream(spark: SparkSession, landing: str, root: str, checkpo
     return daily_totals.stored_totals(spark, root)
 
 
-def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest row of an id that was not seen before; nothing for a known id."""
-    if state.exists:
-        return
-    first = None
-    for rows in batches:
-        first = pd.concat([first, rows]).sort_values("ingested_at").head(1)
-    state.update((True,))
-    yield first
-
-
 def run_dedup_stream(spark: SparkSession, landing: str, root: str, checkpoint: str) -> DataFrame:
     """Emit each payment id once, on its first arrival; returns the emitted rows.
 
-    The ids seen so far are state of the stream, kept in its checkpoint.
+    The ids seen so far are state of the stream, kept in its checkpoint. Spark
+    tells which ids of a landed file are new, whatever row it meets first; their
+    earliest rows are then taken from that file.
     """
+    landed = lambda session: session.read.parquet(landing).select(*DEDUP_COLUMNS, F.col("_metadata.file_path").alias("_file"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if store.is_committed(session, root, batch_id):
             return
+        new = batch.persist()
+        file = new.select("_file").first()
+        # A file without new ids adds nothing.
+        rows = landed(session).where(F.col("_file") == (file[0] if file else ""))
+        first = rows.join(new.select(F.col("id").alias("_id")), F.col("id").eqNullSafe(F.col("_id")), "left_semi").groupBy("id").agg(
+            *[F.min_by(c, "ingested_at").alias(c) for c in DEDUP_COLUMNS[1:-1]], F.min("ingested_at").alias("ingested_at"))
         attempt = store.new_attempt()
-        store.write_attempt(batch, root, EMITTED, batch_id, attempt)
+        store.write_attempt(first.select(*DEDUP_COLUMNS), root, EMITTED, batch_id, attempt)
         store.commit(session, root, batch_id, attempt)
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    arrivals = payments_stream(spark, landing).select(*DEDUP_COLUMNS)
-    fresh = arrivals.groupBy("id").applyInPandasWithState(first_arrival, arrivals.schema, "seen boolean", "append",
-                                                          GroupStateTimeout.NoTimeout)
-    _run(fresh, handle, root, checkpoint)
+        new.unpersist()
+
+    arrivals = payments_stream(spark, landing).select("id", F.col("_metadata.file_path").alias("_file"))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        _run(arrivals.dropDuplicates(["id"]), handle, root, checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)
     emitted = store.committed(spark, root, EMITTED)
     if emitted is None:
-        return spark.createDataFrame([], arrivals.schema)
+        return landed(spark).drop("_file").limit(0)
     return emitted.select(*DEDUP_COLUMNS)
