@@ -125,12 +125,13 @@ class CountFilter:
 
 @dataclass
 class WordCounts:
-    """Counts over the training texts: all tokens, distinct ones, and the exact counts of the most frequent."""
+    """Counts over the training texts: all tokens, distinct ones, the exact counts of the most frequent, and the mean count of each level."""
 
     total: int
     distinct: int
     words: np.ndarray
     counts: np.ndarray
+    means: np.ndarray
 
     def log_probability(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
@@ -150,7 +151,12 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, WordCounts]:
     rows = words.where(F.floor(F.log2("count")) >= least).toPandas().sort_values("word")
     frequent = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
-    return words, WordCounts(sum(r[2] for r in magnitudes), sum(r[1] for r in magnitudes), frequent[order], rows["count"].to_numpy(np.int64)[order])
+    means = np.zeros(65)
+    for magnitude, distinct, total in magnitudes:
+        means[magnitude + 1] = total / distinct
+    # A level that no word has can only be a false answer of the filter.
+    means = np.where(means > 0, means, np.where(np.arange(65) > 0, 1.0, 0.0))
+    return words, WordCounts(sum(r[2] for r in magnitudes), sum(r[1] for r in magnitudes), frequent[order], rows["count"].to_numpy(np.int64)[order], means)
 
 
 def build_filter(docs: DataFrame, words: DataFrame, total: int) -> tuple[int, DataFrame]:
@@ -183,9 +189,10 @@ def _blocks(bits: DataFrame) -> Iterator[list[int]]:
     yield block
 
 
-def _typical(levels: np.ndarray) -> np.ndarray:
-    """The count that a level stands for: 0, 1, and from there the middle between two powers of two on a log scale."""
-    return np.where(levels > 1, 2.0 ** (levels - 0.5), levels)
+#: The least and the greatest count of each level. With the least count of a pair and the greatest of its
+#: first word, the words that follow another never add up to more than it occurs.
+LEAST = np.concatenate([[0.0], 2.0 ** np.arange(64)])
+GREATEST = 2.0 ** np.arange(65) - 1
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -258,13 +265,13 @@ def _sums(exact):
             of = np.repeat(np.arange(len(encoded)), sizes)
             base = np.zeros(len(hashes))
             base[known] = counts.log_probability(counts.counts[place[known]])
-            single, double = np.frombuffer(b"".join(levels[first : first + len(encoded)]), np.uint8).reshape(-1, 2).T.astype(float)
-            seen = _typical(single)
-            alone = 10 ** counts.log_probability(seen)
+            single, double = np.frombuffer(b"".join(levels[first : first + len(encoded)]), np.uint8).reshape(-1, 2).T
+            alone = (10 ** counts.log_probability(counts.means))[single]
+            seen = GREATEST[single]
             starts = np.cumsum(sizes) - sizes
             end_level = seen[starts + sizes - 1].max()
             before = np.concatenate([[end_level], seen[:-1]])
-            together = np.minimum(_typical(double), np.minimum(before, seen))
+            together = np.minimum(LEAST[double], np.minimum(before, seen))
             score = np.log10((1 - BIGRAM_SHARE) * alone + BIGRAM_SHARE * np.where(before > 0, together / np.maximum(before, 1), alone))
             for column, x in zip(columns, (sizes, np.bincount(of, known, len(encoded)), np.bincount(of, base, len(encoded)), np.bincount(of, score, len(encoded)))):
                 column.append(x)
