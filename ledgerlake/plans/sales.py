@@ -21,8 +21,8 @@ from ..functions.money import round_half_up
 from ..operators.current import current_payments, current_sales, is_sale
 from ..operators.stats import exact_quantiles, literal_table
 from ..session import new_output_dir
-from ..streaming import daily_totals as totals_store
-from ..tables import read_table
+from ..streaming.jobs import run_daily_sales_stream
+from ..tables import read_table, table_path
 from . import sql
 
 
@@ -285,24 +285,17 @@ SELECT CAST(timezone('UTC', p."timestamp") AS DATE) AS day, count(*) AS records,
 FROM payments p LEFT JOIN f USING (id) GROUP BY 1"""
 
 
-def daily_sales_refresh(spark: SparkSession, source: str, output: str | None = None,
-                        loads: int = 2) -> DataFrame:
+def daily_sales_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep a stored table of daily accepted sales in step with the fact.
 
-    The fact is applied in ``loads`` consecutive ingestion windows of equal
-    length (as if loaded by that many scheduled runs); each refresh recomputes
-    only the days its new rows touch. Returns the stored table after the last
-    refresh, which equals the daily totals of the whole fact.
+    Each call reads the files that the fact has gained since the last call with
+    the same ``output``, as one load, and changes only the days that their rows
+    touch. Returns the stored totals.
     """
-    payments = read_table(spark, source, "payments", ["id", "ingested_at", "timestamp", "amount", "declined"])
     root = output or new_output_dir(spark, "daily_sales_refresh")
-    span = payments.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    if span["lo"] is None:
-        return totals_store.stored_totals(spark, root)
-    step = (span["hi"] - span["lo"]) / loads
-    for i in range(1, loads):
-        totals_store.refresh(spark, payments, root, span["lo"] + step * i)
-    return totals_store.refresh(spark, payments, root, span["hi"])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A stream reads a table of a single file only by a pattern.
+    return run_daily_sales_stream(spark, table_path(source, "{payments}"), root, f"{root}/progress", files_per_load=None)
 
 
 DAILY_SALES_REFRESH_SQL = sql.SALES + """

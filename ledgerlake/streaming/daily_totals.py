@@ -1,89 +1,52 @@
-"""Stored daily sales totals kept in step with a re-delivered payments fact.
-
-Each load (a scheduled refresh or a streaming micro-batch) brings new payment
-rows. A later row of an id replaces the earlier one, so a load can move an
-id's amount to another day or make it stop counting. The log keeps every row
-that became current together with the row it replaced. The totals table gets,
-per load, one row for each day that the load touched: what the new rows add to
-it less what the replaced rows had added. A day's total is the sum of its
-rows, and a day left without sales drops out.
-
-Both tables live in a :mod:`store` root and are committed per load. Applying a
-row twice changes nothing, as only later rows replace earlier ones.
+"""Daily sales totals kept in step with payments that are re-delivered and corrected.
+
+A later row of an id replaces the earlier one, so a load can move an id's
+amount to another day or make it stop counting. The stream's state holds the
+rows of each id, marked with the load that brought them. For each load, the
+totals table gets one row for each day that the load touched: what the ids'
+current rows add to it now, less what they added before. A day's total is the
+sum of its rows, and a day left without sales drops out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.dates import calendar_day
-from ..operators.current import is_sale, latest_per_key
-from . import store
+from ..operators.current import is_sale
 
-LOG = "log"
-TOTALS = "totals"
 STATE = ("ingested_at", "timestamp", "amount", "declined")
+TOTALS = "day date, sales long, amounts long, total_sales decimal(20,2)"
+
 
+def rows_by_id(payments: DataFrame) -> DataFrame:
+    """A stream of the ids in each load with all their rows so far.
 
-def current_changes(new: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Rows of ``new`` later than the logged row of their id, with that row as ``replaced`` (NULL for a new id)."""
-    if log is None:
-        return new.withColumn("replaced", F.lit(None).cast(T.StructType([new.schema[c] for c in STATE])))
-    same_id = F.col("id").eqNullSafe(F.col("_id"))
-    known = latest_per_key(log.join(new.select(F.col("id").alias("_id")), same_id, "left_semi"), "id", "ingested_at", STATE)
-    known = known.select(F.col("id").alias("_id"), F.struct(*STATE).alias("replaced"))
-    return (new.join(known, same_id, "left").drop("_id")
-            .where(F.col("replaced").isNull() | (F.col("ingested_at") > F.col("replaced.ingested_at"))))
+    In a stream the current time is that of the load, and a load repeated after
+    a stop has the time it had at first.
+    """
+    marked = payments.select("id", *STATE, F.current_timestamp().alias("load"))
+    return marked.groupBy("id").agg(F.collect_set(F.struct("ingested_at", "load", "timestamp", "amount", "declined")).alias("rows"))
 
 
-def day_changes(changes: DataFrame) -> DataFrame:
+def day_changes(ids: DataFrame) -> DataFrame:
     """Per touched day: change in sales, in sales with an amount, and in the summed amount."""
-    def signed(sign: int, prefix: str):
-        return F.struct(F.lit(sign).alias("sign"), *[F.col(prefix + c).alias(c) for c in ("timestamp", "amount", "declined")])
-
-    rows = changes.select(F.inline(F.array(signed(1, ""), signed(-1, "replaced."))))
-    return (rows.where(is_sale() & F.col("timestamp").isNotNull()).groupBy(calendar_day("timestamp").alias("day"))
+    latest_load = F.array_max(F.transform("rows", lambda row: row["load"]))
+    known = ids.select("rows", latest_load.alias("latest_load"))
+    now = F.array_max("rows")
+    before = F.array_max(F.filter("rows", lambda row: row["load"] < F.col("latest_load")))
+    signed = known.select(F.explode(F.array(F.struct(F.lit(1).alias("sign"), now.alias("row")), F.struct(F.lit(-1).alias("sign"), before.alias("row")))).alias("x"))
+    amount = F.coalesce(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount")), F.lit(0))
+    return (signed.select("x.sign", "x.row.*").where(is_sale() & F.col("timestamp").isNotNull())
+            .groupBy(calendar_day("timestamp").alias("day"))
             .agg(F.sum("sign").alias("sales"), F.sum(F.when(F.col("amount").isNull(), 0).otherwise(F.col("sign"))).alias("amounts"),
-                 F.sum(F.coalesce(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount")), F.lit(0)))
-                 .cast("decimal(20,2)").alias("total_sales")))
-
+                 F.sum(amount).cast("decimal(20,2)").alias("total_sales"))
+            .where("sales <> 0 or amounts <> 0 or total_sales <> 0"))
 
-def apply_load(spark: SparkSession, root: str, load: int, rows: DataFrame, loaded_through=None) -> None:
-    """Apply new payment rows as load ``load``; a committed load is skipped."""
-    if store.is_committed(spark, root, load):
-        return
-    new = latest_per_key(rows.select("id", *STATE), "id", "ingested_at")
-    attempt = store.new_attempt()
-    changes = current_changes(new, store.committed(spark, root, LOG, upto=load - 1))
-    logged = store.write_attempt(changes, root, LOG, load, attempt)
-    store.write_attempt(day_changes(logged).coalesce(1), root, TOTALS, load, attempt)
-    store.commit(spark, root, load, attempt, loaded_through)
 
-
-def stored_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The daily totals after the latest committed load."""
-    totals = store.committed(spark, root, TOTALS)
-    if totals is None:
-        return spark.createDataFrame([], "day date, total_sales decimal(20,2)")
-    days = totals.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("sales", "amounts", "total_sales")])
+def totals_of(changes: DataFrame) -> DataFrame:
+    """The daily totals that the stored changes add up to."""
+    days = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("sales", "amounts", "total_sales")])
     return days.where(F.col("sales") > 0).select(
         "day", F.when(F.col("amounts") > 0, F.col("total_sales")).cast("decimal(20,2)").alias("total_sales"))
-
-
-def refresh(spark: SparkSession, payments: DataFrame, root: str, loaded_through=None) -> DataFrame:
-    """Bring the stored totals in step with ``payments`` ingested up to ``loaded_through``.
-
-    Rows ingested from the previous refresh's mark up to this one form the new
-    load. Rows at the old mark are read again, since more of them may have
-    arrived after that refresh. Returns the stored totals.
-    """
-    last = store.last_commit(spark, root)
-    mark = loaded_through if loaded_through is not None else payments.agg(F.max("ingested_at")).first()[0]
-    rows = payments.where(F.col("ingested_at") <= F.lit(mark))
-    if last is not None and last["loaded_through"] is not None:
-        rows = rows.where(F.col("ingested_at") >= F.lit(last["loaded_through"]))
-    load = 0 if last is None else last["load"] + 1
-    apply_load(spark, root, load, rows, mark)
-    return stored_totals(spark, root)

@@ -1,88 +1,101 @@
-"""Structured Streaming jobs over payments landed as files in ingestion order.
+"""Structured Streaming jobs over folders of payments that grow file by file.
 
-Both jobs read the landing folder with ``readStream`` (one file per trigger,
-oldest first) and process each micro-batch with ``foreachBatch`` into a
-:mod:`store` root. The stream checkpoint records which files were consumed;
-the store's commit markers make each micro-batch count exactly once, even
-when a batch is replayed after a stop (a committed batch id is skipped).
+What a job has read and what it remembers of it are in Spark's checkpoint. Its
+output table has one folder for each load. A load that is repeated after a
+stop adds only the rows that its folder lacks, so each row is stored once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from . import daily_totals, store
+from . import daily_totals
 
 DEDUP_COLUMNS = ("id", "card_id", "business_id", "timestamp", "amount", "declined", "product_ids", "user_id",
                  "ingested_at")
-EMITTED = "emitted"
 
 # Where a stream keeps its state: on the executors' disks rather than in their memory.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def payments_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed payment files as a stream, one file a batch, oldest file first."""
-    schema = spark.read.parquet(landing).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("latestFirst", "false").parquet(landing))
+def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """What is stored at ``path``, or None where nothing is; any other fault is raised."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def payments_stream(spark: SparkSession, landing: str, files_per_load: int | None = 1) -> DataFrame:
+    """Landed payment files as a stream, oldest file first; None takes all new files as one load."""
+    stream = spark.readStream.schema(spark.read.parquet(landing).schema).option("latestFirst", "false")
+    if files_per_load:
+        stream = stream.option("maxFilesPerTrigger", files_per_load)
+    return stream.parquet(landing)
+
 
+def append_loads(stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], key: Sequence[str], table: str, checkpoint: str, mode: str) -> None:
+    """Store ``rows_of`` each load of what has landed, under ``table``; ``key`` tells the rows of a load apart.
 
-def _run(stream: DataFrame, handler, root: str, checkpoint: str) -> None:
-    """Process what has landed. A new checkpoint numbers its batches from 0 again,
-    so over a store that has loads it would take new batches for applied ones."""
+    A new checkpoint numbers its loads from 0 again, so over a table that has
+    loads it would take new ones for stored ones. That is refused.
+    """
     spark = stream.sparkSession
-    if store.last_commit(spark, root) is not None and store.read_stored(spark, f"{checkpoint}/metadata", "text") is None:
-        raise ValueError(f"{root} has loads of another stream: give the checkpoint that wrote them, or a new store")
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    if read_stored(spark, table) is not None and read_stored(spark, f"{checkpoint}/metadata", "text") is None:
+        raise ValueError(f"{table} has loads of another stream: give the checkpoint that wrote them, or a new folder")
 
+    def store(load: DataFrame, number: int) -> None:
+        folder = f"{table}/load={number}"
+        rows = rows_of(load)
+        stored = read_stored(load.sparkSession, folder)
+        if stored is not None:
+            rows = rows.join(stored.select(*key), list(key), "left_anti")
+        rows.write.mode("append").parquet(folder)
 
-def run_daily_sales_stream(spark: SparkSession, landing: str, root: str, checkpoint: str) -> DataFrame:
-    """Stream landed payments into stored daily sales totals; returns the totals."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        mark = batch.agg(F.max("ingested_at")).first()[0]
-        daily_totals.apply_load(batch.sparkSession, root, batch_id, batch, mark)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        (stream.writeStream.outputMode(mode).foreachBatch(store).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
-    _run(payments_stream(spark, landing), handle, root, checkpoint)
-    return daily_totals.stored_totals(spark, root)
+
+def run_daily_sales_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_load: int | None = 1) -> DataFrame:
+    """Bring the stored daily sales totals in step with the payments landed by now; returns the totals."""
+    ids = daily_totals.rows_by_id(payments_stream(spark, landing, files_per_load))
+    # One row for each touched day fits one file.
+    append_loads(ids, lambda load: daily_totals.day_changes(load).repartition(1), ["day"], f"{root}/totals", checkpoint, "update")
+    changes = read_stored(spark, f"{root}/totals")
+    return daily_totals.totals_of(spark.createDataFrame([], daily_totals.TOTALS) if changes is None else changes)
 
 
 def run_dedup_stream(spark: SparkSession, landing: str, root: str, checkpoint: str) -> DataFrame:
     """Emit each payment id once, on its first arrival; returns the emitted rows.
 
-    The ids seen so far are state of the stream, kept in its checkpoint. Spark
-    tells which ids of a landed file are new, whatever row it meets first; their
-    earliest rows are then taken from that file.
+    The ids seen so far are state of the stream. Spark tells which ids of a
+    landed file are new, whatever row it meets first; their earliest rows are
+    then taken from that file.
     """
     landed = lambda session: session.read.parquet(landing).select(*DEDUP_COLUMNS, F.col("_metadata.file_path").alias("_file"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if store.is_committed(session, root, batch_id):
-            return
-        new = batch.persist()
+    def first_rows(new: DataFrame) -> DataFrame:
+        new = new.persist()
         file = new.select("_file").first()
         # A file without new ids adds nothing.
-        rows = landed(session).where(F.col("_file") == (file[0] if file else ""))
-        first = rows.join(new.select(F.col("id").alias("_id")), F.col("id").eqNullSafe(F.col("_id")), "left_semi").groupBy("id").agg(
-            *[F.min_by(c, "ingested_at").alias(c) for c in DEDUP_COLUMNS[1:-1]], F.min("ingested_at").alias("ingested_at"))
-        attempt = store.new_attempt()
-        store.write_attempt(first.select(*DEDUP_COLUMNS), root, EMITTED, batch_id, attempt)
-        store.commit(session, root, batch_id, attempt)
-        new.unpersist()
+        rows = landed(new.sparkSession).where(F.col("_file") == (file[0] if file else ""))
+        ids = new.select(F.col("id").alias("_id"))
+        return (rows.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").groupBy("id")
+                .agg(*[F.min_by(c, "ingested_at").alias(c) for c in DEDUP_COLUMNS[1:-1]], F.min("ingested_at").alias("ingested_at")))
 
     arrivals = payments_stream(spark, landing).select("id", F.col("_metadata.file_path").alias("_file"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
-        _run(arrivals.dropDuplicates(["id"]), handle, root, checkpoint)
-    finally:
-        spark.conf.set(STATE_STORE, before)
-    emitted = store.committed(spark, root, EMITTED)
-    if emitted is None:
-        return landed(spark).drop("_file").limit(0)
-    return emitted.select(*DEDUP_COLUMNS)
+    append_loads(arrivals.dropDuplicates(["id"]), first_rows, ["id"], f"{root}/emitted", checkpoint, "append")
+    emitted = read_stored(spark, f"{root}/emitted")
+    return (landed(spark).limit(0) if emitted is None else emitted).select(*DEDUP_COLUMNS)

@@ -18,7 +18,7 @@ from ledgerlake.operators.stats import exact_quantiles
 from ledgerlake.plans import customers, layers, league, merchants, products, quality, responses, routes, scoring
 from ledgerlake.plans import survey
 from ledgerlake.functions.text import repair_mojibake
-from ledgerlake.streaming import daily_totals, jobs
+from ledgerlake.streaming import jobs
 
 
 def write_tables(spark, tables):
@@ -237,20 +237,24 @@ def test_sample_payments_is_exact_and_seeded(spark, pay_folder):
     assert len(quality.sample_payments(spark, pay_folder, n=10_000).collect()) == 300
 
 
-def test_refresh_after_each_load_equals_full_totals(spark, pay_folder):
+def test_refresh_after_each_load_equals_full_totals(spark, pay_folder, tmp_path):
     payments = spark.read.parquet(f"{pay_folder}/payments.parquet")
-    root = tempfile.mkdtemp(prefix="ledgerlake-refresh-")
+    source, root = str(tmp_path / "source"), str(tmp_path / "totals")
     marks = sorted(r[0] for r in payments.select("ingested_at").distinct().collect())
-    from ledgerlake.plans.sales import daily_totals as totals_of
+    from ledgerlake.plans.sales import daily_sales_refresh, daily_totals as totals_of
     from ledgerlake.operators.current import latest_per_key, is_sale
+    before = None
     for mark in [marks[100], marks[250], marks[-1]]:
-        stored = daily_totals.refresh(spark, payments, root, mark)
         upto = payments.where(F.col("ingested_at") <= F.lit(mark))
+        new = upto if before is None else upto.where(F.col("ingested_at") > F.lit(before))
+        new.write.mode("append").parquet(f"{source}/payments.parquet")
+        before = mark
+        stored = daily_sales_refresh(spark, source, root)
         cur = latest_per_key(upto, "id", "ingested_at").where(is_sale())
         want = {r.day: r.total_sales for r in totals_of(cur).collect()}
         assert {r.day: r.total_sales for r in stored.collect()} == want
     # A rerun of a finished refresh changes nothing.
-    again = daily_totals.refresh(spark, payments, root, marks[-1])
+    again = daily_sales_refresh(spark, source, root)
     assert sorted(again.collect()) == sorted(stored.collect())
 
 
@@ -391,27 +395,36 @@ def test_bad_batch_lines_are_quarantined_and_a_rerun_leaves_no_stale_day(spark,
 
 
 def test_daily_totals_follow_moved_emptied_and_late_rows(spark, tmp_path):
-    from datetime import date, datetime
+    from datetime import datetime
     from decimal import Decimal
 
-    def load(*rows):
-        return spark.createDataFrame([(i, datetime(2024, 1, t), datetime(2024, 1, d), a and Decimal(a), x) for i, t, d, a, x in rows],
-                                     "id string, ingested_at timestamp, timestamp timestamp, amount decimal(10,2), declined int")
-
-    root = str(tmp_path / "totals")
-    first = load(("a", 5, 1, "10.00", 0), ("b", 5, 2, "7.00", 0), ("c", 5, 2, None, 0))
-    assert {r.day.day: r.total_sales for r in daily_totals.refresh(spark, first, root).collect()} == {1: Decimal("10.00"), 2: Decimal("7.00")}
-    # A row with the same ingestion time that arrived after the refresh counts too.
-    late = first.union(load(("d", 5, 1, "1.50", 0)))
-    assert {r.day.day: r.total_sales for r in daily_totals.refresh(spark, late, root).collect()} == {1: Decimal("11.50"), 2: Decimal("7.00")}
-    # A load that stopped before its commit leaves no trace in the totals.
-    daily_totals.store.write_attempt(spark.createDataFrame([(date(2024, 1, 1), 5, 5, Decimal("99.00"))], "day date, sales long, amounts long, total_sales decimal(20,2)"),
-                                     root, daily_totals.TOTALS, 2, daily_totals.store.new_attempt())
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "totals")
+
+    def totals():
+        return {r.day.day: r.total_sales for r in jobs.run_daily_sales_stream(spark, landing, root, f"{root}/progress", None).collect()}
+
+    def after(*rows):
+        rows = [(i, datetime(2024, 1, t), datetime(2024, 1, d), a and Decimal(a), x) for i, t, d, a, x in rows]
+        schema = "id string, ingested_at timestamp, timestamp timestamp, amount decimal(10,2), declined int"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        return totals()
+
+    assert after(("a", 5, 1, "10.00", 0), ("b", 5, 2, "7.00", 0), ("c", 5, 2, None, 0)) == {1: Decimal("10.00"), 2: Decimal("7.00")}
+    # A row with the same ingestion time that arrives after the refresh counts too; a re-delivered one changes nothing.
+    assert after(("d", 5, 1, "1.50", 0), ("b", 5, 2, "7.00", 0)) == {1: Decimal("11.50"), 2: Decimal("7.00")}
+    assert [r.day.day for r in spark.read.parquet(f"{root}/totals/load=1").collect()] == [1]
     # Day 1 is emptied: one sale moves to day 3, the other is declined. Day 2 keeps only a sale without amount.
-    moved = late.union(load(("a", 6, 3, "10.00", 0), ("d", 6, 1, "1.50", 1), ("b", 6, 2, "7.00", 1)))
-    assert {r.day.day: r.total_sales for r in daily_totals.refresh(spark, moved, root).collect()} == {2: None, 3: Decimal("10.00")}
-    touched = spark.read.parquet(f"{root}/{daily_totals.TOTALS}/load=1").select("day").collect()
-    assert [r.day.day for r in touched] == [1]
+    last = {2: None, 3: Decimal("10.00")}
+    assert after(("a", 6, 3, "10.00", 0), ("d", 6, 1, "1.50", 1), ("b", 6, 2, "7.00", 1)) == last
+    # A load that stopped after its rows were stored is repeated, and stores none of them twice.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "totals" / "progress" / "commits" / name).unlink()
+    stored = spark.read.parquet(f"{root}/totals").count()
+    assert totals() == last
+    assert (tmp_path / "totals" / "progress" / "commits" / "2").exists()
+    assert spark.read.parquet(f"{root}/totals").count() == stored
+    # An older row that comes late doesn't replace a newer one.
+    assert after(("a", 4, 1, "99.00", 0)) == last
 
 
 def test_a_new_checkpoint_over_an_old_store_is_refused(spark, pay_folder, tmp_path):
