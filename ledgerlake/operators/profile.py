@@ -44,9 +44,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return basic.join(q, "column_name", "left")
 
 
-def value_range(df: DataFrame, col: str) -> DataFrame:
-    """Minimum, maximum and spread of a column."""
-    return df.agg(F.min(col).alias("min"), F.max(col).alias("max")).withColumn("spread", F.col("max") - F.col("min"))
+def value_range(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Minimum, maximum and spread of a column, for each group of ``keys`` when given."""
+    return df.groupBy(*keys).agg(F.min(col).alias("min"), F.max(col).alias("max")).withColumn("spread", F.col("max") - F.col("min"))
 
 
 def value_counts(df: DataFrame, col: str, keep_null: bool = True) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_day
 from ..functions.money import exact_mean, round_half_up
 from ..operators.current import current_sales
+from ..operators.profile import value_range
 from ..session import new_output_dir
 from ..tables import read_table
 from . import sql
@@ -138,6 +139,15 @@ GROUP BY m.company_id, m.company_name HAVING count(s.amount) > 0
 ORDER BY avg_sale DESC, m.company_id LIMIT 1"""
 
 
+def merchant_amount_ranges(spark: SparkSession, source: str) -> DataFrame:
+    """Smallest and largest sale of each merchant and the spread between them, to find where prices vary or amounts look mistyped."""
+    return value_range(current_sales(spark, source, ["business_id", "amount"]), "amount", ["business_id"])
+
+
+MERCHANT_AMOUNT_RANGES_SQL = sql.SALES + """
+SELECT business_id, min(amount) AS "min", max(amount) AS "max", max(amount) - min(amount) AS spread FROM sales GROUP BY business_id"""
+
+
 COMPANY_COLUMNS = ("company_name", "phone", "email", "country", "website", "merchant_category", "merchant_price_position")
 
 

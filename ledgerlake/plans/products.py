@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.money import exact_mean, parse_price, price_with_tax
+from ..functions.rules import safe_cast, split_head_tail
 from ..operators.current import current_payments, current_sales
 from ..session import new_output_dir
 from ..tables import read_table
@@ -122,6 +123,23 @@ PRODUCT_UNITS_SQL = sql.BASKET_LINES + """
 SELECT product_id, count(*) AS units FROM lines WHERE declined = 0 AND product_id IS NOT NULL GROUP BY product_id"""
 
 
+def opening_products(spark: SparkSession, source: str) -> DataFrame:
+    """For each product that opens a basket: sales that it opens, and how many of them go on with other products.
+
+    Baskets whose first entry is not a number are left out.
+    """
+    first, rest = split_head_tail(F.col("product_ids"), ",")
+    baskets = current_sales(spark, source, ["product_ids"]).select(safe_cast(F.trim(first), "bigint").alias("product_id"), rest.alias("rest"))
+    return (baskets.where(F.col("product_id").isNotNull()).groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("baskets"), F.count("rest").alias("with_others")))
+
+
+OPENING_PRODUCTS_SQL = sql.SALES + """
+SELECT TRY_CAST(trim(split_part(product_ids, ',', 1)) AS BIGINT) AS product_id, count(*) AS baskets,
+  count(*) FILTER (WHERE contains(product_ids, ',')) AS with_others
+FROM sales WHERE TRY_CAST(trim(split_part(product_ids, ',', 1)) AS BIGINT) IS NOT NULL GROUP BY 1"""
+
+
 def lines_per_product(spark: SparkSession, source: str) -> DataFrame:
     lines = basket_lines(spark, source).where(F.col("product_id").isNotNull())
     return lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import calendar_day, hour_slot, month_names, weekday_names
 from ..functions.money import round_half_up
+from ..functions.rules import redate_recent
 from ..operators.current import current_payments, current_sales, is_sale
 from ..operators.stats import exact_quantiles, literal_table
 from ..session import new_output_dir
@@ -285,6 +286,14 @@ SELECT CAST(timezone('UTC', p."timestamp") AS DATE) AS day, count(*) AS records,
 FROM payments p LEFT JOIN f USING (id) GROUP BY 1"""
 
 
+def rehearsal_payments(spark: SparkSession, source: str, as_of: str = "2025-01-01", days: int = 50) -> DataFrame:
+    """Current payments moved into the ``days`` days before ``as_of``, to try out reports on recent sales with an old fact.
+
+    A payment's new time follows from its id, so every run gives the same one.
+    """
+    return current_payments(spark, source).withColumn("timestamp", redate_recent(F.col("id"), as_of, days))
+
+
 def daily_sales_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep a stored table of daily accepted sales in step with the fact.
 

@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import date_from_parts
 from ..functions.text import capitalize, digits_only, repair_mojibake, squeeze_spaces, strip
-from ..operators.cleaning import impute_group_median, impute_with_fallback
+from ..operators.cleaning import drop_missing, impute_group_median, impute_with_fallback, normalize_column_names
 from ..operators.current import latest_per_key
 from ..operators.profile import duplicate_rows
 from ..operators.stats import exact_quantiles
@@ -92,6 +92,14 @@ def survey_dedup(spark: SparkSession, source: str, blocklist: Sequence[str] = ()
         "row_no", "national_id", "name", "surname", "city", "gender", "monthly_salary", "grade", "job_title")
 
 
+def survey_named_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Survey rows that name a person, with headings as in printed reports."""
+    return normalize_column_names(drop_missing(survey(spark, source), ["name"]), {"national_id": "National_ID"})
+
+
+SURVEY_NAMED_ROWS_SQL = "SELECT * FROM survey_responses WHERE name IS NOT NULL"
+
+
 REVIEWED_COLUMNS = ("national_id", "name", "surname", "city", "grade", "job_title", "monthly_salary")
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import capitalize
-from ledgerlake.plans import customers, dashboard, survey
+from ledgerlake.operators.profile import value_range
+from ledgerlake.plans import customers, dashboard, sales, survey
 from test_jobs import write_tables
 
 
@@ -76,3 +77,19 @@ def test_survey_cleaning_of_a_few_people(spark):
     assert [cleaned[i].salary_filled for i in (1, 2, 4)] == [2000.0, 3000.0, 2500.0]
     assert [cleaned[i].annual_km for i in (1, 2, 4)] == [100.0, 300.0, 200.0]
     assert [str(cleaned[i].birth_date) for i in (1, 2, 4)] == ["1990-02-03", "1980-02-03", "1985-02-03"]
+
+
+def test_rehearsal_payments_fall_in_the_days_before_the_date(spark):
+    folder = payments_folder(spark)
+    moved = sales.rehearsal_payments(spark, folder, "2024-03-01", 10)
+    span = value_range(moved, "timestamp").first()
+    assert dt.datetime(2024, 2, 20) <= span["min"] <= span["max"] <= dt.datetime(2024, 3, 1) and span.spread == span["max"] - span["min"]
+    assert moved.select("id", "timestamp").exceptAll(sales.rehearsal_payments(spark, folder, "2024-03-01", 10).select("id", "timestamp")).isEmpty()
+    assert sorted(r.id for r in moved.collect()) == ["a", "b", "c", "d", "e"]
+
+
+def test_survey_rows_with_report_headings(spark):
+    # Made-up people.
+    folder = write_tables(spark, {"survey_responses": ([("Ona", "1X", 3), (None, "2X", 4)], "name string, national_id string, `annual km` int")})
+    named = survey.survey_named_rows(spark, folder)
+    assert named.columns == ["Name", "National_ID", "Annual_km"] and [tuple(r) for r in named.collect()] == [("Ona", "1X", 3)]
