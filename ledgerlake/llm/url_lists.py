@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Intervals are cut at these periods, so that a capture meets only the entries of its own period.
-PERIOD_DAYS = 30
-
 
 def host_of(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and closing dot; null if it has none."""
@@ -21,10 +18,6 @@ def host_of(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def period_of(time: Column) -> Column:
-    return F.floor(F.unix_seconds(time) / (86_400 * PERIOD_DAYS))
-
-
 def entry_intervals(changes: DataFrame) -> DataFrame:
     """Intervals (pattern, verdict, valid_from, valid_to) from ``changes`` (pattern, verdict, action, changed_at).
 
@@ -40,27 +33,35 @@ def entry_intervals(changes: DataFrame) -> DataFrame:
             .select("pattern", "verdict", F.col("changed_at").alias("valid_from"), "valid_to"))
 
 
+def entries_by_host(hosts: DataFrame, changes: DataFrame) -> DataFrame:
+    """(host, entries): all entries that ever covered each of the ``hosts``; hosts without any are left out.
+
+    A host asks only for parent domains with as many labels as some listed
+    pattern has, so domains like ``com`` gather no rows unless one is listed.
+    """
+    entries = entry_intervals(changes)
+    sizes = entries.agg(F.collect_set(F.size(F.split("pattern", r"\."))).alias("sizes")).scalar()
+    labels = F.split("host", r"\.")
+    patterns = F.transform(F.filter("sizes", lambda n: n <= F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    entry = F.struct(F.length("pattern").alias("length"), (F.col("verdict") == "allow").alias("allowed"), "pattern", "verdict", "valid_from", "valid_to")
+    asked = hosts.withColumn("sizes", sizes).select("host", F.explode(patterns).alias("pattern"))
+    return asked.join(entries, "pattern").groupBy("host").agg(F.collect_list(entry).alias("entries"))
+
+
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` (page_id, url, fetched_at) with ``host``, ``pattern``, ``verdict``, ``listed_since`` and ``blocked``.
 
     The longest pattern in force decides, and ``allow`` wins over ``block`` for
     the same pattern. Captures without a host or a time, or that no entry
-    covers, have no verdict and aren't blocked. Rows equal in host and time are
-    judged once, so a popular site costs one lookup for each moment.
+    covers, have no verdict and aren't blocked. A host's entries are few and
+    come to its captures in one row, so the captures of a popular site can be
+    split among tasks, and how long an entry holds costs nothing.
     """
     names = ("host", "pattern", "verdict", "listed_since", "blocked")
-    pages = captures.drop(*names).withColumn("host", host_of(F.col("url")))
-    last = period_of(F.greatest(F.lit(pages.agg(F.max("fetched_at")).first()[0]).cast("timestamp"), F.col("valid_from")))
-    active = entry_intervals(changes).withColumn("period", F.explode(F.sequence(
-        period_of(F.col("valid_from")), F.coalesce(period_of(F.col("valid_to")), last))))
-    labels = F.split("host", r"\.")
-    keys = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
-    moments = (pages.where("host is not null and fetched_at is not null").select("host", "fetched_at").distinct()
-               .withColumn("period", period_of(F.col("fetched_at"))))
-    asked = moments.withColumn("pattern", F.explode(keys))
-    decisive = F.max(F.struct(F.length("pattern").alias("length"), (F.col("verdict") == "allow").alias("allowed"), "pattern", "verdict", F.col("valid_from").alias("listed_since")))
-    judged = (asked.join(active, ["pattern", "period"]).where("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)")
-              .groupBy("host", "fetched_at").agg(decisive.alias("found")))
-    return (pages.join(judged, ["host", "fetched_at"], "left")
-            .select(*[F.col(f"`{c}`") for c in captures.columns if c not in names], "host", "found.pattern", "found.verdict", "found.listed_since",
-                    F.coalesce(F.col("found.verdict") == "block", F.lit(False)).alias("blocked")))
+    pages = captures.select(F.struct(*[F.col(f"`{c}`") for c in captures.columns if c not in names]).alias("own"), host_of(F.col("url")).alias("host"))
+    known = entries_by_host(pages.select("host").where("host is not null").distinct(), changes)
+    time = F.col("own.fetched_at")
+    in_force = F.filter("entries", lambda e: (time >= e["valid_from"]) & (e["valid_to"].isNull() | (time < e["valid_to"])))
+    judged = pages.join(known, "host", "left").select("own", "host", F.array_max(in_force).alias("found"))
+    return judged.select("own.*", "host", "found.pattern", "found.verdict", F.col("found.valid_from").alias("listed_since"),
+                         F.coalesce(F.col("found.verdict") == "block", F.lit(False)).alias("blocked"))
