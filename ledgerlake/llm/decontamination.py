@@ -121,6 +121,13 @@ def count_hit_words(spans: Column) -> Column:
         F.greatest(so_far["last"], x["last"]).alias("last")), lambda so_far: so_far["n"])
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``docs`` has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = "_" + name
+    return name
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, column: str = "benchmark_hits", window: int = WINDOW,
                         block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with a struct ``column``: n_words, the matched word ranges ``spans``, the ids of the ``items`` found, and n_hit.
@@ -133,14 +140,15 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, column: str = "be
     items = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
+    more = free_name(docs, "more")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         hits = _search(spark, [tuple(r) for r in rows], window)(F.coalesce("text", F.lit("")))
         if block:
             shared_dir(spark)
-            docs = docs.checkpoint().withColumn("_more", hits).withColumn(column, F.struct(
-                F.col("_more.n_words"), F.concat(f"{column}.spans", "_more.spans").alias("spans"),
-                F.array_union(f"{column}.items", "_more.items").alias("items"))).drop("_more")
+            docs = docs.checkpoint().withColumn(more, hits).withColumn(column, F.struct(
+                F.col(f"{more}.n_words"), F.concat(f"{column}.spans", f"{more}.spans").alias("spans"),
+                F.array_union(f"{column}.items", f"{more}.items").alias("items"))).drop(more)
         else:
             docs = docs.withColumn(column, hits)
     return docs.withColumn(column, F.col(column).withField("n_hit", count_hit_words(F.col(f"{column}.spans"))))
@@ -164,11 +172,12 @@ def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, spans_only: bool = False) -> DataFrame:
     """``docs`` without contaminated documents, or with all documents less the passages found (``spans_only``)."""
-    found = find_benchmark_text(docs, benchmark, "_hits")
+    hits = free_name(docs, "hits")
+    found = find_benchmark_text(docs, benchmark, hits)
     if spans_only:
-        found = found.withColumn("text", F.arrow_udf(cut_words, "string")("text", F.col("_hits.spans")))
+        found = found.withColumn("text", F.arrow_udf(cut_words, "string")("text", F.col(f"{hits}.spans")))
     else:
-        found = found.where(~is_contaminated("_hits"))
+        found = found.where(~is_contaminated(hits))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

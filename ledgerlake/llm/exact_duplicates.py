@@ -46,10 +46,10 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text: that with the smallest doc_id, else any without one."""
-    digest, key = "_text_sha256", "_row_key"
-    winners = text_groups(docs).select(F.col("text_sha256").alias(digest), F.struct("keep_id").alias(key))
-    rows = docs.withColumn(digest, F.sha2(normalised(F.col("text")), 256)).withColumn(key, F.struct(F.col("doc_id").alias("keep_id")))
-    return rows.join(winners, [digest, key], "left_semi").dropDuplicates([digest, key]).drop(digest, key)
+    winners = text_groups(docs).select("text_sha256", F.struct("keep_id").alias("key"))
+    # A row's own columns travel in one struct, apart from the key.
+    rows = docs.select(F.struct("*").alias("own"), F.sha2(normalised(F.col("text")), 256).alias("text_sha256"), F.struct(F.col("doc_id").alias("keep_id")).alias("key"))
+    return rows.join(winners, ["text_sha256", "key"], "left_semi").dropDuplicates(["text_sha256", "key"]).select("own.*")
 
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
