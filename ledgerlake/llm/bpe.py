@@ -11,7 +11,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import pyarrow as pa
@@ -123,13 +123,19 @@ class Encoder:
         self.remember(chunk, tuple(ids))
         return tuple(ids)
 
-    def chunks(self, text: str) -> list[str]:
-        """Normalised text in pieces that no token spans."""
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        """The ids of a word that the tokenizer itself has split off."""
+        ids = self.merge(word)
+        self.remember(word, ids)
+        return ids
+
+    def chunks(self, text: str) -> tuple[list[str], Callable[[str], tuple[int, ...]]]:
+        """Normalised text in pieces that no token spans, and what encodes such a piece."""
         if UNCOMMON.search(text):
             plain = self.library.normalizer.normalize_str(text)
-            return [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
+            return [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)], self.encode_word
         # str.lower() would write a sigma that ends a word in its final form; the tokenizer doesn't.
-        return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split()
+        return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split(), self.encode_chunk
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -138,10 +144,11 @@ class Encoder:
                 ids.append(self.special[part])
                 continue
             young = self.young
-            for chunk in self.chunks(part):
+            chunks, encode = self.chunks(part)
+            for chunk in chunks:
                 found = young.get(chunk)
                 if found is None:
-                    found = self.remembered(chunk) or self.encode_chunk(chunk)
+                    found = self.remembered(chunk) or encode(chunk)
                     young = self.young
                 ids.extend(found)
         return ids

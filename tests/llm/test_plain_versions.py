@@ -1,14 +1,15 @@
 """Text operators on random made-up rows, against slow plain versions of the same rules."""
 
 import hashlib
+import os
 import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlake.llm import chat_format, decontamination, exact_duplicates
+from ledgerlake.llm import bpe, chat_format, decontamination, exact_duplicates
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -95,3 +96,12 @@ def test_pipeline_keeps_what_it_should(spark, tmp_path):
     assert all(r.n_tokens == len(r.token_ids) > 0 for r in kept if r.text)
     assert {r._hits for r in kept} == {r.text_sha256 for r in kept} == {"own"}
     assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_every_character_is_encoded_as_the_tokenizer_library_does():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = bpe.Encoder(bpe.read_tokenizer())
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1 {c}{c} " for c in characters[i:i + 50]) for i in range(0, len(characters), 50)]
+    wrong = [i * 50 for i, (text, want) in enumerate(zip(texts, library.encode_batch(texts, add_special_tokens=False))) if encoder.encode(text) != want.ids]
+    assert wrong == []
