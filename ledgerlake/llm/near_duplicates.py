@@ -2,19 +2,20 @@
 
 1. Every document gets a MinHash signature. Documents with equal shingle sets
    are one class from here on.
-2. Classes are posted under each pair of coordinate and value. Two signatures
-   that agree in MATCHES coordinates must share one of the rarest
-   ``COORDINATES - MATCHES + 1`` postings of either, so only those lists are
-   merged and the long lists of common passages are skipped. A class with
-   fewer than MATCHES shared postings drops out at once.
-3. Lists with a common member form a family. Within a family, collisions of
-   the whole signatures are counted, pairs above the threshold are confirmed on
-   their full shingle sets, and only the links that join two groups are kept.
-   A large family is dealt out in pairs of blocks.
+2. Classes that agree in all coordinates of a band share a bucket. Within a
+   bucket whole signatures are compared: those that agree in MATCHES coordinates
+   are linked. A common passage alone fills buckets, but links nothing.
+3. Linked classes form a family. Within a family, pairs that agree in MATCHES
+   coordinates are confirmed on their full shingle sets, and only the links that
+   join two groups are kept.
+
+Large buckets and large families are dealt out in pairs of blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 from ..tables import read_table
 from .components import connected_components
-from .words import SPACED, Words, limit_batches, pieces, powers, run_hashes
+from .words import SPACED, Words, limit_batches, mixed, pieces, powers, run_hashes
 
 #: Consecutive words in a shingle.
 SHINGLE = 5
@@ -32,8 +33,12 @@ SIMILAR_PERCENT = 75
 #: Coordinates of a signature, and how many must agree before a pair is confirmed.
 #: A pair that is 75 % similar agrees in 48 on average, and in fewer than 32 once in 100,000.
 COORDINATES, MATCHES = 64, 32
+#: Bands of a signature and coordinates in each. A pair that is 75 % similar shares no band once in 100,000.
+BANDS, BAND_WIDTH = 21, 3
+#: Signatures in a block of a large bucket.
+BUCKET_ROWS = 4096
 #: Documents and characters in a block of a large family.
-BLOCK_ROWS, BLOCK_CHARS = 512, 2_000_000
+BLOCK_ROWS, BLOCK_CHARS = 1024, 2_000_000
 
 _FACTORS = powers(0xD1342543DE82EF95, COORDINATES + 1)[1:]
 
@@ -43,17 +48,29 @@ def shingle_set(hashes: np.ndarray, shingle: int = SHINGLE) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(shingle, len(hashes)))) if len(hashes) else hashes
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """For each coordinate the low half of the smallest value under that coordinate's hash."""
-    out = np.empty(COORDINATES, dtype=np.uint32)
-    for k, factor in enumerate(_FACTORS):
-        mixed = shingles * factor
-        mixed ^= mixed >> np.uint64(32)
-        out[k] = (mixed * np.uint64(0x9E3779B97F4A7C15)).min() & np.uint64(0xFFFFFFFF)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row for each set: for each coordinate the low half of the smallest value under that coordinate's hash. Empty sets have zeros."""
+    out = np.zeros((len(sets), COORDINATES), dtype=np.uint32)
+    sizes = np.array([len(s) for s in sets])
+    filled = np.flatnonzero(sizes)
+    if len(filled):
+        shingles = np.concatenate(sets)
+        first = (np.cumsum(sizes) - sizes)[filled]
+        for k, factor in enumerate(_FACTORS):
+            values = shingles * factor
+            values ^= values >> np.uint64(32)
+            values *= np.uint64(0x9E3779B97F4A7C15)
+            out[filled, k] = np.minimum.reduceat(values, first) & np.uint64(0xFFFFFFFF)
     return out
 
 
-SIGNED = "struct<n: bigint, digest: binary, signature: array<bigint>>"
+def band_keys(signed: np.ndarray) -> np.ndarray:
+    """A row for each signature: one number for each band and its coordinates."""
+    bands = signed[:, : BANDS * BAND_WIDTH].reshape(-1, BANDS, BAND_WIDTH).astype(np.uint64)
+    return mixed(mixed(bands * _FACTORS[:BAND_WIDTH]).sum(axis=2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+SIGNED = "struct<n: bigint, digest: binary, signature: binary, bands: array<bigint>>"
 
 
 def digest_of(shingles: np.ndarray) -> bytes:
@@ -62,35 +79,96 @@ def digest_of(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def shingle_sets(encoded: list[bytes]) -> list[np.ndarray]:
+    words = Words(encoded, SPACED)
+    return [shingle_set(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
+
+
 def sign(texts: pa.Array) -> pa.Array:
-    """Number of shingles, a digest of the set, and the signature as postings (coordinate and value in one number)."""
-    place = np.arange(COORDINATES, dtype=np.int64) << 32
-    counts, digests, postings = [], [], []
+    """Number of shingles, a digest of the set, the low halves of the signature's coordinates, and the keys of its bands."""
+    counts, digests, signed, bands = [], [], [], []
     for _, encoded in pieces(texts):
-        words = Words(encoded, SPACED)
-        for a, b in zip(words.bounds, words.bounds[1:]):
-            shingles = shingle_set(words.hashes[a:b])
-            counts.append(len(shingles))
-            digests.append(digest_of(shingles))
-            postings.append(signature(shingles) | place if len(shingles) else None)
-    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(postings, pa.list_(pa.int64()))],
-                                      ["n", "digest", "signature"])
+        sets = shingle_sets(encoded)
+        counts += map(len, sets)
+        digests += map(digest_of, sets)
+        found = signatures(sets)
+        signed += [row.tobytes() for row in found.astype(np.uint16)]
+        bands.append(band_keys(found).ravel())
+    keys = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(np.concatenate([*bands, np.zeros(0, np.int64)])))
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary()), keys],
+                                      ["n", "digest", "signature", "bands"])
+
+
+def _signature_rows(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, COORDINATES)
+
+
+def _alike(signed: np.ndarray, sizes: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Which others may be similar enough to i, by their signatures and the sizes of their sets."""
+    n = sizes[others]
+    near = 100 * np.minimum(n, sizes[i]) >= SIMILAR_PERCENT * np.maximum(n, sizes[i])
+    near[near] = np.count_nonzero(signed[others[near]] == signed[i], axis=1) >= MATCHES
+    return near
+
+
+def _bucket_links(table: pa.Table) -> pa.RecordBatch:
+    """Links (a, b) that join the classes of each bucket whose signatures are alike, directly or through others of the bucket."""
+    nodes, buckets, sizes, signed = table["node"].to_numpy(), table["bucket"].to_numpy(), table["n"].to_numpy(), _signature_rows(table["signature"])
+    edges = np.flatnonzero(np.diff(buckets)) + 1
+    a, b = [], []
+    for first, end in zip([0, *edges.tolist()], [*edges.tolist(), len(nodes)]):
+        left = np.arange(first, end)
+        while len(left) > 1:
+            reached, left = [left[0]], left[1:]
+            # What is reached once isn't compared again, so a bucket of near copies takes few passes.
+            while reached and len(left):
+                i = reached.pop()
+                near = _alike(signed, sizes, i, left)
+                found, left = left[near], left[~near]
+                a += [nodes[i]] * len(found)
+                b += nodes[found].tolist()
+                reached += found.tolist()
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _links_of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of all buckets of a partition that is sorted by bucket."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        buckets = batch["bucket"].to_numpy()
+        last = int(np.searchsorted(buckets, buckets[-1]))
+        if held and (last or held[-1]["bucket"][-1].as_py() != buckets[0]):
+            yield _bucket_links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        elif last:
+            yield _bucket_links(pa.Table.from_batches([batch.slice(0, last)]))
+        held.append(batch.slice(last))
+    if held:
+        yield _bucket_links(pa.Table.from_batches(held))
+
 
+def in_pairs_of_blocks(rows: DataFrame) -> DataFrame:
+    """Each row once for each pair (low, high) of its group's ``blocks`` that its own ``block`` is in."""
+    paired = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return paired.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "blocks")
 
-def rare_postings(classes: DataFrame) -> DataFrame:
-    """(node, posting): the postings of each class that must be merged to miss no pair with MATCHES collisions."""
-    posted = classes.select("node", F.explode("signature").alias("posting"))
-    shared = posted.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
-    ranked = (posted.join(shared, "posting").groupBy("node")
-              .agg(F.array_sort(F.collect_list(F.struct("length", "posting"))).alias("lists")).where(F.size("lists") >= MATCHES))
-    return ranked.select("node", F.explode(F.slice("lists", 1, F.size("lists") - MATCHES + 1)).alias("x")).select("node", "x.posting")
 
+def alike_links(classes: DataFrame) -> DataFrame:
+    """Links (a, b) between classes that share a bucket and whose signatures are alike."""
+    posted = classes.select("node", F.explode("bands").alias("key"))
+    shared = posted.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    dealt = posted.join(shared, "key").select("node", "key", F.ceil(F.col("length") / BUCKET_ROWS).alias("blocks"))
+    dealt = in_pairs_of_blocks(dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+    buckets = dealt.select("node", F.xxhash64("key", "low", "high").alias("bucket")).join(classes.select("node", "n", "signature"), "node")
+    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_links_of_sorted, "a bigint, b bigint")
 
-def families(postings: DataFrame) -> DataFrame:
-    """(node, family) for classes that posting lists link to others. Lists take part too: as odd numbers, classes as even ones."""
-    linked = connected_components(postings.select((F.col("node") * 2).alias("a"), (F.col("posting") * 2 + 1).alias("b")))
-    members = linked.where("node % 2 = 0").select(F.shiftright("node", 1).alias("node"), F.col("component").alias("family"))
-    return members.unionByName(members.where("family % 2 = 0").select(F.shiftright("family", 1).alias("node"), "family").distinct())
+
+def families(classes: DataFrame) -> DataFrame:
+    """(node, family) for classes that are linked to others by their signatures."""
+    linked = connected_components(alike_links(classes)).withColumnRenamed("component", "family")
+    return linked.unionByName(linked.select(F.col("family").alias("node"), "family").distinct())
 
 
 def _confirmed(group: pa.Table) -> pa.Table:
@@ -98,32 +176,32 @@ def _confirmed(group: pa.Table) -> pa.Table:
 
     A text whose set isn't that of the class comes from another row with the same doc_id.
     """
-    sets = []
-    for _, encoded in pieces(group["text"].combine_chunks()):
-        words = Words(encoded, SPACED)
-        sets += [shingle_set(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
-    own = {node: k for k, (node, digest) in enumerate(zip(group["node"].to_pylist(), group["digest"].to_pylist())) if digest_of(sets[k]) == digest}
-    ids, sets, blocks = np.array(list(own), dtype=np.int64), [sets[k] for k in own.values()], group["block"].to_numpy()[list(own.values())]
-    sizes = np.array([len(s) for s in sets])
-    first = np.cumsum(sizes) - sizes
-    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    signatures = np.array([signature(s) & 0xFFFF for s in sets], dtype=np.uint16)
-    across = blocks.min() != blocks.max()
+    group = group.sort_by("block")
+    sets = [s for _, encoded in pieces(group["text"].combine_chunks()) for s in shingle_sets(encoded)]
+    own = list({node: k for k, (node, digest) in enumerate(zip(group["node"].to_pylist(), group["digest"].to_pylist())) if digest_of(sets[k]) == digest}.values())
+    ids, blocks, signed = group["node"].to_numpy()[own], group["block"].to_numpy()[own], _signature_rows(group["signature"])[own]
+    sizes = np.array([len(sets[k]) for k in own])
+    distinct, codes = np.unique(np.concatenate([sets[k] for k in own]), return_inverse=True)
+    # Shingles that no other text of the group has can't be in an intersection. This alone rules out most pairs.
+    common = np.add.reduceat((np.bincount(codes) > 1)[codes].astype(np.int64), np.cumsum(sizes) - sizes)
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    # Rows of two blocks are compared across them only.
+    second = int(np.searchsorted(blocks, blocks[-1]))
     label = np.arange(len(ids))
     marked = np.zeros(len(distinct), dtype=np.int32)
     links = []
-    for i in range(len(ids) - 1):
-        later = slice(i + 1, None)
-        near = ((signatures[later] == signatures[i]).sum(axis=1) >= MATCHES) & (label[later] != label[i])
-        if across:
-            near &= blocks[later] != blocks[i]
-        if not near.any():
+    for i in range(second or len(ids) - 1):
+        start = max(i + 1, second)
+        near = np.flatnonzero(label[start:] != label[i]) + start
+        most = np.minimum(common[near], common[i])
+        near = near[100 * most >= SIMILAR_PERCENT * (sizes[near] + sizes[i] - most)]
+        near = near[_alike(signed, sizes, i, near)]
+        if not len(near):
             continue
-        shingles = codes[first[i] : first[i] + sizes[i]]
-        marked[shingles] = 1
-        both = np.add.reduceat(marked[codes[first[i + 1] :]], first[later] - first[i + 1])
-        marked[shingles] = 0
-        for j in np.flatnonzero(near & (100 * both >= SIMILAR_PERCENT * (sizes[later] + sizes[i] - both))) + i + 1:
+        marked[codes[i]] = 1
+        both = np.add.reduceat(marked[np.concatenate([codes[j] for j in near])], np.cumsum(sizes[near]) - sizes[near])
+        marked[codes[i]] = 0
+        for j in near[100 * both >= SIMILAR_PERCENT * (sizes[near] + sizes[i] - both)]:
             if label[j] != label[i]:
                 links.append((ids[i], ids[j]))
                 label[label == label[j]] = label[i]
@@ -133,15 +211,13 @@ def _confirmed(group: pa.Table) -> pa.Table:
 def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) between classes that are similar enough; together they join whatever all such links would join.
 
-    ``members`` has each class's node, family, digest and the doc_id of a text.
+    ``members`` has each class's node, family, digest and signature, and the doc_id and length (chars) of a text.
     """
-    texts = docs.join(members, "doc_id")
-    sizes = (docs.select("doc_id", F.length("text").alias("chars")).join(members, "doc_id").groupBy("family")
-             .agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("blocks")))
-    dealt = texts.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return (paired.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "digest", "text")
-            .groupBy("family", "low", "high").applyInArrow(_confirmed, "a bigint, b bigint"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("chars") / BLOCK_CHARS))
+    large = members.groupBy("family").agg(blocks.alias("blocks")).where("blocks > 1")
+    dealt = members.join(large, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    dealt = dealt.select("doc_id", "family", "node", "digest", "signature", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    return in_pairs_of_blocks(docs.join(dealt, "doc_id")).groupBy("family", "low", "high").applyInArrow(_confirmed, "a bigint, b bigint")
 
 
 def _text_key(text: Column) -> Column:
@@ -149,18 +225,31 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def signed_rows(docs: DataFrame) -> DataFrame:
+    """One row for each row: doc_id, a key of its text, its length and what ``sign`` gives."""
+    return docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.length("text").alias("chars"),
+                       F.arrow_udf(sign, SIGNED)("text").alias("s")).select("doc_id", "text_key", "chars", "s.*").checkpoint()
+
+
+def signed_classes(signed: DataFrame) -> DataFrame:
+    """One row for each distinct shingle set, with the smallest doc_id that has it.
+
+    Classes are numbered anew (node), as doc_ids may repeat and take any value. The numbers are stored, so that they stay the same.
+    """
+    return (signed.where("n > 0 and doc_id is not null").groupBy("digest", "n", "signature", "bands")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("chars").alias("chars"))
+            .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+
+
 def _grouped_rows(docs: DataFrame) -> DataFrame:
     """One row for each row: doc_id, a key of its text, n_shingles and component_id."""
     shared_dir(docs.sparkSession)
     limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.arrow_udf(sign, SIGNED)("text").alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
-    # Classes are numbered anew, as doc_ids may repeat and take any value. The numbers are stored, so that they stay the same.
-    classes = (signed.where("n > 0 and doc_id is not null").groupBy("digest")
-               .agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
-               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    signed = signed_rows(docs)
+    classes = signed_classes(signed)
     named = classes.select("node", "digest", "doc_id")
-    members = families(rare_postings(classes)).join(named, "node").checkpoint()
+    members = families(classes).join(classes.drop("bands", "n"), "node").checkpoint()
     components = connected_components(confirmed_links(docs, members))
     # The smallest node names a component; what is wanted is its smallest doc_id.
     linked = components.unionByName(components.select(F.col("component").alias("node"), "component").distinct()).join(named, "node")

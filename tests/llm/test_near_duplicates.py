@@ -53,3 +53,22 @@ def test_rows_that_share_a_doc_id_are_judged_by_their_own_texts(spark):
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, long), (2, other), (2, ""), (1, ""), (0, long)])
+
+
+def test_shared_passages_form_no_families(spark):
+    """Each text shares a third of its words with the next one, and all of them a sentence; only the last two are alike."""
+    rows = []
+    for i in range(300):
+        passages = [f"p{part}x{k}" for part in (i, i + 1) for k in range(40)]
+        rows.append((i, " ".join([*passages, *(f"own{i}x{k}" for k in range(30)), "everybody ends with this very common sentence of ten words"]), "x"))
+    rows.append((300, rows[-1][1] + " end", "x"))
+    classes = near_duplicates.signed_classes(near_duplicates.signed_rows(spark.createDataFrame(rows, SCHEMA)))
+    found = near_duplicates.families(classes).join(classes, "node").select("doc_id", "family").collect()
+    assert sorted(r.doc_id for r in found) == [299, 300] and len({r.family for r in found}) == 1
+
+
+def test_large_groups_are_dealt_in_pairs_of_blocks(spark, rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {row[0]: component for row, (component, _) in zip(rows, plain_components(rows))}
