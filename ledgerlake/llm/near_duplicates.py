@@ -9,7 +9,9 @@
    coordinates are confirmed on their full shingle sets, and only the links that
    join two groups are kept.
 
-Large buckets and large families are dealt out in pairs of blocks.
+Large buckets and large families are dealt out in pairs of blocks. Texts that
+are in no family, which are most, are never moved: a small filter tells which
+rows can be left out of the joins that fetch texts.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ BANDS, BAND_WIDTH = 21, 3
 BUCKET_ROWS = 4096
 #: Documents and characters in a block of a large family.
 BLOCK_ROWS, BLOCK_CHARS = 1024, 2_000_000
+#: Bits of the filter of doc_ids: 4 MB, however many rows there are.
+FILTER_BITS = 1 << 25
 
 _FACTORS = powers(0xD1342543DE82EF95, COORDINATES + 1)[1:]
 
@@ -49,18 +53,18 @@ def shingle_set(hashes: np.ndarray, shingle: int = SHINGLE) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row for each set: for each coordinate the low half of the smallest value under that coordinate's hash. Empty sets have zeros."""
+    """A row for each set: for each coordinate a hash of the smallest value under that coordinate's factor. Empty sets have zeros."""
     out = np.zeros((len(sets), COORDINATES), dtype=np.uint32)
     sizes = np.array([len(s) for s in sets])
     filled = np.flatnonzero(sizes)
     if len(filled):
         shingles = np.concatenate(sets)
         first = (np.cumsum(sizes) - sizes)[filled]
+        values, smallest = np.empty_like(shingles), np.empty((COORDINATES, len(filled)), dtype=np.uint64)
         for k, factor in enumerate(_FACTORS):
-            values = shingles * factor
-            values ^= values >> np.uint64(32)
-            values *= np.uint64(0x9E3779B97F4A7C15)
-            out[filled, k] = np.minimum.reduceat(values, first) & np.uint64(0xFFFFFFFF)
+            np.multiply(shingles, factor, out=values)
+            np.minimum.reduceat(values, first, out=smallest[k])
+        out[filled] = mixed(smallest.T) & np.uint64(0xFFFFFFFF)
     return out
 
 
@@ -131,22 +135,26 @@ def _bucket_links(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _links_of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links of all buckets of a partition that is sorted by bucket."""
-    held = []
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.Table]:
+    """The rows of a partition that is sorted by ``columns``, in tables that hold each of their groups whole."""
+    held, open_key = [], None
     for batch in batches:
         if not batch.num_rows:
             continue
-        buckets = batch["bucket"].to_numpy()
-        last = int(np.searchsorted(buckets, buckets[-1]))
-        if held and (last or held[-1]["bucket"][-1].as_py() != buckets[0]):
-            yield _bucket_links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+        keys = np.stack([batch[c].to_numpy() for c in columns])
+        earlier = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+        last = int(earlier[-1]) + 1 if len(earlier) else 0
+        if last or (held and (open_key != keys[:, 0]).any()):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
             held = []
-        elif last:
-            yield _bucket_links(pa.Table.from_batches([batch.slice(0, last)]))
         held.append(batch.slice(last))
+        open_key = keys[:, -1]
     if held:
-        yield _bucket_links(pa.Table.from_batches(held))
+        yield pa.Table.from_batches(held)
+
+
+def _links_of_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_bucket_links, whole_groups(batches, ["bucket"]))
 
 
 def in_pairs_of_blocks(rows: DataFrame) -> DataFrame:
@@ -162,7 +170,7 @@ def alike_links(classes: DataFrame) -> DataFrame:
     dealt = posted.join(shared, "key").select("node", "key", F.ceil(F.col("length") / BUCKET_ROWS).alias("blocks"))
     dealt = in_pairs_of_blocks(dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
     buckets = dealt.select("node", F.xxhash64("key", "low", "high").alias("bucket")).join(classes.select("node", "n", "signature"), "node")
-    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_links_of_sorted, "a bigint, b bigint")
+    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_links_of_buckets, "a bigint, b bigint")
 
 
 def families(classes: DataFrame) -> DataFrame:
@@ -171,24 +179,30 @@ def families(classes: DataFrame) -> DataFrame:
     return linked.unionByName(linked.select(F.col("family").alias("node"), "family").distinct())
 
 
-def _confirmed(group: pa.Table) -> pa.Table:
-    """Links (a, b) that join the classes of a group, each confirmed on the full shingle sets.
+def shared_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set: one bit for each value that several sets have. Sets are sorted and not empty."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    shared = counts > 1
+    inside = shared[codes]
+    place, width = (np.cumsum(shared) - 1)[codes[inside]], int(shared.sum()) // 64 + 1
+    bits = np.zeros(len(sets) * width, dtype=np.uint64)
+    if len(place):
+        word = owner[inside] * width + place // 64
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        bits[word[first]] = np.bitwise_or.reduceat(np.uint64(1) << (place % 64).astype(np.uint64), first)
+    return bits.reshape(len(sets), width)
 
-    A text whose set isn't that of the class comes from another row with the same doc_id.
-    """
-    group = group.sort_by("block")
-    sets = [s for _, encoded in pieces(group["text"].combine_chunks()) for s in shingle_sets(encoded)]
-    own = list({node: k for k, (node, digest) in enumerate(zip(group["node"].to_pylist(), group["digest"].to_pylist())) if digest_of(sets[k]) == digest}.values())
-    ids, blocks, signed = group["node"].to_numpy()[own], group["block"].to_numpy()[own], _signature_rows(group["signature"])[own]
-    sizes = np.array([len(sets[k]) for k in own])
-    distinct, codes = np.unique(np.concatenate([sets[k] for k in own]), return_inverse=True)
+
+def _similar(ids: np.ndarray, blocks: np.ndarray, signed: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links (a, b) that join the classes of a group, each confirmed on the full shingle sets."""
+    sizes = np.array([len(s) for s in sets])
     # Shingles that no other text of the group has can't be in an intersection. This alone rules out most pairs.
-    common = np.add.reduceat((np.bincount(codes) > 1)[codes].astype(np.int64), np.cumsum(sizes) - sizes)
-    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    bits = shared_bits(sets)
+    common = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
     # Rows of two blocks are compared across them only.
     second = int(np.searchsorted(blocks, blocks[-1]))
     label = np.arange(len(ids))
-    marked = np.zeros(len(distinct), dtype=np.int32)
     links = []
     for i in range(second or len(ids) - 1):
         start = max(i + 1, second)
@@ -198,14 +212,51 @@ def _confirmed(group: pa.Table) -> pa.Table:
         near = near[_alike(signed, sizes, i, near)]
         if not len(near):
             continue
-        marked[codes[i]] = 1
-        both = np.add.reduceat(marked[np.concatenate([codes[j] for j in near])], np.cumsum(sizes[near]) - sizes[near])
-        marked[codes[i]] = 0
+        both = np.bitwise_count(bits[near] & bits[i]).sum(axis=1, dtype=np.int64)
         for j in near[100 * both >= SIMILAR_PERCENT * (sizes[near] + sizes[i] - both)]:
             if label[j] != label[i]:
                 links.append((ids[i], ids[j]))
                 label[label == label[j]] = label[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return links
+
+
+FAMILY_PART = ["family", "low", "high"]
+
+
+def _confirmed(table: pa.Table) -> pa.RecordBatch:
+    """The confirmed links of several groups, whose texts are split into words together.
+
+    A text whose set isn't that of the class comes from another row with the same doc_id.
+    """
+    sets = [s for _, encoded in pieces(table["text"].combine_chunks()) for s in shingle_sets(encoded)]
+    own = [digest_of(s) == digest for s, digest in zip(sets, table["digest"].to_pylist())]
+    ids, blocks, signed = table["node"].to_numpy(), table["block"].to_numpy(), _signature_rows(table["signature"])
+    keys = np.stack([table[c].to_numpy() for c in FAMILY_PART])
+    edges = (np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()
+    links = []
+    for first, end in zip([0, *edges], [*edges, len(ids)]):
+        rows = list({ids[k]: k for k in range(first, end) if own[k]}.values())
+        if len(rows) > 1:
+            links += _similar(ids[rows], blocks[rows], signed[rows], [sets[k] for k in rows])
+    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
+
+
+def _links_of_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_confirmed, whole_groups(batches, FAMILY_PART))
+
+
+def with_possible(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with a column ``possible``: false only if ``wanted`` doesn't have the row's doc_id.
+
+    Each wanted doc_id sets a bit of a filter that goes to every task. Its size
+    is fixed, so in a very large table more of the other rows pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = wanted.where("doc_id is not null").groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
+    found = F.col("doc_id").isNotNull() & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.withColumn("part", part).join(F.broadcast(bits), "part", "left").withColumn("possible", F.coalesce(found, F.lit(False))).drop("part", "bits")
 
 
 def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -217,7 +268,9 @@ def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     large = members.groupBy("family").agg(blocks.alias("blocks")).where("blocks > 1")
     dealt = members.join(large, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     dealt = dealt.select("doc_id", "family", "node", "digest", "signature", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    return in_pairs_of_blocks(docs.join(dealt, "doc_id")).groupBy("family", "low", "high").applyInArrow(_confirmed, "a bigint, b bigint")
+    texts = with_possible(docs.select("doc_id", "text"), members).where("possible").drop("possible")
+    dealt = in_pairs_of_blocks(texts.join(dealt, "doc_id")).repartition(*FAMILY_PART)
+    return dealt.sortWithinPartitions(*FAMILY_PART, "block").mapInArrow(_links_of_families, "a bigint, b bigint")
 
 
 def _text_key(text: Column) -> Column:
@@ -277,10 +330,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     A row goes for its own text only, not for that of another row with its doc_id.
     """
-    dropped = _grouped_rows(docs).where("doc_id <> component_id").select(F.struct("doc_id", "text_key").alias("key")).distinct()
+    dropped = _grouped_rows(docs).where("doc_id <> component_id").select("doc_id", "text_key").distinct().checkpoint()
     # A row's own columns travel in one struct, apart from the key.
-    rows = docs.select(F.struct("*").alias("own"), F.struct("doc_id", _text_key(F.col("text")).alias("text_key")).alias("key"))
-    return rows.join(dropped, "key", "left_anti").select("own.*")
+    rows = with_possible(docs.select(F.struct("*").alias("own"), "doc_id"), dropped)
+    judged = rows.where("possible").withColumn("text_key", _text_key(F.col("own.text"))).join(dropped, ["doc_id", "text_key"], "left_anti")
+    return rows.where("not possible").select("own.*").union(judged.select("own.*"))
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
