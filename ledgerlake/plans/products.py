@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from ..functions.money import exact_mean, parse_price, price_with_tax
 from ..functions.rules import safe_cast, split_head_tail
 from ..operators.current import current_payments, current_sales
-from ..session import new_output_dir
+from ..session import new_output_dir, shared_dir
 from ..tables import read_table
 from . import sql
 
@@ -230,7 +230,9 @@ FROM j GROUP BY product_id"""
 def product_typology(spark: SparkSession, source: str) -> DataFrame:
     """Four growth types from revenue against its mean and new-buyer share
     against its median, over products with accepted lines."""
-    metrics = product_acquisition_metrics(spark, source).select("product_id", "revenue", "new_buyer_pct")
+    shared_dir(spark)
+    # Stored, so that payments aren't read and joined again for the mean and for the median.
+    metrics = product_acquisition_metrics(spark, source).select("product_id", "revenue", "new_buyer_pct").checkpoint()
     mean_revenue = metrics.agg(exact_mean(F.sum("revenue"), F.count("revenue"))).scalar()
     median_share = metrics.agg(F.median("new_buyer_pct")).scalar()
     high_rev = F.col("revenue") >= mean_revenue

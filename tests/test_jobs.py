@@ -207,6 +207,27 @@ def test_basket_bridge_unique_keys(spark, pay_folder):
     assert len(rows) == expected
 
 
+def test_typology_of_missing_buyers_baskets_and_prices(spark):
+    import datetime as dt
+
+    def payment(id_, day, declined, basket, user, loaded=0):
+        at = dt.datetime(2024, 1, day)
+        return id_, None, None, at, None, declined, basket, user, None, None, None, None, at + dt.timedelta(days=loaded)
+
+    rows = [payment("a", 1, 0, "1, 1, x", 1), payment("b", 2, 0, "2", 1), payment("b", 2, 0, "2", 1),
+            payment("c", 1, 0, "2, 9", 2), payment("d", 1, 0, "1", None), payment("e", 1, 0, None, 3),
+            payment("f", 2, 0, "2", 3), payment("g", 1, 0, "3", 4), payment("g", 1, 1, "3", 4, loaded=1),
+            payment("h", 1, None, "3", 4), payment("i", 3, 0, "4", 4), payment("j", 2, 0, "5", None)]
+    prices = [(1, "$10.00"), (2, "5"), (3, "1"), (4, None), (5, "45")]
+    folder = write_tables(spark, {"payments": (rows, PAYMENT_SCHEMA), "products": (prices, "id long, price string")})
+    found = {r.product_id: (int(r.revenue), r.new_buyer_pct and round(r.new_buyer_pct), r.typology)
+             for r in products.product_typology(spark, folder).collect()}
+    assert found == {1: (30, 100, "acquisition"), 2: (15, 33, "stagnant"), 4: (0, 100, "emerging"),
+                     5: (45, None, "repeat purchase")}
+    empty = write_tables(spark, {"payments": ([], PAYMENT_SCHEMA), "products": (prices, "id long, price string")})
+    assert products.product_typology(spark, empty).count() == 0
+
+
 def test_approximations_stay_within_bounds(spark, pay_folder):
     approx = {r.business_id: r for r in merchants.approx_distinct_buyers(spark, pay_folder).collect()}
     cur = customers.current_sales(spark, pay_folder, ["business_id", "user_id", "amount"])

@@ -44,3 +44,11 @@ def test_recent_sales_reads_only_needed_columns(spark, sf):
     scan = [line for line in buf.getvalue().splitlines() if "FileScan parquet" in line][0]
     for column in ("channel", "discount_amount", "product_ids", "decline_reason"):
         assert column not in scan
+
+
+def test_typology_does_not_read_payments_again_for_its_limits(spark, sf):
+    from ledgerlake.plans import products
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        products.product_typology(spark, sf).explain()
+    assert "payments.parquet" not in buf.getvalue()
