@@ -23,25 +23,33 @@ from ..tables import read_table
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: str,
-                   columns: Iterable[str] | None = None) -> DataFrame:
+                   columns: Iterable[str] | None = None, whole_rows: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
     Rows tied on (key, order) must be identical; any of them is returned.
+
+    Each column carries a copy of ``order`` through the shuffle. With
+    ``whole_rows`` the columns travel as one value with one copy, which is
+    smaller for a job that keeps all of them. Columns that a job drops later
+    are then still read and shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns if columns is not None else df.columns)
             if c not in keys and c != order]
+    if whole_rows and cols:
+        return (df.groupBy(*keys).agg(F.max(order).alias(order), F.max_by(F.struct(*cols), order).alias("_row"))
+                .select(*keys, order, "_row.*"))
     return df.groupBy(*keys).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in cols])
 
 
 def current_payments(spark: SparkSession, source: str,
-                     columns: Iterable[str] | None = None) -> DataFrame:
-    """Current payments (latest ``ingested_at`` per id) with ``columns``."""
+                     columns: Iterable[str] | None = None, whole_rows: bool = False) -> DataFrame:
+    """Current payments (latest ``ingested_at`` per id) with ``columns``; ``whole_rows`` as in :func:`latest_per_key`."""
     wanted = list(columns) if columns is not None else None
     payments = read_table(spark, source, "payments")
     if wanted is not None:
         payments = payments.select(*dict.fromkeys(["id", "ingested_at", *wanted]))
-    return latest_per_key(payments, "id", "ingested_at", wanted)
+    return latest_per_key(payments, "id", "ingested_at", wanted, whole_rows)
 
 
 def is_sale(declined: Column | None = None) -> Column:

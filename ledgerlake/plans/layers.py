@@ -239,7 +239,7 @@ def write_by_day(df: DataFrame, target: str, cluster: str = "business_id", parti
 
 def payments_by_day_write(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the current fact partitioned by calendar day, clustered by merchant."""
-    cur = current_payments(spark, source, PARTITIONED_COLUMNS[1:]).withColumn("day", calendar_day("timestamp"))
+    cur = current_payments(spark, source, PARTITIONED_COLUMNS[1:], whole_rows=True).withColumn("day", calendar_day("timestamp"))
     target = output or new_output_dir(spark, "payments_by_day")
     write_by_day(cur.select(*PARTITIONED_COLUMNS, "day"), target)
     return spark.read.parquet(target).select(*PARTITIONED_COLUMNS, "day")

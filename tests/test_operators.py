@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules
 from ledgerlake.operators import profile, relational as rel
+from ledgerlake.operators.current import latest_per_key
 from ledgerlake.sources import files
 
 
@@ -18,6 +19,19 @@ def rows(df, *cols):
                   key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
+@pytest.mark.parametrize("whole_rows", [False, True])
+def test_latest_row_of_odd_keys_and_values(spark, whole_rows):
+    df = spark.createDataFrame([("a", 1, "old", 1), ("a", 2, None, 2), ("b", 1, "copy", 3), ("b", 1, "copy", 3), (None, 1, "x", 4),
+                                (None, 3, "y", None), ("c", None, "undated", 5), ("d", None, "undated", 6), ("d", 1, "dated", 7)],
+                               "k string, o int, s string, n int")
+    latest = latest_per_key(df, "k", "o", whole_rows=whole_rows)
+    assert latest.columns == ["k", "o", "s", "n"]
+    assert rows(latest, "k", "o", "s", "n") == [("a", 2, None, 2), ("b", 1, "copy", 3), ("c", None, None, None),
+                                                ("d", 1, "dated", 7), (None, 3, "y", None)]
+    assert rows(latest_per_key(df, "k", "o", [], whole_rows), "k", "o") == rows(latest, "k", "o")
+    assert latest_per_key(df.limit(0), "k", "o", whole_rows=whole_rows).count() == 0
+
+
 def test_upsert_updates_inserts_and_lets_null_overwrite(spark):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, None, 30)], "k int, s string, n int")
     changes = spark.createDataFrame([(2, None), (4, "d")], "k int, s string")

@@ -52,3 +52,14 @@ def test_typology_does_not_read_payments_again_for_its_limits(spark, sf):
     with contextlib.redirect_stdout(buf):
         products.product_typology(spark, sf).explain()
     assert "payments.parquet" not in buf.getvalue()
+
+
+def test_stored_fact_shuffles_one_load_time_for_each_row(spark, sf, monkeypatch, tmp_path):
+    from ledgerlake.plans import layers
+    written, write = [], layers.write_by_day
+    monkeypatch.setattr(layers, "write_by_day", lambda df, target: written.append(df) or write(df, target))
+    layers.payments_by_day_write(spark, sf, str(tmp_path / "fact"))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        written[0].explain()
+    assert buf.getvalue().count("partial_max_by(") == 1
